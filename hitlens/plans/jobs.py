@@ -9,6 +9,8 @@ output in a fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,11 @@ from hitlens.functions.paths import ontology_id
 from hitlens.functions.timestamps import date_parts, parse_timestamp, to_millis
 from hitlens.functions.urls import endpoint_base, query_params
 from hitlens.operators import filters, hits, parsing, reports, routing, search, store, wide
-from hitlens.session import ensure_utc
+from hitlens.plans import load, sync
+from hitlens.session import ensure_utc, fresh_dir
+from hitlens.sources import stores
+from hitlens.sources.staging import read_staging_tree, routed_from_staged
+from hitlens.sources.stores import RequestStore
 from hitlens.sources.tables import read_hits, read_star, read_table, star_row_counts
 
 # The day after the last logged day: reports and windows are taken "as of" it.
@@ -447,3 +453,99 @@ def wide_usage_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_store_and_wide(spark: SparkSession, root: str) -> DataFrame:
     return reports.reconcile_store_and_wide(_star(spark, root), _wide_merged(spark, root))
+
+
+# ------------------------------------------------------- staging and stores
+
+
+def _export_full_span(spark: SparkSession, root: str, work: str):
+    """Stages every routed hit of the logged year under ``work/staging``."""
+    web, ftp, rules = _hits(spark, root)
+    return load.export_routed_hits(web, ftp, rules, os.path.join(work, "staging"), AS_OF, FULL_SPAN_DAYS,
+                                   work_dir=os.path.join(work, "staging-write"))
+
+
+def export_routed_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Routes and stages the whole logged year (one window), returning the routed rows."""
+    work = fresh_dir(spark, "export")
+    result = _export_full_span(spark, root, work)
+    return result.routed.select("source", "hit_id", "resource", "window_start", "ts_text", "host",
+                                "url_path", "file_name", "country_name", "fetched_at")
+
+
+def stage_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Stages the logged year and reads the staging tree back."""
+    work = fresh_dir(spark, "stage")
+    _export_full_span(spark, root, work)
+    staged, _ = read_staging_tree(spark, os.path.join(work, "staging"))
+    return staged.select("folder_date", "resource", "hit_id", "ts_text", "host", "url_path", "file_name",
+                         "country_name")
+
+
+def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per staged folder: files, hits, accepted hits, distinct endpoints and countries."""
+    work = fresh_dir(spark, "audit")
+    _export_full_span(spark, root, work)
+    staged, _ = read_staging_tree(spark, os.path.join(work, "staging"))
+    return load.load_audit(parsing.with_validation(routed_from_staged(staged))).select(
+        "folder_date", "resource", "files", "total", "accepted", "endpoints", "countries")
+
+
+def load_staged_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Stages the logged year and loads it into a store on top of the given tables."""
+    work = fresh_dir(spark, "load")
+    _export_full_span(spark, root, work)
+    target = RequestStore(spark, os.path.join(work, "store"), base=_star(spark, root))
+    load.load_staged_requests(spark, os.path.join(work, "staging"), target, os.path.join(work, "quarantine"))
+    return load.canonical_requests(target)
+
+
+def write_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the denormalised store partitioned by request date and reads it back."""
+    out = fresh_dir(spark, "requests")
+    return stores.write_requests(store.denormalize_star(_star(spark, root)), out)
+
+
+def write_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the wide table with derived columns, partitioned by year and month."""
+    ensure_utc(spark)
+    rows = wide.with_derived_columns(read_table(spark, root, "wide_requests")).drop("synced_at")
+    return stores.write_wide(rows, fresh_dir(spark, "wide")).select(
+        "request_date", "request_timestamp", "resource", "endpoint", "country", "parameters",
+        "endpoint_base", "ontology_id", "event_id", "year", "month")
+
+
+SYNC_AS_OF = AS_OF + " 00:00:00"
+
+
+def sync_recent_to_wide(spark: SparkSession, root: str) -> DataFrame:
+    """The scheduled sync: the store's last 30 days merged into the wide table."""
+    result = sync.sync_store_to_wide(_star(spark, root), read_table(spark, root, "wide_requests"),
+                                     SYNC_AS_OF, 30, fresh_dir(spark, "wide-recent"))
+    return result.merged
+
+
+def sync_all_to_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill: the whole store merged into the wide table."""
+    result = sync.sync_store_to_wide(_star(spark, root), read_table(spark, root, "wide_requests"),
+                                     SYNC_AS_OF, None, fresh_dir(spark, "wide-all"))
+    return result.merged
+
+
+def sync_files_to_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Stages the last logged day, then loads that day's folder into the wide table."""
+    work = fresh_dir(spark, "wide-files")
+    web, ftp, rules = _hits(spark, root)
+    day = "2025-06-30"
+    load.export_routed_hits(web, ftp, rules, os.path.join(work, "staging"), AS_OF, 1,
+                            work_dir=os.path.join(work, "staging-write"))
+    result = sync.sync_files_to_wide(spark, os.path.join(work, "staging"),
+                                     read_table(spark, root, "wide_requests"), day, SYNC_AS_OF,
+                                     os.path.join(work, "wide"))
+    return result.merged
+
+
+def compact_wide_table(spark: SparkSession, root: str) -> DataFrame:
+    """Writes a merged copy of the wide table to a new location."""
+    ensure_utc(spark)
+    return sync.compact_wide_table(read_table(spark, root, "wide_requests"), fresh_dir(spark, "compact"))
