@@ -25,7 +25,6 @@ from hitlens.operators.filters import (
     filter_date_range,
     filter_endpoint_like,
     filter_params_all,
-    filter_resource,
     is_all,
     resource_ids,
 )
@@ -202,3 +201,29 @@ def country_usage_by_resource(star: Star, start_date=None, end_date=None) -> Dat
                                                    F.col("name").alias("country")))
     return (counts.join(res, "resource_id").join(cty, "country_id", "left")
             .select("resource", "country", "requests"))
+
+
+def search_requests(requests: DataFrame, resource_name: str, start_date=None, end_date=None,
+                    country=None, endpoint=None, parameters=None) -> DataFrame:
+    """The resource search over canonical requests (names and a parameter map per row).
+
+    Same rules as ``search_resource``/``search_all``: exact resource name (or
+    ``ALL``), inclusive dates, exact country (empty or ``ALL`` disables it),
+    endpoint as a LIKE prefix, and every parameter pair equal.  On this form
+    each filter is a column predicate of one scan, so dates and resource
+    prune a partitioned table and the count is partial per task.
+    """
+    from hitlens.operators.filters import country_disabled, like_prefix
+
+    out = requests
+    label = "ALL" if is_all(resource_name) else resource_name
+    if not is_all(resource_name):
+        out = out.filter(F.col("resource") == F.lit(resource_name))
+    out = filter_date_range(out, start_date, end_date)
+    if not country_disabled(country):
+        out = out.filter(F.col("country") == F.lit(country))
+    if endpoint:
+        out = out.filter(F.col("endpoint").like(like_prefix(endpoint)))
+    for name, value in clean_parameters(parameters).items():
+        out = out.filter(F.try_element_at(F.col("parameters"), F.lit(name)) == F.lit(value))
+    return _count(out, label)

@@ -37,13 +37,18 @@ def _positive_hash(seed: int, cols: list[str]) -> Column:
 
 
 def assign_new_ids(new_keys: DataFrame, key_cols: list[str], used_ids: DataFrame) -> DataFrame:
-    """Gives each row of ``new_keys`` an id unused in ``used_ids`` and among themselves."""
-    used = used_ids.select(F.col("id").alias("_used"))
+    """Gives each row of ``new_keys`` an id unused in ``used_ids`` and among themselves.
+
+    One check job per draw: the new ids are counted together with the used
+    ids that equal one of them; any id seen twice is a clash.
+    """
+    used = used_ids.select("id")
     for seed in range(MAX_KEY_DRAWS):
         cand = new_keys.withColumn("id", _positive_hash(seed, key_cols))
-        clash_old = cand.join(used, cand["id"] == used["_used"], "left_semi")
-        clash_new = cand.groupBy("id").count().filter(F.col("count") > 1)
-        if fits(clash_old, 0) and fits(clash_new, 0):
+        ids = cand.select("id")
+        clashes = (ids.unionByName(used.join(ids, "id", "left_semi"))
+                   .groupBy("id").count().filter(F.col("count") > 1))
+        if fits(clashes, 0):
             return cand
     raise RuntimeError("could not draw collision-free keys")
 

@@ -309,6 +309,13 @@ def search_resource(spark: SparkSession, root: str) -> DataFrame:
                                   parameters=FLAGSHIP_PARAMETERS)
 
 
+def search_parsed_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Flagship over requests parsed and de-duplicated straight from the hits."""
+    requests = parsing.dedup_requests(parsing.parse_requests(_routed(spark, root)))
+    return search.search_requests(requests, FLAGSHIP_RESOURCE, endpoint=FLAGSHIP_ENDPOINT,
+                                  parameters=FLAGSHIP_PARAMETERS)
+
+
 def search_all(spark: SparkSession, root: str) -> DataFrame:
     """All resources' requests with trait=diabetes."""
     return search.search_all(_star(spark, root), parameters=FLAGSHIP_PARAMETERS)
