@@ -54,6 +54,11 @@ def query_params(url) -> Column:
             decode_component(p.substr(F.instr(p, "=") + 1, F.length(p))).alias("value"),
         ),
     )
-    names = F.transform(entries, lambda e: e["key"])
-    first = F.filter(entries, lambda e, i: F.array_position(names, e["key"]) == i + 1)
+    # Fold left, keeping an entry only if its name is not taken yet; the fold
+    # reads only its accumulator, so each piece is decoded once.
+    empty = F.expr("cast(array() as array<struct<key:string,value:string>>)")
+    first = F.aggregate(
+        entries, empty,
+        lambda acc, e: F.when(F.exists(acc, lambda a: a["key"] == e["key"]), acc)
+        .otherwise(F.array_append(acc, e)))
     return F.map_from_entries(first)

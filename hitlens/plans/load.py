@@ -7,6 +7,8 @@ count hits per rule and resource.
 Load: parse staged hits, quarantine bad timestamps, de-duplicate on the
 natural key, get-or-create dimension keys, keep only requests whose key is
 not stored yet, and write them with their parameters as one committed load.
+New request and parameter ids come from the load's id block, so no load
+reads the ids already stored.
 Staged files already consumed by a committed load are skipped, and the
 anti-join on the natural key makes a replayed hit add nothing.  The same
 ``merge_staged`` step serves the streaming ingest per micro-batch.
@@ -25,7 +27,7 @@ from hitlens.functions.urls import endpoint_base
 from hitlens.operators import hits as hit_ops
 from hitlens.operators import parsing, routing, store
 from hitlens.sources.staging import read_staging_tree, routed_from_staged, write_staging
-from hitlens.sources.stores import RequestStore, new_load_id
+from hitlens.sources.stores import RequestStore, new_load_id, with_block_ids
 
 CANONICAL_COLUMNS = ["request_date", "request_timestamp", "resource", "endpoint", "country", "parameters"]
 
@@ -110,12 +112,12 @@ def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quaranti
     endpoints = store.upsert_endpoints(current.endpoints, pairs).checkpoint()
 
     keyed = store.resolve_keys(survivors, resources, endpoints, countries)
+    block = store_.id_block()
     new = store.insert_new_requests(keyed, current.requests)
-    new = store.assign_new_ids(new.checkpoint(), store.REQUEST_KEY_IDS, current.requests.select("id")).checkpoint()
+    new = with_block_ids(new.checkpoint(), block).checkpoint()
     params = new.select(F.col("id").alias("request_id"), "request_date",
                         F.explode("parameters").alias("param_name", "param_value"))
-    params = store.assign_new_ids(params.checkpoint(), ["request_id", "param_name"],
-                                  current.parameters.select("id"))
+    params = with_block_ids(params.checkpoint(), block)
 
     store_.write_load(load_id, {
         "resources": resources.join(current.resources.select("id"), "id", "left_anti"),
@@ -124,7 +126,7 @@ def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quaranti
         "requests": new,
         "parameters": params,
     })
-    store_.commit(load_id, fresh.select("file_path"))
+    store_.commit(load_id, fresh.select("file_path"), block)
     added = new.select(*CANONICAL_COLUMNS)
     return LoadResult(load_id=load_id, audit=audit, rejected=rejected, added=added)
 
