@@ -9,9 +9,9 @@ Reading: a file may hold JSON Lines, one JSON array or a single object,
 one-line or pretty-printed.  All files are read in line mode (which handles
 JSON Lines and one-line arrays or objects); files that contain lines which
 are not JSON objects are read again as whole documents (``multiLine``) and
-replace their line-mode rows, chosen by a join on the file path.  A file
-that parses in neither form (truncated, say) yields no hits and is reported.
-A mistyped field only nulls that field of that hit.
+replace their line-mode rows.  A file that parses in neither form
+(truncated, say) yields no hits and is reported.  A mistyped field only
+nulls that field of that hit.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from hitlens.schemas import STAGED_HIT
 
 MAX_HITS_PER_FILE = 50_000
+# Files with pretty-printed documents whose paths may be listed on the driver.
+MAX_DOCUMENT_FILES = 10_000
 CORRUPT = "_corrupt_record"
 STAGED_WITH_CORRUPT = StructType(STAGED_HIT.fields + [StructField(CORRUPT, StringType())])
 # YYYY/MM/DD/<resource>/<name>.json with all-digit date folders.
@@ -157,19 +159,48 @@ def read_staged(spark: SparkSession, paths: list[str] | str) -> tuple[DataFrame,
 
     Returns ``(hits, unreadable)``: ``hits`` has one row per hit object with
     its ``file_path``; ``unreadable`` lists ``(file_path, reason)``.
+
+    Files whose lines are all JSON objects (what ``write_staging`` writes)
+    are read once, split across tasks.  A file with lines that are not JSON
+    objects is a pretty-printed document when at most one of its lines is a
+    whole object, and is parsed again as one document; with two or more
+    whole-object lines it is damaged JSON Lines (cut short, say) and gives
+    no hits.  When at most ``MAX_DOCUMENT_FILES`` files are odd only those
+    are re-read; otherwise every file is parsed both ways and each file's
+    rows are taken from the right parse by a join on the path.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     reader = spark.read.schema(STAGED_WITH_CORRUPT).option("mode", "PERMISSIVE")
     lines = _flat(reader.option("multiLine", False).json(paths))
-    documents = _flat(reader.option("multiLine", True).json(paths))
-    needs_documents = lines.filter("_not_a_hit").select("file_path").distinct()
-    from_lines = lines.join(needs_documents, "file_path", "left_anti").filter(~F.col("_not_a_hit"))
-    from_documents = documents.join(needs_documents, "file_path", "left_semi")
-    hits = (from_lines.unionByName(from_documents).filter(~F.col("_not_a_hit"))
-            .select(*STAGED_COLUMNS))
-    unreadable = (from_documents.filter("_not_a_hit")
-                  .select("file_path", F.lit("not valid JSON").alias("reason")).distinct())
-    return hits, unreadable
+    odd = (lines.groupBy("file_path")
+           .agg(F.count_if("_not_a_hit").alias("_bad"), F.count_if(~F.col("_not_a_hit")).alias("_good"))
+           .filter(F.col("_bad") > 0)
+           .withColumn("_damaged", F.col("_good") >= 2))
+    listed = odd.limit(MAX_DOCUMENT_FILES + 1).collect()
+    if len(listed) <= MAX_DOCUMENT_FILES:
+        if not listed:
+            return lines.filter(~F.col("_not_a_hit")).select(*STAGED_COLUMNS), _empty_unreadable(spark)
+        skip = [r.file_path for r in listed]
+        docs = [r.file_path for r in listed if not r._damaged]
+        from_lines = lines.filter(~F.col("_not_a_hit") & ~F.col("file_path").isin(skip))
+        parts = [from_lines]
+        damaged = spark.createDataFrame([(r.file_path,) for r in listed if r._damaged], "file_path string")
+        if docs:
+            parts.append(_flat(reader.option("multiLine", True).json(docs)))
+    else:
+        from_lines = lines.join(odd.select("file_path"), "file_path", "left_anti").filter(~F.col("_not_a_hit"))
+        documents = _flat(reader.option("multiLine", True).json(paths))
+        parts = [from_lines, documents.join(odd.filter(~F.col("_damaged")).select("file_path"),
+                                            "file_path", "left_semi")]
+        damaged = odd.filter("_damaged").select("file_path")
+    hits = parts[0]
+    for p in parts[1:]:
+        hits = hits.unionByName(p)
+    from_documents = hits.filter(F.col("_not_a_hit"))
+    unreadable = (from_documents.select("file_path", F.lit("not valid JSON").alias("reason"))
+                  .unionByName(damaged.select("file_path", F.lit("incomplete JSON lines").alias("reason")))
+                  .distinct())
+    return hits.filter(~F.col("_not_a_hit")).select(*STAGED_COLUMNS), unreadable
 
 
 def with_tree_columns(hits: DataFrame) -> DataFrame:
