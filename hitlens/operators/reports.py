@@ -6,8 +6,6 @@ one row per group, not per request) and ranks only after aggregating.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from hitlens.functions.params import json_param, string_param_entries
 from hitlens.functions.paths import ontology_id
 from hitlens.functions.timestamps import days_before
 from hitlens.operators.sizing import broadcast_if_small
+from hitlens.operators.topk import top_k_per_group
 from hitlens.sources.tables import Star
 
 
@@ -52,20 +51,20 @@ def monthly_resource_usage(star: Star) -> DataFrame:
 def resource_stats(star: Star, k: int = 10) -> DataFrame:
     """Per resource: totals, distinct endpoints and its top ``k`` endpoints by requests.
 
-    Counts per (resource, endpoint) are aggregated first; the rank window then
-    runs per resource over one row per endpoint.
+    Counts per (resource, endpoint) are aggregated first; the top ``k`` are
+    picked in two stages so a resource with very many endpoints is not
+    ranked in one task, and the totals come from a separate aggregate.
     """
     per_ep = star.requests.groupBy("resource_id", "endpoint_id").agg(F.count(F.lit(1)).alias("endpoint_requests"))
     eps = star.endpoints.select(F.col("id").alias("endpoint_id"), F.col("path").alias("endpoint"))
     named = (per_ep.join(eps, "endpoint_id")
              .join(_names(star.resources, "resource_id", "resource"), "resource_id")
              .groupBy("resource", "endpoint").agg(F.sum("endpoint_requests").cast("long").alias("endpoint_requests")))
-    by_res = Window.partitionBy("resource")
-    ranked = (named.withColumn("rank", F.row_number().over(
-        by_res.orderBy(F.col("endpoint_requests").desc(), F.col("endpoint").asc())))
-        .withColumn("total_requests", F.sum("endpoint_requests").over(by_res).cast("long"))
-        .withColumn("distinct_endpoints", F.count(F.lit(1)).over(by_res).cast("long")))
-    return ranked.filter(F.col("rank") <= int(k)).select(
+    totals = named.groupBy("resource").agg(F.sum("endpoint_requests").cast("long").alias("total_requests"),
+                                           F.count(F.lit(1)).cast("long").alias("distinct_endpoints"))
+    top = top_k_per_group(named, ["resource"], [F.col("endpoint_requests").desc(), F.col("endpoint").asc()],
+                          k, "endpoint")
+    return top.join(totals, "resource").select(
         "resource", "rank", "endpoint", "endpoint_requests", "total_requests", "distinct_endpoints")
 
 
@@ -73,12 +72,10 @@ def parameter_stats(parameters: DataFrame, k: int = 10) -> DataFrame:
     """Per parameter name: occurrences and the top ``k`` values (nulls first among ties)."""
     per_value = parameters.groupBy("param_name", F.col("param_value").alias("value")).agg(
         F.count(F.lit(1)).alias("value_count"))
-    by_name = Window.partitionBy("param_name")
-    ranked = (per_value.withColumn("rank", F.row_number().over(
-        by_name.orderBy(F.col("value_count").desc(), F.col("value").asc_nulls_first())))
-        .withColumn("occurrences", F.sum("value_count").over(by_name).cast("long")))
-    return ranked.filter(F.col("rank") <= int(k)).select(
-        "param_name", "rank", "value", "value_count", "occurrences")
+    totals = per_value.groupBy("param_name").agg(F.sum("value_count").cast("long").alias("occurrences"))
+    top = top_k_per_group(per_value, ["param_name"],
+                          [F.col("value_count").desc(), F.col("value").asc_nulls_first()], k, "value")
+    return top.join(totals, "param_name").select("param_name", "rank", "value", "value_count", "occurrences")
 
 
 def table_extent(requests: DataFrame) -> DataFrame:
@@ -203,10 +200,3 @@ def wide_usage_reports(wide_merged: DataFrame, as_of, ontology: str = "efo",
         null_long.alias("unique_endpoints"), null_long.alias("countries"))
     return onto.unionByName(summary).unionByName(param)
 
-
-def as_date(value) -> dt.date:
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value)[:10])

@@ -292,3 +292,18 @@ def test_canonical_search_equals_store_search(spark, sf_small, args):
     name = args.pop("resource_name")
     b = (search.search_all(star, **args) if name == "ALL" else search.search_resource(star, name, **args)).collect()
     assert a == b
+
+
+def test_top_k_per_group_matches_brute_force(spark):
+    from hitlens.operators.topk import top_k_per_group
+
+    # one hot group with many values and ties, and a few small groups
+    rows = [("hot", f"v{i:04d}", i % 7) for i in range(3000)] + [("a", "x", 1), ("a", "y", 1), ("b", "z", 5)]
+    df = spark.createDataFrame(rows, "g string, v string, n long")
+    got = sorted(tuple(r) for r in top_k_per_group(
+        df, ["g"], [F.col("n").desc(), F.col("v").asc()], 5, "v", buckets=16).select("g", "rank", "v", "n").collect())
+    want = []
+    for g in sorted({r[0] for r in rows}):
+        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
+        want += [(g, i + 1, r[1], r[2]) for i, r in enumerate(ranked)]
+    assert got == sorted(want)
