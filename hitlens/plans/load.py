@@ -57,6 +57,10 @@ def export_routed_hits(web: DataFrame, ftp: DataFrame, rules: DataFrame, staging
                                       routed, rules)
     work = work_dir or staging_root.rstrip("/") + f"-write-{new_load_id()[:8]}"
     folders = write_staging(routed, staging_root, start, work)
+    # Hit counts per rule and resource, kept beside the tree (ignored by tree reads).
+    (counts.withColumn("window_start", F.lit(start)).coalesce(1)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("window_start").parquet(os.path.join(staging_root, "_counts")))
     return ExportResult(routed=routed, counts=counts, folders=folders, window_start=start)
 
 
@@ -73,6 +77,18 @@ def load_audit(checked: DataFrame) -> DataFrame:
                  F.countDistinct(F.when(ok, country)).alias("countries")))
 
 
+def load_audit_by_file(checked: DataFrame) -> DataFrame:
+    """Per staged file: hits, accepted hits, distinct endpoints and countries."""
+    ok = F.col("status") == "ok"
+    endpoint = endpoint_base(F.coalesce(F.col("url_path"), F.lit("")))
+    country = F.nullif(F.col("country_name"), F.lit(""))
+    return (checked.groupBy("file_path", "folder_date", "resource")
+            .agg(F.count(F.lit(1)).alias("total"),
+                 F.count_if(ok).alias("accepted"),
+                 F.countDistinct(F.when(ok, endpoint)).alias("endpoints"),
+                 F.countDistinct(F.when(ok, country)).alias("countries")))
+
+
 @dataclass
 class LoadResult:
     load_id: str
@@ -126,6 +142,9 @@ def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quaranti
         "requests": new,
         "parameters": params,
     })
+    (load_audit_by_file(checked).withColumn("load_id", F.lit(load_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_id").parquet(os.path.join(store_.root, "_audit")))
     store_.commit(load_id, fresh.select("file_path"), block)
     added = new.select(*CANONICAL_COLUMNS)
     return LoadResult(load_id=load_id, audit=audit, rejected=rejected, added=added)

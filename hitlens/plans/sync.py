@@ -10,6 +10,7 @@ months keep their files.  No row cap and no paging: one job per sync.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,16 @@ from hitlens.sources.staging import read_staging_day, routed_from_staged
 from hitlens.sources.stores import write_wide
 from hitlens.sources.tables import Star
 
+log = logging.getLogger(__name__)
+
 MERGED_COLUMNS = ["request_date", "request_timestamp", "resource", "endpoint", "country",
                   "parameters", "year", "month"]
 
 
 @dataclass
 class SyncResult:
+    """The merged table, rows copied, rows in the merged table, hits rejected."""
+
     merged: DataFrame
     copied: int
     total: int
@@ -55,7 +60,9 @@ def sync_store_to_wide(star: Star, existing_wide: DataFrame, synced_at, days: in
     rows = wide.store_to_wide(store.denormalize_star(star, req), synced_at).checkpoint()
     copied = rows.count()
     merged = _merge_and_write(existing_wide, rows, out_path if copied > 0 else None)
-    return SyncResult(merged=merged.select(*MERGED_COLUMNS), copied=copied, total=copied)
+    total = merged.count() if out_path is not None and copied > 0 else None
+    log.info("wide sync: %d rows copied, %s rows in the merged table", copied, total)
+    return SyncResult(merged=merged.select(*MERGED_COLUMNS), copied=copied, total=total or copied)
 
 
 def sync_files_to_wide(spark: SparkSession, staging_root: str, existing_wide: DataFrame, day, synced_at,
@@ -72,6 +79,7 @@ def sync_files_to_wide(spark: SparkSession, staging_root: str, existing_wide: Da
     rows = wide.wide_from_files(parsed, synced_at).checkpoint()
     copied = rows.count()
     merged = _merge_and_write(existing_wide, rows, out_path if copied > 0 else None)
+    log.info("wide sync from files of %s: %d rows copied, %d hits rejected", day, copied, rejected)
     return SyncResult(merged=merged.select(*MERGED_COLUMNS), copied=copied, total=copied, rejected=rejected)
 
 
