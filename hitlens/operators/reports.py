@@ -78,6 +78,23 @@ def parameter_stats(parameters: DataFrame, k: int = 10) -> DataFrame:
     return top.join(totals, "param_name").select("param_name", "rank", "value", "value_count", "occurrences")
 
 
+def hourly_request_profile(star: Star, start_date=None, end_date=None) -> DataFrame:
+    """Requests per resource and UTC hour of day (0-23), for when each application is used.
+
+    Counted per (resource key, hour) first; names are joined to 24 rows per
+    resource at most.
+    """
+    req = star.requests
+    if start_date is not None:
+        req = req.filter(F.col("request_date") >= F.to_date(F.lit(str(start_date))))
+    if end_date is not None:
+        req = req.filter(F.col("request_date") <= F.to_date(F.lit(str(end_date))))
+    counts = req.groupBy("resource_id", F.hour("request_timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"))
+    return (counts.join(_names(star.resources, "resource_id", "resource"), "resource_id")
+            .select("resource", "hour", "requests"))
+
+
 def table_extent(requests: DataFrame) -> DataFrame:
     """Row count and first/last request instant (0 and nulls when empty)."""
     return requests.agg(F.count(F.lit(1)).cast("long").alias("rows"),

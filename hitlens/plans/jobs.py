@@ -409,6 +409,11 @@ def parameter_stats(spark: SparkSession, root: str) -> DataFrame:
     return reports.parameter_stats(_star(spark, root).parameters, 10)
 
 
+def hourly_request_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per resource and UTC hour of day over the whole store."""
+    return reports.hourly_request_profile(_star(spark, root))
+
+
 def table_extent(spark: SparkSession, root: str) -> DataFrame:
     return reports.table_extent(_star(spark, root).requests)
 

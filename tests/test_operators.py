@@ -307,3 +307,15 @@ def test_top_k_per_group_matches_brute_force(spark):
         ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
         want += [(g, i + 1, r[1], r[2]) for i, r in enumerate(ranked)]
     assert got == sorted(want)
+
+
+def test_written_requests_prune_date_partitions(spark, sf_tiny, tmp_path):
+    from hitlens.sources.stores import write_requests
+    from hitlens.sources.tables import read_star
+
+    out = str(tmp_path / "requests")
+    back = write_requests(store.denormalize_star(read_star(spark, sf_tiny)), out)
+    one_day = back.filter(F.col("request_date") == F.lit("2025-01-15").cast("date"))
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(request_date" in plan
+    assert back.count() == read_star(spark, sf_tiny).requests.count()
