@@ -216,20 +216,33 @@ def check_constraints(star: Star) -> DataFrame:
         _extra_rows(req, ["request_date", "request_timestamp", "endpoint_id", "resource_id"],
                     "request_unique"),
     ]
-    res_ids = broadcast_if_small(res.select(F.col("id").alias("resource_id")).distinct())
-    cty_ids = broadcast_if_small(cty.select(F.col("id").alias("country_id")).distinct())
-    ep_ids = eps.select(F.col("id").alias("endpoint_id")).distinct()
-    ep_res = eps.select(F.col("id").alias("endpoint_id"), F.col("resource_id").alias("_ep_resource"))
+    # Request-level key rules in one pass over the requests: left joins to the
+    # dimensions (one row per id), then one aggregate of flags.
+    res_ids = broadcast_if_small(res.select(F.col("id").alias("resource_id"), F.lit(True).alias("_res"))
+                                 .dropDuplicates(["resource_id"]))
+    cty_ids = broadcast_if_small(cty.select(F.col("id").alias("country_id"), F.lit(True).alias("_cty"))
+                                 .dropDuplicates(["country_id"]))
+    ep_res = (eps.groupBy(F.col("id").alias("endpoint_id"))
+              .agg(F.min("resource_id").alias("_ep_resource"), F.max("resource_id").alias("_ep_resource_max")))
+    flags = (req.select("resource_id", "endpoint_id", "country_id")
+             .join(ep_res, "endpoint_id", "left")
+             .join(res_ids, "resource_id", "left")
+             .join(cty_ids, "country_id", "left")
+             .agg(F.count_if(F.col("_res").isNull()).alias("request_resource_fk"),
+                  F.count_if(F.col("_ep_resource").isNull()).alias("request_endpoint_fk"),
+                  F.count_if(F.col("country_id").isNotNull() & F.col("_cty").isNull()).alias("request_country_fk"),
+                  F.count_if(F.col("_ep_resource").isNotNull()
+                             & ((F.col("_ep_resource") != F.col("resource_id"))
+                                | (F.col("_ep_resource_max") != F.col("resource_id")))).alias("endpoint_resource_match")))
+    request_rules = flags.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("rule"), F.col(name).cast("long").alias("violations"))
+        for name in ("request_resource_fk", "request_endpoint_fk", "request_country_fk",
+                     "endpoint_resource_match")])).alias("r")).select("r.rule", "r.violations")
     foreign = [
-        _count_rows(req.join(res_ids, "resource_id", "left_anti"), "request_resource_fk"),
-        _count_rows(req.join(ep_ids, "endpoint_id", "left_anti"), "request_endpoint_fk"),
-        _count_rows(req.filter(F.col("country_id").isNotNull()).join(cty_ids, "country_id", "left_anti"),
-                    "request_country_fk"),
-        _count_rows(eps.join(res_ids, "resource_id", "left_anti"), "endpoint_resource_fk"),
+        request_rules,
+        _count_rows(eps.join(res_ids.select("resource_id"), "resource_id", "left_anti"), "endpoint_resource_fk"),
         _count_rows(par.join(req.select(F.col("id").alias("request_id"), "request_date"),
                              ["request_id", "request_date"], "left_anti"), "parameter_request_fk"),
-        _count_rows(req.join(ep_res, "endpoint_id").filter(F.col("resource_id") != F.col("_ep_resource")),
-                    "endpoint_resource_match"),
     ]
     out = None
     for part in lengths + unique + foreign:
