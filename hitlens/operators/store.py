@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hitlens.operators.parsing import REQUEST_KEY
 from hitlens.operators.sizing import broadcast_if_small, fits
+from hitlens.session import checkpoint
 from hitlens.sources.tables import Star
 
 REQUEST_KEY_IDS = ["request_date", "request_timestamp", "endpoint_id", "resource_id"]
@@ -63,7 +64,7 @@ def upsert_names(dim: DataFrame, names: DataFrame, skip_blank: bool = False) ->
     if skip_blank:
         incoming = incoming.filter(F.col("name") != "")
     new = incoming.distinct().join(dim.select("name"), "name", "left_anti")
-    new = new.checkpoint()
+    new = checkpoint(new)
     added = assign_new_ids(new, ["name"], dim.select("id"))
     return dim.select("id", "name").unionByName(added.select("id", "name"))
 
@@ -77,7 +78,7 @@ def upsert_endpoints(dim: DataFrame, pairs: DataFrame) -> DataFrame:
     incoming = pairs.select("path", "resource_id").filter(
         F.col("path").isNotNull() & F.col("resource_id").isNotNull())
     new = incoming.distinct().join(dim.select("path", "resource_id"), ["path", "resource_id"], "left_anti")
-    new = new.checkpoint()
+    new = checkpoint(new)
     added = assign_new_ids(new, ["path", "resource_id"], dim.select("id"))
     return dim.select("id", "path", "resource_id").unionByName(added.select("id", "path", "resource_id"))
 

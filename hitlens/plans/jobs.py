@@ -21,7 +21,7 @@ from hitlens.functions.timestamps import date_parts, parse_timestamp, to_millis
 from hitlens.functions.urls import endpoint_base, query_params
 from hitlens.operators import filters, hits, parsing, reports, routing, search, store, wide
 from hitlens.plans import load, sync
-from hitlens.session import ensure_utc, fresh_dir
+from hitlens.session import ensure_utc, fresh_dir, shared_root
 from hitlens.sources import stores
 from hitlens.sources.staging import read_staging_tree, routed_from_staged
 from hitlens.sources.stores import RequestStore
@@ -38,8 +38,13 @@ FLAGSHIP_PARAMETERS = {"trait": "diabetes"}
 DEFAULT_ONTOLOGY = "efo"
 
 
-def _hits(spark: SparkSession, root: str):
+def _prepare(spark: SparkSession) -> None:
     ensure_utc(spark)
+    shared_root(spark)
+
+
+def _hits(spark: SparkSession, root: str):
+    _prepare(spark)
     return (read_table(spark, root, "web_hits"), read_table(spark, root, "ftp_hits"),
             read_table(spark, root, "routing_rules"))
 
@@ -50,7 +55,7 @@ def _routed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, root: str):
-    ensure_utc(spark)
+    _prepare(spark)
     return read_star(spark, root)
 
 

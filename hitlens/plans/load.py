@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from hitlens.functions.urls import endpoint_base
 from hitlens.operators import hits as hit_ops
 from hitlens.operators import parsing, routing, store
+from hitlens.session import checkpoint
 from hitlens.sources.staging import read_staging_tree, routed_from_staged, write_staging
 from hitlens.sources.stores import RequestStore, new_load_id, with_block_ids
 
@@ -51,8 +52,7 @@ def export_routed_hits(web: DataFrame, ftp: DataFrame, rules: DataFrame, staging
     start, _ = hit_ops.window_bounds(as_of, days)
     web_w = hit_ops.filter_lookback_days(web, as_of, days).drop("event_time")
     ftp_w = hit_ops.filter_lookback_days(ftp, as_of, days).drop("event_time")
-    routed = (routing.route_hits(web_w, ftp_w, rules)
-              .withColumn("window_start", F.lit(start)).checkpoint())
+    routed = checkpoint(routing.route_hits(web_w, ftp_w, rules).withColumn("window_start", F.lit(start)))
     counts = routing.route_hit_counts(routing.route_by_rule(web_w, ftp_w, rules),
                                       routed, rules)
     work = work_dir or staging_root.rstrip("/") + f"-write-{new_load_id()[:8]}"
@@ -107,7 +107,7 @@ def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quaranti
     """
     spark = staged.sparkSession
     fresh = staged.join(store_.loaded_files(), "file_path", "left_anti")
-    checked = parsing.with_validation(routed_from_staged(fresh)).checkpoint()
+    checked = checkpoint(parsing.with_validation(routed_from_staged(fresh)))
     rejected = checked.filter(F.col("status") == "rejected")
     (rejected.select("file_path", "source", "hit_id", "resource", "ts_text", "reason")
      .withColumn("load_id", F.lit(load_id))
@@ -116,7 +116,7 @@ def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quaranti
     audit = load_audit(checked)
 
     parsed = parsing.parse_requests(checked.filter(F.col("status") == "ok"))
-    survivors = parsing.dedup_requests(parsed).checkpoint()
+    survivors = checkpoint(parsing.dedup_requests(parsed))
     current = store_.star(exclude_load=load_id)
 
     resources = store.upsert_names(current.resources, survivors.select(F.col("resource").alias("name")))
@@ -125,15 +125,15 @@ def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quaranti
     pairs = (survivors.select("endpoint", "resource").distinct()
              .join(resources.select(F.col("id").alias("resource_id"), F.col("name").alias("resource")), "resource")
              .select(F.col("endpoint").alias("path"), "resource_id"))
-    endpoints = store.upsert_endpoints(current.endpoints, pairs).checkpoint()
+    endpoints = checkpoint(store.upsert_endpoints(current.endpoints, pairs))
 
     keyed = store.resolve_keys(survivors, resources, endpoints, countries)
     block = store_.id_block()
     new = store.insert_new_requests(keyed, current.requests)
-    new = with_block_ids(new.checkpoint(), block).checkpoint()
+    new = checkpoint(with_block_ids(checkpoint(new), block))
     params = new.select(F.col("id").alias("request_id"), "request_date",
                         F.explode("parameters").alias("param_name", "param_value"))
-    params = with_block_ids(params.checkpoint(), block)
+    params = with_block_ids(checkpoint(params), block)
 
     store_.write_load(load_id, {
         "resources": resources.join(current.resources.select("id"), "id", "left_anti"),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what several jobs return.
 
 Each ``<name>.sql`` file reads the tables as views named after them and
 computes the same rows as one job in ``hitlens.plans.jobs`` with its default

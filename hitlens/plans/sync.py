@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.operators import filters, parsing, store, wide
+from hitlens.session import checkpoint
 from hitlens.sources.staging import read_staging_day, routed_from_staged
 from hitlens.sources.stores import write_wide
 from hitlens.sources.tables import Star
@@ -43,7 +44,7 @@ def _merge_and_write(existing: DataFrame, new_rows: DataFrame, out_path: str | N
     if out_path is not None:
         touched = F.broadcast(new_rows.select(F.year("request_date").alias("year"),
                                               F.month("request_date").alias("month")).distinct())
-        merged = merged.checkpoint()
+        merged = checkpoint(merged)
         write_wide(merged.join(touched, ["year", "month"], "left_semi"), out_path, mode="overwrite")
     return merged
 
@@ -57,7 +58,7 @@ def sync_store_to_wide(star: Star, existing_wide: DataFrame, synced_at, days: in
     the existing rows.  An empty selection writes nothing.
     """
     req = star.requests if days is None else filters.filter_since(star.requests, synced_at, days)
-    rows = wide.store_to_wide(store.denormalize_star(star, req), synced_at).checkpoint()
+    rows = checkpoint(wide.store_to_wide(store.denormalize_star(star, req), synced_at))
     copied = rows.count()
     merged = _merge_and_write(existing_wide, rows, out_path if copied > 0 else None)
     total = merged.count() if out_path is not None and copied > 0 else None
@@ -73,10 +74,10 @@ def sync_files_to_wide(spark: SparkSession, staging_root: str, existing_wide: Da
     counted and left out; a missing day adds nothing.
     """
     staged, _ = read_staging_day(spark, staging_root, day)
-    checked = parsing.with_validation(routed_from_staged(staged)).checkpoint()
+    checked = checkpoint(parsing.with_validation(routed_from_staged(staged)))
     rejected = checked.filter(F.col("status") == "rejected").count()
     parsed = parsing.parse_requests(checked.filter(F.col("status") == "ok"))
-    rows = wide.wide_from_files(parsed, synced_at).checkpoint()
+    rows = checkpoint(wide.wide_from_files(parsed, synced_at))
     copied = rows.count()
     merged = _merge_and_write(existing_wide, rows, out_path if copied > 0 else None)
     log.info("wide sync from files of %s: %d rows copied, %d hits rejected", day, copied, rejected)

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -67,3 +67,9 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared root for one run of a job."""
     root = shared_root(spark)
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``df`` in the shared folder (cuts lineage, survives lost executors)."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
