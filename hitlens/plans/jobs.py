@@ -93,16 +93,19 @@ def scan_star(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_host(spark: SparkSession, root: str) -> DataFrame:
+    """Web hits of whole-site rules (host equal ignoring case), one row per hit and rule."""
     web, _, rules = _hits(spark, root)
     return routing.route_host(web, rules)
 
 
 def route_host_prefix(spark: SparkSession, root: str) -> DataFrame:
+    """Web hits of path-prefix rules on the rule's host, one row per hit and rule."""
     web, _, rules = _hits(spark, root)
     return routing.route_host_prefix(web, rules)
 
 
 def route_ftp_phrase_prefix(spark: SparkSession, root: str) -> DataFrame:
+    """FTP downloads matching a rule's file-name words, one row per hit and rule."""
     _, ftp, rules = _hits(spark, root)
     return routing.route_ftp_phrase_prefix(ftp, rules)
 
@@ -155,21 +158,25 @@ def ftp_file_downloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def endpoint_base_view(spark: SparkSession, root: str) -> DataFrame:
+    """Each web hit's endpoint: its path before the first '?'."""
     web, _, _ = _hits(spark, root)
     return web.select("hit_id", "url_path", endpoint_base(F.col("url_path")).alias("endpoint"))
 
 
 def parse_query_params(spark: SparkSession, root: str) -> DataFrame:
+    """Each web hit's decoded query parameters as a map (first value of a name wins)."""
     web, _, _ = _hits(spark, root)
     return web.select("hit_id", "url_path", query_params(F.col("url_path")).alias("parameters"))
 
 
 def parse_timestamp_view(spark: SparkSession, root: str) -> DataFrame:
+    """Each web hit's timestamp text as a UTC instant, null when not valid ISO-8601."""
     web, _, _ = _hits(spark, root)
     return web.select("hit_id", "ts_text", parse_timestamp(F.col("ts_text")).alias("event_time"))
 
 
 def date_parts_view(spark: SparkSession, root: str) -> DataFrame:
+    """UTC date, year, month and staging folder of each valid web hit instant."""
     web, _, _ = _hits(spark, root)
     ts = parse_timestamp(F.col("ts_text"))
     return (web.select("hit_id", ts.alias("event_time")).filter(F.col("event_time").isNotNull())
@@ -177,6 +184,7 @@ def date_parts_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_timestamp_view(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid web hit instant as the wide table stores it (millisecond precision)."""
     web, _, _ = _hits(spark, root)
     ts = parse_timestamp(F.col("ts_text"))
     return (web.select("hit_id", ts.alias("event_time")).filter(F.col("event_time").isNotNull())
@@ -184,11 +192,13 @@ def normalize_timestamp_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_default(spark: SparkSession, root: str) -> DataFrame:
+    """Each web hit's country: null in the store, 'Unknown' in the wide table when missing."""
     web, _, _ = _hits(spark, root)
     return hits.country_default(web)
 
 
 def params_to_json_view(spark: SparkSession, root: str) -> DataFrame:
+    """Each web hit's query parameters as sorted, compact JSON text."""
     web, _, _ = _hits(spark, root)
     return web.select("hit_id", params_json(query_params(F.col("url_path"))).alias("parameters_json"))
 
@@ -200,11 +210,13 @@ def json_param_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_ontology_id_view(spark: SparkSession, root: str) -> DataFrame:
+    """The ontology named by each OLS wide row's entity path, '' for other rows."""
     w = read_table(spark, root, "wide_requests")
     return w.select("resource", "endpoint", ontology_id(F.col("resource"), F.col("endpoint")).alias("ontology_id"))
 
 
 def event_fingerprint(spark: SparkSession, root: str) -> DataFrame:
+    """The wide table's 64-bit event fingerprint of every row (country excluded)."""
     w = read_table(spark, root, "wide_requests")
     return w.select("resource", "endpoint", "parameters", "request_timestamp", event_id().alias("event_id"))
 
@@ -213,18 +225,22 @@ def event_fingerprint(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Routed hits with valid instants parsed into requests (endpoint, date, country, parameters)."""
     return parsing.parse_requests(_routed(spark, root))
 
 
 def reject_bad_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every routed hit with status ok or rejected and why (missing or bad timestamp)."""
     return parsing.reject_report(_routed(spark, root))
 
 
 def dedup_requests(spark: SparkSession, root: str) -> DataFrame:
+    """One parsed request per natural key; the earliest export wins whole."""
     return parsing.dedup_requests(parsing.parse_requests(_routed(spark, root)))
 
 
 def wide_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed hits as wide-table rows with the query string kept in the endpoint."""
     return wide.with_derived_columns(wide.wide_from_files(parsing.parse_requests(_routed(spark, root)))
                                      ).drop("event_id")
 
@@ -233,15 +249,18 @@ def wide_from_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collect_parameters(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored request's parameters folded into one map ({} when none)."""
     s = _star(spark, root)
     return store.collect_parameters(s.requests, s.parameters)
 
 
 def denormalize_star(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored request with resource, endpoint and country names and its parameters."""
     return store.denormalize_star(_star(spark, root))
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts of the store's length, uniqueness and foreign-key rules."""
     return store.check_constraints(_star(spark, root))
 
 
@@ -251,6 +270,7 @@ def lookup_resource_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed requests with store keys in place of resource, endpoint and country names."""
     s = _star(spark, root)
     parsed = parsing.parse_requests(_routed(spark, root))
     return store.resolve_keys(parsed, s.resources, s.endpoints, s.countries).select(
@@ -265,6 +285,7 @@ def _keyed_batch(spark: SparkSession, root: str):
 
 
 def insert_new_requests(spark: SparkSession, root: str) -> DataFrame:
+    """De-duplicated, keyed requests from the hits whose natural key is not stored yet."""
     s, _, keyed = _keyed_batch(spark, root)
     return store.insert_new_requests(keyed, s.requests).select(
         "request_date", "request_timestamp", "resource_id", "endpoint_id", "country_id")
@@ -279,22 +300,26 @@ def _new_survivors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_parameters(spark: SparkSession, root: str) -> DataFrame:
+    """One row per parameter of each request the hits would newly add to the store."""
     return store.explode_parameters(_new_survivors(spark, root))
 
 
 def upsert_resources(spark: SparkSession, root: str) -> DataFrame:
+    """The resource dimension after get-or-create of every routed resource name."""
     s = _star(spark, root)
     names = _routed(spark, root).select(F.col("resource").alias("name"))
     return store.upsert_names(s.resources, names)
 
 
 def upsert_countries(spark: SparkSession, root: str) -> DataFrame:
+    """The country dimension after get-or-create of every parsed country name."""
     s = _star(spark, root)
     names = parsing.parse_requests(_routed(spark, root)).select(F.col("country").alias("name"))
     return store.upsert_names(s.countries, names, skip_blank=True)
 
 
 def upsert_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """The endpoint dimension after get-or-create of every parsed (path, resource)."""
     s = _star(spark, root)
     parsed = parsing.parse_requests(_routed(spark, root))
     resources = store.upsert_names(s.resources, parsed.select(F.col("resource").alias("name")))
@@ -327,6 +352,7 @@ def search_all(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_ontology(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct OLS requests naming ontology efo by path word or ontologyId parameter."""
     return search.search_ontology(_star(spark, root), DEFAULT_ONTOLOGY)
 
 
@@ -336,20 +362,24 @@ def search_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_ontology_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Each OLS request matching efo, and whether by path, parameter or both."""
     return search.union_ontology_matches(_star(spark, root), DEFAULT_ONTOLOGY)
 
 
 def match_ontology_param(spark: SparkSession, root: str) -> DataFrame:
+    """OLS requests whose ontologyId parameter is efo."""
     s = _star(spark, root)
     return filters.match_ontology_param(s.requests, s.resources, s.parameters, DEFAULT_ONTOLOGY).select(
         "id", "request_date", "endpoint_id", "request_timestamp", "country_id")
 
 
 def ontology_usage_counts(spark: SparkSession, root: str) -> DataFrame:
+    """For every ontology seen in OLS requests, how many requests name it."""
     return search.ontology_usage_counts(_star(spark, root))
 
 
 def country_usage_by_resource(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per resource and country (every search-form combination at once)."""
     return search.country_usage_by_resource(_star(spark, root))
 
 
@@ -359,28 +389,33 @@ def filter_date_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_country(spark: SparkSession, root: str) -> DataFrame:
+    """Requests from the United Kingdom."""
     s = _star(spark, root)
     return filters.filter_country(s.requests, s.countries, "United Kingdom")
 
 
 def filter_resource(spark: SparkSession, root: str) -> DataFrame:
+    """Requests of resource OLS, with the resource name."""
     s = _star(spark, root)
     return filters.filter_resource(s.requests, s.resources, "OLS").select(
         "id", "resource", "request_date", "endpoint_id", "request_timestamp", "country_id")
 
 
 def filter_endpoint_like(spark: SparkSession, root: str) -> DataFrame:
+    """Requests whose endpoint path starts (as a LIKE prefix) with /ols4/ontologies/."""
     s = _star(spark, root)
     return filters.filter_endpoint_like(s.requests, s.endpoints, "/ols4/ontologies/").select(
         "id", "endpoint_path", "request_date", "resource_id", "request_timestamp", "country_id")
 
 
 def filter_params_all(spark: SparkSession, root: str) -> DataFrame:
+    """Requests carrying both q='cell type' and ontologyId='efo'."""
     s = _star(spark, root)
     return filters.filter_params_all(s.requests, s.parameters, {"q": "cell type", "ontologyId": "efo"})
 
 
 def filter_path_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Requests whose path words include 'ontologies' and efo or go, not 'terms', and a word starting 'class'."""
     s = _star(spark, root)
     return filters.filter_path_tokens(s.requests, s.endpoints, all_of=["ontologies"], any_of=["efo", "go"],
                                       none_of=["terms"], prefix=["class"]).select(
@@ -388,10 +423,12 @@ def filter_path_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_since(spark: SparkSession, root: str) -> DataFrame:
+    """Requests in the 30 days before the reporting date (strictly later than the cutoff)."""
     return filters.filter_since(_star(spark, root).requests, AS_OF, 30)
 
 
 def filter_trailing_days(spark: SparkSession, root: str) -> DataFrame:
+    """Wide rows dated 30 days before the reporting date or later."""
     return filters.filter_trailing_days(read_table(spark, root, "wide_requests"), AS_OF, 30)
 
 
@@ -399,18 +436,22 @@ def filter_trailing_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_request_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per date, resource, endpoint path and country (unknown country its own group)."""
     return reports.daily_request_stats(_star(spark, root))
 
 
 def monthly_resource_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, distinct endpoints and distinct known countries per resource and month."""
     return reports.monthly_resource_usage(_star(spark, root))
 
 
 def resource_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per resource: totals and its ten busiest endpoints."""
     return reports.resource_stats(_star(spark, root), 10)
 
 
 def parameter_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per parameter name: how often it occurs and its ten most frequent values."""
     return reports.parameter_stats(_star(spark, root).parameters, 10)
 
 
@@ -420,6 +461,7 @@ def hourly_request_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_extent(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and first/last instant of the request store."""
     return reports.table_extent(_star(spark, root).requests)
 
 
@@ -429,46 +471,57 @@ def earliest_since(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_resources(spark: SparkSession, root: str) -> DataFrame:
+    """Resource names in order, as the search form offers them."""
     return reports.list_resources(_star(spark, root).resources)
 
 
 def list_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Country names in order, as the search form offers them."""
     return reports.list_countries(_star(spark, root).countries)
 
 
 def dedup_wide_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The wide table merged: one row per event fingerprint, latest insert wins."""
     return _wide_merged(spark, root)
 
 
 def resource_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per resource over the last 7 days: requests, distinct endpoints and countries."""
     return reports.resource_summary(_wide_merged(spark, root), AS_OF, 7)
 
 
 def resource_summary_approx(spark: SparkSession, root: str) -> DataFrame:
+    """The 7-day summary with approximate distinct counts."""
     return reports.resource_summary(_wide_merged(spark, root), AS_OF, 7, approx=True)
 
 
 def rank_resources(spark: SparkSession, root: str) -> DataFrame:
+    """Resources ranked by wide-table requests over the last 7 days."""
     return reports.rank_resources(_wide_merged(spark, root), AS_OF, 7)
 
 
 def count_ontology_recent(spark: SparkSession, root: str) -> DataFrame:
+    """OLS wide rows of the last 30 days whose path names efo."""
     return reports.count_ontology_recent(_wide_merged(spark, root), DEFAULT_ONTOLOGY, AS_OF, 30)
 
 
 def count_param_recent(spark: SparkSession, root: str) -> DataFrame:
+    """GWAS wide rows of the last 30 days with trait exactly diabetes."""
     return reports.count_param_recent(_wide_merged(spark, root), "GWAS", "trait", "diabetes", AS_OF, 30)
 
 
 def param_value_counts_recent(spark: SparkSession, root: str) -> DataFrame:
+    """Wide rows of the last 30 days per resource, parameter name and value."""
     return reports.param_value_counts_recent(_wide_merged(spark, root), AS_OF, 30)
 
 
 def wide_usage_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The wide table's three standard reports as of the reporting date."""
     return reports.wide_usage_reports(_wide_merged(spark, root), AS_OF)
 
 
 def reconcile_store_and_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Dates and resources where the merged wide table and the store disagree."""
     return reports.reconcile_store_and_wide(_star(spark, root), _wide_merged(spark, root))
 
 

@@ -161,6 +161,3 @@ def canonical_requests(store_: RequestStore) -> DataFrame:
     """The whole store as one row per request: names, country and parameter map."""
     return store.denormalize_star(store_.star()).select(*CANONICAL_COLUMNS)
 
-
-def stage_paths(work: str) -> dict[str, str]:
-    return {name: os.path.join(work, name) for name in ("staging", "store", "quarantine", "wide", "checkpoint")}

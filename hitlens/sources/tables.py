@@ -90,3 +90,39 @@ def star_row_counts(star: Star) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def read_star_jdbc(spark: SparkSession, url: str, properties: dict, partitions: int = 64,
+                   table_names: dict | None = None) -> Star:
+    """The request store read from a relational database over JDBC.
+
+    The fact tables (requests, parameters) are read in ``partitions`` parallel
+    id ranges, bounded by one small ``min/max(id)`` query each; dimensions are
+    read whole.  Columns are cast to the declared types.  ``table_names``
+    maps ``resources``, ``endpoints``, ``countries``, ``requests`` and
+    ``parameters`` to the database's table names (same names by default).
+    """
+    names = {n: n for n in ("resources", "endpoints", "countries", "requests", "parameters")}
+    names.update(table_names or {})
+    schemas = {"resources": "star_resources", "endpoints": "star_endpoints", "countries": "star_countries",
+               "requests": "star_requests", "parameters": "star_parameters"}
+
+    def typed(df: DataFrame, key: str) -> DataFrame:
+        schema = TABLE_SCHEMAS[schemas[key]]
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def read(key: str, by_range: bool) -> DataFrame:
+        table = names[key]
+        if not by_range:
+            return typed(spark.read.jdbc(url, table, properties=properties), key)
+        bounds = spark.read.jdbc(url, f"(SELECT min(id) AS lo, max(id) AS hi FROM {table}) b",
+                                 properties=properties).first()
+        if bounds is None or bounds["lo"] is None:
+            return typed(spark.read.jdbc(url, table, properties=properties), key)
+        return typed(spark.read.jdbc(url, table, column="id", lowerBound=int(bounds["lo"]),
+                                     upperBound=int(bounds["hi"]) + 1, numPartitions=partitions,
+                                     properties=properties), key)
+
+    return Star(resources=read("resources", False), endpoints=read("endpoints", False),
+                countries=read("countries", False), requests=read("requests", True),
+                parameters=read("parameters", True))
