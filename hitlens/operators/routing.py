@@ -98,18 +98,18 @@ def _ftp_by_rule(ftp_rows: DataFrame, rules: DataFrame, limit: int) -> DataFrame
         cond = F.col("_file_phrase").contains(F.col("_phrase"))
         out = hits.join(F.broadcast(r), cond, "inner")
     else:
-        out = _ftp_shuffled_match(hits, r, ["pattern"])
+        out = _ftp_shuffled_match(hits, r).drop("_row")
     return out.drop("_file_phrase", "_phrase")
 
 
-def _ftp_shuffled_match(hits: DataFrame, phrases: DataFrame, keep: list[str]) -> DataFrame:
+def _ftp_shuffled_match(hits: DataFrame, phrases: DataFrame) -> DataFrame:
     """FTP phrase matching without a broadcast, for rule sets past the bound.
 
     Each file phrase is cut into its word suffixes; a rule matches when one
     suffix starts with the rule phrase.  Suffixes and rules are equi-joined on
     their first ``k`` characters (``k`` = the shortest rule phrase), so the
-    join shuffles on that key; duplicates from several matching suffixes of
-    one hit are then removed per input row.
+    join shuffles on that key.  Returns one row per (input row ``_row``,
+    rule); several matching suffixes of one hit count once.
     """
     k = phrases.agg(F.min(F.length("_phrase"))).first()[0]
     words = F.filter(F.split(F.substring(F.col("_file_phrase"), 2, 1 << 30), " "), lambda w: w != "")
@@ -121,7 +121,7 @@ def _ftp_shuffled_match(hits: DataFrame, phrases: DataFrame, keep: list[str]) ->
                 .withColumn("_key", F.substring("_suffix", 1, k)))
     rules = phrases.withColumn("_key", F.substring("_phrase", 1, k))
     joined = exploded.join(rules, "_key").filter(F.col("_suffix").startswith(F.col("_phrase")))
-    return joined.dropDuplicates(["_row", "resource"] + keep).drop("_row", "_suffix", "_key")
+    return joined.dropDuplicates(["_row", "resource", "pattern"]).drop("_suffix", "_key")
 
 
 def route_host(web: DataFrame, rules: DataFrame, limit: int = MAX_BROADCAST_RULES) -> DataFrame:
@@ -154,48 +154,72 @@ def route_ftp_by_rule(ftp: DataFrame, rules: DataFrame, limit: int = MAX_BROADCA
 def route_by_rule(web: DataFrame, ftp: DataFrame, rules: DataFrame,
                   limit: int = MAX_BROADCAST_RULES) -> DataFrame:
     """One row per (hit row, matching rule), with the rule's pattern."""
-    w = _web_by_rule(_web_rows(web), rules, ("host", "prefix"), limit)
-    f = _ftp_by_rule(_ftp_rows(ftp), rules, limit)
-    cols = ROUTED_COLUMNS + ["pattern"]
-    return w.select(*cols).unionByName(f.select(*cols))
+    return rows_by_rule(route_hits_with_patterns(web, ftp, rules, limit))
+
+
+def rows_by_rule(routed_with_patterns: DataFrame) -> DataFrame:
+    """Per-resource routed rows expanded to one row per matching rule."""
+    return routed_with_patterns.select(*ROUTED_COLUMNS, F.explode("patterns").alias("pattern"))
 
 
 # ------------------------------------------------------------ per resource
 
 
-def route_hits(web: DataFrame, ftp: DataFrame, rules: DataFrame,
-               limit: int = MAX_BROADCAST_RULES) -> DataFrame:
-    """Label each hit with every resource whose rule matches; unmatched hits drop out.
+def route_hits_with_patterns(web: DataFrame, ftp: DataFrame, rules: DataFrame,
+                             limit: int = MAX_BROADCAST_RULES) -> DataFrame:
+    """``route_hits`` plus ``patterns``: the resource's rules that matched the hit.
 
-    One row per (hit row, matching resource): rules are grouped per resource
-    first, so a hit matched by two rules of one resource still appears once,
-    while repeated input rows stay repeated.
+    One routing pass serves both grains: per resource (these rows) and per
+    rule (``rows_by_rule``), so counting per rule needs no second scan.
     """
     rt = rules_table(rules)
     web_rules = (rt.filter(F.col("kind").isin("host", "prefix"))
                  .groupBy("resource", F.lower("host").alias("_rule_host"))
-                 .agg(F.collect_list(F.struct("kind", "prefix")).alias("_rules")))
+                 .agg(F.collect_list(F.struct("kind", "prefix", "pattern")).alias("_rules")))
     web_rules, _ = _maybe_broadcast(web_rules, limit)
     w = _web_rows(web)
-    any_rule = F.exists(web_rules["_rules"],
-                        lambda r: (r["kind"] == "host") | w["url_path"].startswith(r["prefix"]))
-    web_routed = (w.join(web_rules, (F.lower(w["host"]) == web_rules["_rule_host"]) & any_rule)
-                  .select(*ROUTED_COLUMNS))
+
+    def web_match(r):
+        return (r["kind"] == "host") | w["url_path"].startswith(r["prefix"])
+
+    matched = F.transform(F.filter(web_rules["_rules"], web_match), lambda r: r["pattern"])
+    web_routed = (w.join(web_rules, (F.lower(w["host"]) == web_rules["_rule_host"])
+                         & F.exists(web_rules["_rules"], web_match))
+                  .select(*ROUTED_COLUMNS, matched.alias("patterns")))
 
     ftp_rules = (rt.filter(F.col("kind") == "ftp")
-                 .select("resource", phrase_text(F.col("prefix")).alias("_phrase"))
+                 .select("resource", "pattern", phrase_text(F.col("prefix")).alias("_phrase"))
                  .filter(F.col("_phrase") != " "))
     f = _ftp_rows(ftp).withColumn("_file_phrase", phrase_text(F.col("file_name")))
     if fits(ftp_rules, limit):
         grouped = F.broadcast(ftp_rules.groupBy("resource")
-                              .agg(F.collect_set("_phrase").alias("_phrases")))
-        cond = F.exists(grouped["_phrases"], lambda p: f["_file_phrase"].contains(p))
-        ftp_routed = f.join(grouped, cond).select(*ROUTED_COLUMNS)
+                              .agg(F.collect_list(F.struct("_phrase", "pattern")).alias("_phrases")))
+
+        def ftp_match(p):
+            return f["_file_phrase"].contains(p["_phrase"])
+
+        ftp_matched = F.transform(F.filter(grouped["_phrases"], ftp_match), lambda p: p["pattern"])
+        ftp_routed = (f.join(grouped, F.exists(grouped["_phrases"], ftp_match))
+                      .select(*ROUTED_COLUMNS, ftp_matched.alias("patterns")))
     else:
-        ftp_routed = _ftp_shuffled_match(f, ftp_rules, []).select(*ROUTED_COLUMNS)
+        ftp_routed = (_ftp_shuffled_match(f, ftp_rules)
+                      .groupBy("_row", *ROUTED_COLUMNS)
+                      .agg(F.collect_list("pattern").alias("patterns"))
+                      .select(*ROUTED_COLUMNS, "patterns"))
     return web_routed.unionByName(ftp_routed)
 
 
+def route_hits(web: DataFrame, ftp: DataFrame, rules: DataFrame,
+               limit: int = MAX_BROADCAST_RULES) -> DataFrame:
+    """Label each hit with every resource whose rule matches; unmatched hits drop out.
+
+    One row per (hit row, matching resource): rules are grouped per resource
+    first, so a hit matched by two rules of one resource still appears once,
+    while repeated input rows stay repeated.
+    """
+    return route_hits_with_patterns(web, ftp, rules, limit).drop("patterns")
+
+
 def union_web_ftp(web: DataFrame, ftp: DataFrame, rules: DataFrame, resource: str,
                   limit: int = MAX_BROADCAST_RULES) -> DataFrame:
     """All hits of one resource's rules, web and FTP, concatenated; duplicates stay.
@@ -208,24 +232,25 @@ def union_web_ftp(web: DataFrame, ftp: DataFrame, rules: DataFrame, resource: st
                          "file_name", "fetched_at")
 
 
-def route_hit_counts(routed_by_rule: DataFrame, routed: DataFrame, rules: DataFrame) -> DataFrame:
+def route_hit_counts(routed_with_patterns: DataFrame, rules: DataFrame) -> DataFrame:
     """Hits per rule, per resource (pattern null) and overall (both null).
 
-    ``routed_by_rule`` has one row per (hit, rule) and ``routed`` one per
-    (hit, resource), so a hit matched by two rules of one resource counts
-    for both rules but once for the resource.  Rules and resources without
-    hits report 0.  Counts are aggregated before they meet the small rule table.
+    Takes the rows of ``route_hits_with_patterns``: a hit matched by two
+    rules of one resource counts for both rules but once for the resource.
+    Rules and resources without hits report 0.  Counts are aggregated before
+    they meet the small rule table.
     """
-    per_rule = routed_by_rule.groupBy("resource", "pattern").agg(F.count(F.lit(1)).alias("hits"))
+    per_rule = (rows_by_rule(routed_with_patterns).groupBy("resource", "pattern")
+                .agg(F.count(F.lit(1)).alias("hits")))
     all_rules = rules.select(F.col("resource_name").alias("resource"), "pattern").distinct()
     rule_rows = (all_rules.join(per_rule, ["resource", "pattern"], "left")
                  .select("resource", "pattern", F.coalesce("hits", F.lit(0)).cast("long").alias("hits")))
-    per_resource = routed.groupBy("resource").agg(F.count(F.lit(1)).alias("hits"))
+    per_resource = routed_with_patterns.groupBy("resource").agg(F.count(F.lit(1)).alias("hits"))
     resource_rows = (all_rules.select("resource").distinct()
                      .join(per_resource, "resource", "left")
                      .select("resource", F.lit(None).cast("string").alias("pattern"),
                              F.coalesce("hits", F.lit(0)).cast("long").alias("hits")))
-    total = routed.agg(F.count(F.lit(1)).alias("hits")).select(
+    total = routed_with_patterns.agg(F.count(F.lit(1)).alias("hits")).select(
         F.lit(None).cast("string").alias("resource"), F.lit(None).cast("string").alias("pattern"),
         F.col("hits").cast("long").alias("hits"))
     return rule_rows.unionByName(resource_rows).unionByName(total)

@@ -126,8 +126,7 @@ def route_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     web, ftp, rules = _hits(spark, root)
     web_w = hits.filter_lookback_days(web, AS_OF, FULL_SPAN_DAYS).drop("event_time")
     ftp_w = hits.filter_lookback_days(ftp, AS_OF, FULL_SPAN_DAYS).drop("event_time")
-    return routing.route_hit_counts(routing.route_by_rule(web_w, ftp_w, rules),
-                                    routing.route_hits(web_w, ftp_w, rules), rules)
+    return routing.route_hit_counts(routing.route_hits_with_patterns(web_w, ftp_w, rules), rules)
 
 
 def filter_lookback_days(spark: SparkSession, root: str) -> DataFrame:

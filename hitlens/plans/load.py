@@ -45,16 +45,17 @@ def export_routed_hits(web: DataFrame, ftp: DataFrame, rules: DataFrame, staging
                        as_of, days: int = 1, work_dir: str | None = None) -> ExportResult:
     """Route the window's hits and stage them under ``YYYY/MM/DD/<resource>/``.
 
-    The folder date is the window start.  Routed rows are checkpointed once
-    (reliable checkpoint in the shared folder) so staging and counting do
-    not route twice.
+    The folder date is the window start.  The hits are routed once and the
+    routed rows checkpointed in the shared folder; staging and the per-rule
+    and per-resource counts all read that one result.
     """
     start, _ = hit_ops.window_bounds(as_of, days)
     web_w = hit_ops.filter_lookback_days(web, as_of, days).drop("event_time")
     ftp_w = hit_ops.filter_lookback_days(ftp, as_of, days).drop("event_time")
-    routed = checkpoint(routing.route_hits(web_w, ftp_w, rules).withColumn("window_start", F.lit(start)))
-    counts = routing.route_hit_counts(routing.route_by_rule(web_w, ftp_w, rules),
-                                      routed, rules)
+    routed = checkpoint(routing.route_hits_with_patterns(web_w, ftp_w, rules)
+                        .withColumn("window_start", F.lit(start)))
+    counts = routing.route_hit_counts(routed, rules)
+    routed = routed.drop("patterns")
     work = work_dir or staging_root.rstrip("/") + f"-write-{new_load_id()[:8]}"
     folders = write_staging(routed, staging_root, start, work)
     # Hit counts per rule and resource, kept beside the tree (ignored by tree reads).

@@ -89,7 +89,7 @@ def test_sync_all_and_compaction(spark, sf_tiny):
 def test_route_counts_add_up(spark, sf_tiny):
     web, ftp, rules = (read_table(spark, sf_tiny, n) for n in ("web_hits", "ftp_hits", "routing_rules"))
     routed = routing.route_hits(web, ftp, rules)
-    counts = routing.route_hit_counts(routing.route_by_rule(web, ftp, rules), routed, rules)
+    counts = routing.route_hit_counts(routing.route_hits_with_patterns(web, ftp, rules), rules)
     total = counts.filter(F.col("resource").isNull()).first().hits
     per_resource = counts.filter(F.col("resource").isNotNull() & F.col("pattern").isNull()).agg(
         F.sum("hits")).first()[0]

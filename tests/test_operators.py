@@ -94,6 +94,9 @@ def test_route_hits_against_brute_force(spark, rules):
     # the same answer without broadcasting the rules
     no_bc = sorted((r.hit_id, r.resource) for r in routing.route_hits(web, ftp, rules, limit=0).collect())
     assert no_bc == got
+    per_rule = sorted((r.hit_id, r.pattern) for r in routing.route_by_rule(web, ftp, rules).collect())
+    per_rule_no_bc = sorted((r.hit_id, r.pattern) for r in routing.route_by_rule(web, ftp, rules, limit=0).collect())
+    assert per_rule == per_rule_no_bc and len(per_rule) > len(got)
 
 
 def test_repeated_rows_stay_and_rule_counts(spark, rules):
@@ -104,8 +107,9 @@ def test_repeated_rows_stay_and_rule_counts(spark, rules):
     assert routed.count() == 2  # one resource, two input rows
     by_rule = routing.route_by_rule(web, ftp, rules)
     assert by_rule.count() == 4  # both APP rules match each row
+    with_patterns = routing.route_hits_with_patterns(web, ftp, rules)
     counts = {(r.resource, r.pattern): r.hits
-              for r in routing.route_hit_counts(by_rule, routed, rules).collect()}
+              for r in routing.route_hit_counts(with_patterns, rules).collect()}
     assert counts[("APP", "/app/")] == 2 and counts[("APP", "/app/v2/")] == 2
     assert counts[("APP", None)] == 2 and counts[("SITE", None)] == 0
     assert counts[(None, None)] == 2
