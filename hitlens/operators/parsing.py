@@ -41,14 +41,19 @@ def reject_report(routed: DataFrame) -> DataFrame:
     return with_validation(routed).select("source", "hit_id", "resource", "ts_text", "status", "reason")
 
 
-def parse_requests(routed: DataFrame) -> DataFrame:
+def parse_requests(routed: DataFrame, ftp_file_name_fallback: bool = False) -> DataFrame:
     """Routed hits with a valid timestamp as parsed requests.
 
     ``url_path`` null becomes ``''`` (FTP hits are parsed from url_path, not
-    from file_name); endpoint is the path before ``?``; parameters the decoded
-    query; the date is the instant's UTC date; an empty country is null.
+    from file_name, unless ``ftp_file_name_fallback`` is set, in which case an
+    FTP hit without url_path is parsed from its file name); endpoint is the
+    path before ``?``; parameters the decoded query; the date is the
+    instant's UTC date; an empty country is null.
     """
-    url = F.coalesce(F.col("url_path"), F.lit(""))
+    path = F.col("url_path")
+    if ftp_file_name_fallback:
+        path = F.when((F.col("source") == "ftp") & path.isNull(), F.col("file_name")).otherwise(path)
+    url = F.coalesce(path, F.lit(""))
     ts = parse_timestamp(F.col("ts_text"))
     return (routed.withColumn("request_timestamp", ts)
             .filter(F.col("request_timestamp").isNotNull())

@@ -26,18 +26,23 @@ def with_year_month(df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.year("request_date")).withColumn("month", F.month("request_date"))
 
 
-def wide_from_files(parsed: DataFrame, synced_at=None) -> DataFrame:
+def wide_from_files(parsed: DataFrame, synced_at=None, keep_query: bool = True) -> DataFrame:
     """Parsed requests straight to wide rows, keeping the query string in ``endpoint``.
 
     The instant is truncated to milliseconds, an unknown country becomes
-    ``Unknown`` and parameters become sorted JSON.  Derived columns follow.
+    ``Unknown`` and parameters become sorted JSON.  With ``keep_query=False``
+    the endpoint is the path without query, as rows copied from the store
+    have it (the fingerprint ignores the query either way).
     """
     ts = to_millis(F.col("request_timestamp"))
+    endpoint = F.coalesce(F.col("url_path"), F.lit(""))
+    if not keep_query:
+        endpoint = endpoint_base(endpoint)
     out = parsed.select(
         utc_date(ts).alias("request_date"),
         ts.alias("request_timestamp"),
         "resource",
-        F.coalesce(F.col("url_path"), F.lit("")).alias("endpoint"),
+        endpoint.alias("endpoint"),
         F.coalesce(F.nullif(F.col("country"), F.lit("")), F.lit(UNKNOWN_COUNTRY)).alias("country"),
         params_json(F.col("parameters")).alias("parameters"),
     )

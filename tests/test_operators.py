@@ -323,3 +323,20 @@ def test_written_requests_prune_date_partitions(spark, sf_tiny, tmp_path):
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(request_date" in plan
     assert back.count() == read_star(spark, sf_tiny).requests.count()
+
+
+def test_ftp_file_name_fallback_and_keep_query(spark):
+    rows = [("f1", "ftp", "FILES", "2025-03-01T10:00:00Z", None, None, "/pub/databases/gwas/a.tsv?x=1", "X", T0),
+            ("w1", "web", "APP", "2025-03-01T10:00:00Z", "main.example", "/app/s?q=1", None, "X", T0)]
+    routed = spark.createDataFrame(
+        rows, "hit_id string, source string, resource string, ts_text string, host string, "
+              "url_path string, file_name string, country_name string, fetched_at timestamp")
+    default = {r.hit_id: r.endpoint for r in parsing.parse_requests(routed).collect()}
+    assert default == {"f1": "", "w1": "/app/s"}
+    fallback = {r.hit_id: (r.endpoint, r.parameters) for r in
+                parsing.parse_requests(routed, ftp_file_name_fallback=True).collect()}
+    assert fallback["f1"] == ("/pub/databases/gwas/a.tsv", {"x": "1"})
+    parsed = parsing.parse_requests(routed)
+    kept = sorted(r.endpoint for r in wide.wide_from_files(parsed).collect())
+    base = sorted(r.endpoint for r in wide.wide_from_files(parsed, keep_query=False).collect())
+    assert kept == ["", "/app/s?q=1"] and base == ["", "/app/s"]
