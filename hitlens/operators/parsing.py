@@ -36,6 +36,19 @@ def split_valid(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
             checked.filter(F.col("status") == "rejected"))
 
 
+def write_quarantine(checked: DataFrame, path: str, batch_id: str) -> None:
+    """Writes the rejected rows of ``with_validation`` output under ``path/batch_id=...``.
+
+    Re-running a batch replaces only that batch's partition.
+    """
+    cols = [c for c in ("file_path", "source", "hit_id", "resource", "ts_text", "fetched_at", "reason")
+            if c in checked.columns]
+    (checked.filter(F.col("status") == "rejected").select(*cols)
+     .withColumn("batch_id", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
+
+
 def reject_report(routed: DataFrame) -> DataFrame:
     """One row per routed hit with its status and rejection reason."""
     return with_validation(routed).select("source", "hit_id", "resource", "ts_text", "status", "reason")

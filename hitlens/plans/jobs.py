@@ -21,7 +21,7 @@ from hitlens.functions.timestamps import date_parts, parse_timestamp, to_millis
 from hitlens.functions.urls import endpoint_base, query_params
 from hitlens.operators import filters, hits, parsing, reports, routing, search, store, wide
 from hitlens.plans import load, sync
-from hitlens.session import ensure_utc, fresh_dir, shared_root
+from hitlens.session import checkpoint, ensure_utc, fresh_dir, shared_root
 from hitlens.sources import stores
 from hitlens.sources.staging import read_staging_tree, routed_from_staged
 from hitlens.sources.stores import RequestStore
@@ -229,8 +229,10 @@ def parse_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_bad_records(spark: SparkSession, root: str) -> DataFrame:
-    """Every routed hit with status ok or rejected and why (missing or bad timestamp)."""
-    return parsing.reject_report(_routed(spark, root))
+    """Every routed hit with status ok or rejected and why; rejected rows go to a quarantine folder."""
+    checked = checkpoint(parsing.with_validation(_routed(spark, root)))
+    parsing.write_quarantine(checked, fresh_dir(spark, "quarantine"), "reject-check")
+    return checked.select("source", "hit_id", "resource", "ts_text", "status", "reason")
 
 
 def dedup_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -110,10 +110,7 @@ def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quaranti
     fresh = staged.join(store_.loaded_files(), "file_path", "left_anti")
     checked = checkpoint(parsing.with_validation(routed_from_staged(fresh)))
     rejected = checked.filter(F.col("status") == "rejected")
-    (rejected.select("file_path", "source", "hit_id", "resource", "ts_text", "reason")
-     .withColumn("load_id", F.lit(load_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_id").parquet(quarantine_dir))
+    parsing.write_quarantine(checked, quarantine_dir, load_id)
     audit = load_audit(checked)
 
     parsed = parsing.parse_requests(checked.filter(F.col("status") == "ok"))
