@@ -36,14 +36,6 @@ TREE_PATH = r"/(\d{4})/(\d{2})/(\d{2})/([^/]+)/[^/]+\.json$"
 
 STAGED_COLUMNS = ["file_path", "source", "hit_id", "ts_text", "url_path", "country_name", "host",
                   "file_name", "fetched_at"]
-TREE_SCHEMA = StructType([
-    StructField("folder_date", DateType()),
-    StructField("resource", StringType()),
-    StructField("file_path", StringType()),
-    StructField("ts_text", StringType()),
-    StructField("url_path", StringType()),
-    StructField("country_name", StringType()),
-])
 
 
 # ------------------------------------------------------------------- hadoop

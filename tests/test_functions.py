@@ -175,3 +175,15 @@ def test_ftp_phrase(spark, name, matches):
     pattern = phrase_text(F.lit("/pub/databases/gwas"))
     got = df.select(F.coalesce(phrase_text("f").contains(pattern), F.lit(False)).alias("m")).first().m
     assert got is matches
+
+
+def test_query_params_random_strings_match_parse_qs(spark):
+    import random
+
+    rng = random.Random(20250701)
+    alphabet = ["a", "b", "A", "=", "&", "%", "+", " ", ";", "?", "é", "%41", "%2", "%C3%A9", "%FF", "%zz", "x"]
+    urls = ["/p?" + "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 24))) for _ in range(300)]
+    df = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "i int, u string")
+    got = {r.i: r.m for r in df.select("i", query_params("u").alias("m")).collect()}
+    for i, u in enumerate(urls):
+        assert got[i] == first_values(u), u
