@@ -54,22 +54,34 @@ def assign_new_ids(new_keys: DataFrame, key_cols: list[str], used_ids: DataFrame
     raise RuntimeError("could not draw collision-free keys")
 
 
-def upsert_names(dim: DataFrame, names: DataFrame, skip_blank: bool = False) -> DataFrame:
+def _new_rows_with_ids(new: DataFrame, key_cols: list[str], used_ids: DataFrame,
+                       block: tuple[int, int] | None) -> DataFrame:
+    from hitlens.sources.stores import with_block_ids
+
+    new = checkpoint(new)
+    if block is not None:
+        return with_block_ids(new, block)
+    return assign_new_ids(new, key_cols, used_ids)
+
+
+def upsert_names(dim: DataFrame, names: DataFrame, skip_blank: bool = False,
+                 block: tuple[int, int] | None = None) -> DataFrame:
     """Get-or-create by name: existing rows stay, new names get new ids.
 
     ``names`` has a ``name`` column.  Names compare exactly.  With
-    ``skip_blank`` null and empty names are not added (countries).
+    ``skip_blank`` null and empty names are not added (countries).  New ids
+    are checked hashes, or taken from a load's id ``block`` when given (no
+    stored id is read then).
     """
     incoming = names.select("name").filter(F.col("name").isNotNull())
     if skip_blank:
         incoming = incoming.filter(F.col("name") != "")
     new = incoming.distinct().join(dim.select("name"), "name", "left_anti")
-    new = checkpoint(new)
-    added = assign_new_ids(new, ["name"], dim.select("id"))
+    added = _new_rows_with_ids(new, ["name"], dim.select("id"), block)
     return dim.select("id", "name").unionByName(added.select("id", "name"))
 
 
-def upsert_endpoints(dim: DataFrame, pairs: DataFrame) -> DataFrame:
+def upsert_endpoints(dim: DataFrame, pairs: DataFrame, block: tuple[int, int] | None = None) -> DataFrame:
     """Get-or-create endpoints per (path, resource_id); existing ids stay.
 
     ``pairs`` has ``path`` and ``resource_id``; ``''`` is a valid path.  The
@@ -78,8 +90,7 @@ def upsert_endpoints(dim: DataFrame, pairs: DataFrame) -> DataFrame:
     incoming = pairs.select("path", "resource_id").filter(
         F.col("path").isNotNull() & F.col("resource_id").isNotNull())
     new = incoming.distinct().join(dim.select("path", "resource_id"), ["path", "resource_id"], "left_anti")
-    new = checkpoint(new)
-    added = assign_new_ids(new, ["path", "resource_id"], dim.select("id"))
+    added = _new_rows_with_ids(new, ["path", "resource_id"], dim.select("id"), block)
     return dim.select("id", "path", "resource_id").unionByName(added.select("id", "path", "resource_id"))
 
 

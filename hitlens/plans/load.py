@@ -7,8 +7,8 @@ count hits per rule and resource.
 Load: parse staged hits, quarantine bad timestamps, de-duplicate on the
 natural key, get-or-create dimension keys, keep only requests whose key is
 not stored yet, and write them with their parameters as one committed load.
-New request and parameter ids come from the load's id block, so no load
-reads the ids already stored.
+New ids (dimensions, requests, parameters) come from the load's id block,
+so no load reads the ids already stored.
 Staged files already consumed by a committed load are skipped, and the
 anti-join on the natural key makes a replayed hit add nothing.  The same
 ``merge_staged`` step serves the streaming ingest per micro-batch.
@@ -116,17 +116,18 @@ def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quaranti
     parsed = parsing.parse_requests(checked.filter(F.col("status") == "ok"))
     survivors = checkpoint(parsing.dedup_requests(parsed))
     current = store_.star(exclude_load=load_id)
+    block = store_.id_block()
 
-    resources = store.upsert_names(current.resources, survivors.select(F.col("resource").alias("name")))
+    resources = store.upsert_names(current.resources, survivors.select(F.col("resource").alias("name")),
+                                   block=block)
     countries = store.upsert_names(current.countries, survivors.select(F.col("country").alias("name")),
-                                   skip_blank=True)
+                                   skip_blank=True, block=block)
     pairs = (survivors.select("endpoint", "resource").distinct()
              .join(resources.select(F.col("id").alias("resource_id"), F.col("name").alias("resource")), "resource")
              .select(F.col("endpoint").alias("path"), "resource_id"))
-    endpoints = checkpoint(store.upsert_endpoints(current.endpoints, pairs))
+    endpoints = checkpoint(store.upsert_endpoints(current.endpoints, pairs, block=block))
 
     keyed = store.resolve_keys(survivors, resources, endpoints, countries)
-    block = store_.id_block()
     new = store.insert_new_requests(keyed, current.requests)
     new = checkpoint(with_block_ids(checkpoint(new), block))
     params = new.select(F.col("id").alias("request_id"), "request_date",

@@ -134,9 +134,12 @@ class RequestStore:
             return int(last[0]) + 1, int(last[1])
         top = 0
         if self.base is not None:
-            for df in (self.base.requests, self.base.parameters):
-                m = df.agg(F.max("id")).first()[0]
-                top = max(top, int(m or 0))
+            ids = None
+            for df in self.base.tables().values():
+                part = df.select(F.max("id").alias("m"))
+                ids = part if ids is None else ids.unionByName(part)
+            m = ids.agg(F.max("m")).first()[0]
+            top = int(m or 0)
         return 1, (top >> ID_BLOCK_BITS) + 1
 
     def commit(self, load_id: str, files: DataFrame | None = None,

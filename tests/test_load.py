@@ -55,6 +55,11 @@ def test_store_after_load(spark, sf_tiny, loaded):
     assert ids.count() == ids.distinct().count()
     pids = target.star().parameters.select("id")
     assert pids.count() == pids.distinct().count()
+    star = target.star()
+    for dim in (star.resources, star.endpoints, star.countries):
+        assert dim.count() == dim.select("id").distinct().count()
+    names = star.endpoints.select("path", "resource_id")
+    assert names.count() == names.distinct().count()
 
 
 def test_new_requests_keep_all_parameters(spark, loaded):
