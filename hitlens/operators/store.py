@@ -148,18 +148,16 @@ def explode_parameters(requests: DataFrame) -> DataFrame:
 def fold_parameters(parameters: DataFrame) -> DataFrame:
     """Parameter rows to one map per (request_id, request_date).
 
-    A name given twice keeps the value of the row with the smaller id.  One
-    shuffle on the request key; each group is one request's parameters.
+    A name given twice keeps the value of the row with the smaller id.  The
+    choice per (request, name) is a partial aggregate, so repeated rows are
+    combined before any shuffle and one request's names spread over tasks;
+    the per-request list then holds one entry per distinct name.
     """
-    grouped = parameters.groupBy("request_id", "request_date").agg(
-        F.array_sort(F.collect_list(F.struct("param_name", "id", "param_value"))).alias("_p"))
-    first = F.filter(
-        F.col("_p"),
-        lambda e, i: (i == 0) | (F.try_element_at(F.col("_p"), F.greatest(i, F.lit(1)))["param_name"]
-                                 != e["param_name"]))
-    entries = F.transform(first, lambda e: F.struct(e["param_name"].alias("key"),
-                                                     e["param_value"].alias("value")))
-    return grouped.select("request_id", "request_date", F.map_from_entries(entries).alias("parameters"))
+    per_name = parameters.groupBy("request_id", "request_date", "param_name").agg(
+        F.min_by("param_value", "id").alias("param_value"))
+    return per_name.groupBy("request_id", "request_date").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct(
+            F.col("param_name").alias("key"), F.col("param_value").alias("value"))))).alias("parameters"))
 
 
 def collect_parameters(requests: DataFrame, parameters: DataFrame) -> DataFrame:
