@@ -340,3 +340,28 @@ def test_ftp_file_name_fallback_and_keep_query(spark):
     kept = sorted(r.endpoint for r in wide.wide_from_files(parsed).collect())
     base = sorted(r.endpoint for r in wide.wide_from_files(parsed, keep_query=False).collect())
     assert kept == ["", "/app/s?q=1"] and base == ["", "/app/s"]
+
+
+def test_hot_key_dedup_is_exact_and_combined_before_the_shuffle(spark):
+    # a third of the rows share one natural key (made-up hits)
+    n = 3000
+    rows = []
+    for i in range(n):
+        hot = i % 3 == 0
+        ts = "2025-03-01T10:00:00.5Z" if hot else f"2025-03-01T10:{i // 60 % 60:02d}:{i % 60:02d}.{i % 1000:03d}Z"
+        rows.append((f"h{i:05d}", "web", "APP", ts, "main.example", f"/app/s?i={i}", None,
+                     None if i % 7 == 0 else f"C{i % 5}", T0 + dt.timedelta(seconds=(i * 7919) % n)))
+    routed = spark.createDataFrame(
+        rows, "hit_id string, source string, resource string, ts_text string, host string, "
+              "url_path string, file_name string, country_name string, fetched_at timestamp")
+    parsed = parsing.parse_requests(routed)
+    got = {(r.request_timestamp, r.endpoint): r.hit_id for r in parsing.dedup_requests(parsed).collect()}
+    want = {}
+    for r in parsed.collect():
+        key = (r.request_timestamp, r.endpoint)
+        order = (r.fetched_at, r.url_path, r.country is not None, r.country or "", r.hit_id)
+        if key not in want or order < want[key][0]:
+            want[key] = (order, r.hit_id)
+    assert got == {k: v[1] for k, v in want.items()}
+    plan = parsing.dedup_requests(parsed)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min_by" in plan
