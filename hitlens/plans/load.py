@@ -125,11 +125,11 @@ def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quaranti
     pairs = (survivors.select("endpoint", "resource").distinct()
              .join(resources.select(F.col("id").alias("resource_id"), F.col("name").alias("resource")), "resource")
              .select(F.col("endpoint").alias("path"), "resource_id"))
-    endpoints = checkpoint(store.upsert_endpoints(current.endpoints, pairs, block=block))
+    endpoints = store.upsert_endpoints(current.endpoints, pairs, block=block)
 
     keyed = store.resolve_keys(survivors, resources, endpoints, countries)
     new = store.insert_new_requests(keyed, current.requests)
-    new = checkpoint(with_block_ids(checkpoint(new), block))
+    new = with_block_ids(checkpoint(new), block)
     params = new.select(F.col("id").alias("request_id"), "request_date",
                         F.explode("parameters").alias("param_name", "param_value"))
     params = with_block_ids(checkpoint(params), block)
