@@ -4,8 +4,9 @@ Three feeds: the store's recent requests, the whole store (backfill) and one
 day of staged files (which keep the query string in ``endpoint``).  Each
 appends ``synced_at``-stamped rows and merges per event fingerprint, the
 latest row winning.  Results are written to a new location partitioned by
-year and month; only months that received rows are rewritten, untouched
-months keep their files.  No row cap and no paging: one job per sync.
+year and month; only months the merge changes are rewritten (months that
+receive rows or hold a row the merge replaces), the others keep their
+files.  No row cap and no paging: one job per sync.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.operators import filters, parsing, store, wide
+from hitlens.operators.sizing import broadcast_if_small
 from hitlens.session import checkpoint
 from hitlens.sources.staging import read_staging_day, routed_from_staged
 from hitlens.sources.stores import write_wide
@@ -38,14 +40,31 @@ class SyncResult:
     rejected: int = 0
 
 
+def _months(df: DataFrame) -> DataFrame:
+    return df.select(F.year("request_date").alias("year"), F.month("request_date").alias("month"))
+
+
 def _merge_and_write(existing: DataFrame, new_rows: DataFrame, out_path: str | None) -> DataFrame:
+    """Merges new rows into the wide table; writes the months the merge changes.
+
+    A month changes when it receives a new row or holds an older row with the
+    fingerprint of a new row (the merge may replace it), so both kinds of
+    month are rewritten and the written table matches the merged one.  The
+    rewritten months are listed in ``<out_path>/_months``.
+    """
     combined = existing.select(*wide.WIDE_COLUMNS).unionByName(new_rows.select(*wide.WIDE_COLUMNS))
     merged = wide.dedup_wide_latest(combined)
     if out_path is not None:
-        touched = F.broadcast(new_rows.select(F.year("request_date").alias("year"),
-                                              F.month("request_date").alias("month")).distinct())
+        fp_names = ["fp_resource", "fp_endpoint", "fp_parameters", "fp_timestamp"]
+        new_fps = new_rows.select(*wide.fingerprint_columns()).distinct()
+        replaced = (existing.select("request_date", *wide.fingerprint_columns())
+                    .join(new_fps, fp_names, "left_semi"))
+        touched = broadcast_if_small(_months(new_rows).unionByName(_months(replaced)).distinct())
         merged = checkpoint(merged)
         write_wide(merged.join(touched, ["year", "month"], "left_semi"), out_path, mode="overwrite")
+        # The months rewritten here replace the same months of the old location,
+        # including months left empty; Parquet readers skip "_" folders.
+        touched.coalesce(1).write.mode("overwrite").parquet(out_path.rstrip("/") + "/_months")
     return merged
 
 

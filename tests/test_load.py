@@ -99,3 +99,23 @@ def test_route_counts_add_up(spark, sf_tiny):
     per_resource = counts.filter(F.col("resource").isNotNull() & F.col("pattern").isNull()).agg(
         F.sum("hits")).first()[0]
     assert total == routed.count() == per_resource
+
+
+def test_sync_rewrites_the_month_of_a_replaced_row(spark, tmp_path):
+    import datetime as dt
+
+    from hitlens import schemas
+
+    t = dt.datetime(2025, 3, 31, 23, 0, 0)
+    # made-up wide rows: the old copy is dated in March, the new one in April
+    existing = spark.createDataFrame(
+        [(dt.date(2025, 3, 31), t, "APP", "/a", "X", "{}", dt.datetime(2025, 4, 1))], schemas.WIDE_REQUESTS)
+    new = spark.createDataFrame(
+        [(dt.date(2025, 4, 1), t, "APP", "/a", "Y", "{}", dt.datetime(2025, 5, 1))], schemas.WIDE_REQUESTS)
+    out = str(tmp_path / "wide")
+    merged = sync._merge_and_write(existing, new, out)
+    assert [r.country for r in merged.collect()] == ["Y"]
+    written = spark.read.parquet(out)
+    assert sorted((r.year, r.month) for r in written.select("year", "month").collect()) == [(2025, 4)]
+    months = sorted((r.year, r.month) for r in spark.read.parquet(out + "/_months").collect())
+    assert months == [(2025, 3), (2025, 4)]
