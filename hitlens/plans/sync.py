@@ -40,10 +40,6 @@ class SyncResult:
     rejected: int = 0
 
 
-def _months(df: DataFrame) -> DataFrame:
-    return df.select(F.year("request_date").alias("year"), F.month("request_date").alias("month"))
-
-
 def _merge_and_write(existing: DataFrame, new_rows: DataFrame, out_path: str | None) -> DataFrame:
     """Merges new rows into the wide table; writes the months the merge changes.
 
@@ -52,19 +48,18 @@ def _merge_and_write(existing: DataFrame, new_rows: DataFrame, out_path: str | N
     month are rewritten and the written table matches the merged one.  The
     rewritten months are listed in ``<out_path>/_months``.
     """
-    combined = existing.select(*wide.WIDE_COLUMNS).unionByName(new_rows.select(*wide.WIDE_COLUMNS))
-    merged = wide.dedup_wide_latest(combined)
-    if out_path is not None:
-        fp_names = ["fp_resource", "fp_endpoint", "fp_parameters", "fp_timestamp"]
-        new_fps = new_rows.select(*wide.fingerprint_columns()).distinct()
-        replaced = (existing.select("request_date", *wide.fingerprint_columns())
-                    .join(new_fps, fp_names, "left_semi"))
-        touched = broadcast_if_small(_months(new_rows).unionByName(_months(replaced)).distinct())
-        merged = checkpoint(merged)
-        write_wide(merged.join(touched, ["year", "month"], "left_semi"), out_path, mode="overwrite")
-        # The months rewritten here replace the same months of the old location,
-        # including months left empty; Parquet readers skip "_" folders.
-        touched.coalesce(1).write.mode("overwrite").parquet(out_path.rstrip("/") + "/_months")
+    if out_path is None:
+        combined = existing.select(*wide.WIDE_COLUMNS).unionByName(new_rows.select(*wide.WIDE_COLUMNS))
+        return wide.dedup_wide_latest(combined)
+    groups = checkpoint(wide.merge_new_rows(existing, new_rows))
+    touched = broadcast_if_small(
+        groups.filter("_has_new").select(F.explode("_months").alias("_m")).distinct()
+        .select((F.col("_m") / 100).cast("int").alias("year"), (F.col("_m") % 100).cast("int").alias("month")))
+    merged = groups.drop("_has_new", "_months")
+    write_wide(merged.join(touched, ["year", "month"], "left_semi"), out_path, mode="overwrite")
+    # The months rewritten here replace the same months of the old location,
+    # including months left empty; Parquet readers skip "_" folders.
+    touched.coalesce(1).write.mode("overwrite").parquet(out_path.rstrip("/") + "/_months")
     return merged
 
 
