@@ -88,11 +88,14 @@ def dedup_requests(parsed: DataFrame) -> DataFrame:
     row by ``fetched_at``, ``url_path``, ``country`` (nulls first) and
     ``hit_id``; its country and parameters are kept together.  Implemented as
     an aggregate (``min_by``) so hot keys are combined map-side before the
-    shuffle instead of being sorted whole in one task.
+    shuffle instead of being sorted whole in one task.  Parameters are a
+    function of the survivor's ``url_path``, so they are decoded after the
+    aggregate, for survivors only, and never travel through the shuffle.
     """
     order = F.struct("fetched_at", "url_path", "country", "hit_id")
-    payload = F.struct("url_path", "country", "parameters", "hit_id")
+    payload = F.struct("url_path", "country", "hit_id")
     return (parsed.groupBy(*REQUEST_KEY)
             .agg(F.min_by(payload, order).alias("_w"))
             .select("request_date", "request_timestamp", "resource", "endpoint",
-                    "_w.url_path", "_w.country", "_w.parameters", "_w.hit_id"))
+                    "_w.url_path", "_w.country", query_params(F.col("_w.url_path")).alias("parameters"),
+                    "_w.hit_id"))
