@@ -64,25 +64,29 @@ def _new_rows_with_ids(new: DataFrame, key_cols: list[str], used_ids: DataFrame,
     return assign_new_ids(new, key_cols, used_ids)
 
 
-def upsert_names(dim: DataFrame, names: DataFrame, skip_blank: bool = False,
-                 block: tuple[int, int] | None = None) -> DataFrame:
-    """Get-or-create by name: existing rows stay, new names get new ids.
+def new_names(dim: DataFrame, names: DataFrame, skip_blank: bool = False,
+              block: tuple[int, int] | None = None) -> DataFrame:
+    """Rows ``(id, name)`` for the incoming names not in ``dim`` yet.
 
-    ``names`` has a ``name`` column.  Names compare exactly.  With
-    ``skip_blank`` null and empty names are not added (countries).  New ids
-    are checked hashes, or taken from a load's id ``block`` when given (no
-    stored id is read then).
+    Names compare exactly.  With ``skip_blank`` null and empty names are not
+    added (countries).  New ids are checked hashes, or taken from a load's id
+    ``block`` when given (no stored id is read then).
     """
     incoming = names.select("name").filter(F.col("name").isNotNull())
     if skip_blank:
         incoming = incoming.filter(F.col("name") != "")
     new = incoming.distinct().join(dim.select("name"), "name", "left_anti")
-    added = _new_rows_with_ids(new, ["name"], dim.select("id"), block)
-    return dim.select("id", "name").unionByName(added.select("id", "name"))
+    return _new_rows_with_ids(new, ["name"], dim.select("id"), block).select("id", "name")
 
 
-def upsert_endpoints(dim: DataFrame, pairs: DataFrame, block: tuple[int, int] | None = None) -> DataFrame:
-    """Get-or-create endpoints per (path, resource_id); existing ids stay.
+def upsert_names(dim: DataFrame, names: DataFrame, skip_blank: bool = False,
+                 block: tuple[int, int] | None = None) -> DataFrame:
+    """Get-or-create by name: existing rows stay, new names get new ids."""
+    return dim.select("id", "name").unionByName(new_names(dim, names, skip_blank, block))
+
+
+def new_endpoints(dim: DataFrame, pairs: DataFrame, block: tuple[int, int] | None = None) -> DataFrame:
+    """Rows ``(id, path, resource_id)`` for incoming pairs not in ``dim`` yet.
 
     ``pairs`` has ``path`` and ``resource_id``; ``''`` is a valid path.  The
     endpoint table grows with the data, so nothing here is broadcast.
@@ -90,8 +94,13 @@ def upsert_endpoints(dim: DataFrame, pairs: DataFrame, block: tuple[int, int] |
     incoming = pairs.select("path", "resource_id").filter(
         F.col("path").isNotNull() & F.col("resource_id").isNotNull())
     new = incoming.distinct().join(dim.select("path", "resource_id"), ["path", "resource_id"], "left_anti")
-    added = _new_rows_with_ids(new, ["path", "resource_id"], dim.select("id"), block)
-    return dim.select("id", "path", "resource_id").unionByName(added.select("id", "path", "resource_id"))
+    return _new_rows_with_ids(new, ["path", "resource_id"], dim.select("id"), block).select(
+        "id", "path", "resource_id")
+
+
+def upsert_endpoints(dim: DataFrame, pairs: DataFrame, block: tuple[int, int] | None = None) -> DataFrame:
+    """Get-or-create endpoints per (path, resource_id); existing ids stay."""
+    return dim.select("id", "path", "resource_id").unionByName(new_endpoints(dim, pairs, block))
 
 
 def resolve_keys(parsed: DataFrame, resources: DataFrame, endpoints: DataFrame,

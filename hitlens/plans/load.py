@@ -106,7 +106,6 @@ def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quaranti
     loads are skipped.  Re-running with the same ``load_id`` replaces that
     load's own partitions, so a retried batch never adds rows twice.
     """
-    spark = staged.sparkSession
     fresh = staged.join(store_.loaded_files(), "file_path", "left_anti")
     checked = checkpoint(parsing.with_validation(routed_from_staged(fresh)))
     rejected = checked.filter(F.col("status") == "rejected")
@@ -118,14 +117,17 @@ def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quaranti
     current = store_.star(exclude_load=load_id)
     block = store_.id_block()
 
-    resources = store.upsert_names(current.resources, survivors.select(F.col("resource").alias("name")),
-                                   block=block)
-    countries = store.upsert_names(current.countries, survivors.select(F.col("country").alias("name")),
-                                   skip_blank=True, block=block)
+    added_resources = store.new_names(current.resources, survivors.select(F.col("resource").alias("name")),
+                                      block=block)
+    added_countries = store.new_names(current.countries, survivors.select(F.col("country").alias("name")),
+                                      skip_blank=True, block=block)
+    resources = current.resources.select("id", "name").unionByName(added_resources)
+    countries = current.countries.select("id", "name").unionByName(added_countries)
     pairs = (survivors.select("endpoint", "resource").distinct()
              .join(resources.select(F.col("id").alias("resource_id"), F.col("name").alias("resource")), "resource")
              .select(F.col("endpoint").alias("path"), "resource_id"))
-    endpoints = store.upsert_endpoints(current.endpoints, pairs, block=block)
+    added_endpoints = store.new_endpoints(current.endpoints, pairs, block=block)
+    endpoints = current.endpoints.select("id", "path", "resource_id").unionByName(added_endpoints)
 
     keyed = store.resolve_keys(survivors, resources, endpoints, countries)
     new = store.insert_new_requests(keyed, current.requests)
@@ -135,9 +137,9 @@ def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quaranti
     params = with_block_ids(checkpoint(params), block)
 
     store_.write_load(load_id, {
-        "resources": resources.join(current.resources.select("id"), "id", "left_anti"),
-        "countries": countries.join(current.countries.select("id"), "id", "left_anti"),
-        "endpoints": endpoints.join(current.endpoints.select("id"), "id", "left_anti"),
+        "resources": added_resources,
+        "countries": added_countries,
+        "endpoints": added_endpoints,
         "requests": new,
         "parameters": params,
     })
