@@ -2,13 +2,14 @@
 
 All time logic in the library is defined in UTC, so jobs pin the session time
 zone.  Jobs that write intermediate tables put them in a fresh folder under the
-cluster's shared checkpoint folder (``spark.checkpoint.dir``); a local folder is
-only created when the setting is absent, as in a test on one machine.
+cluster's shared checkpoint folder (``spark.checkpoint.dir``); a temporary folder
+is only created when the setting is absent and the session runs on one machine.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -29,6 +30,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -43,23 +45,21 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables.
+    """The shared folder for intermediate tables, registered for checkpoints.
 
-    Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
-    cluster names one.  Only when neither is set does it create a local folder
-    and register it, which is what a single-machine test needs.
+    The cluster names it in ``spark.checkpoint.dir`` (or the context already has
+    a checkpoint folder).  A session on a single machine without the setting gets
+    a temporary folder; on a cluster that would be invisible to other machines,
+    so there the setting is required.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^,\]]*(,[^\]]*)?\])?", context.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of {context.master} share")
         root = tempfile.mkdtemp(prefix="hitlens-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root
 
 

@@ -1,5 +1,4 @@
 import os
-import tempfile
 import time
 
 import pytest
@@ -10,14 +9,9 @@ time.tzset()
 
 @pytest.fixture(scope="session")
 def spark():
-    from hitlens.session import CHECKPOINT_CONF, build_session
-
-    session = build_session("local[4]", 8, "hitlens-tests")
-    if not session.conf.get(CHECKPOINT_CONF, None):
-        folder = tempfile.mkdtemp(prefix="hitlens-tests-")
-        session.conf.set(CHECKPOINT_CONF, folder)
-        session.sparkContext.setCheckpointDir(folder)
-    yield session
+    from hitlens.session import build_session
+
+    yield build_session("local[4]", 8, "hitlens-tests")
 
 
 @pytest.fixture(scope="session")
