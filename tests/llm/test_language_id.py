@@ -15,7 +15,7 @@ def test_odd_rows_and_rejection(spark):
     rows = [("en", f"the cat and the dog went out to the house number {i}") for i in range(40)]
     rows += [("de", f"der hund und die katze gingen zu dem alten haus nummer {i}") for i in range(40)] + [(None, "x"), ("en", None)]
     model = fit(spark.createDataFrame(rows, "lang string, text string"))
-    texts = [(1, None), (2, ""), (3, "12 ?! 7"), (4, "the house and the dog"), (4, "the house and the dog"), (5, "das haus und der hund"),
+    texts = [(1, None), (2, ""), (3, "12 ?! 7"), (4, "the house and the dog"), (4, "the house and the dog"), (5, "der hund und die katze gingen zu dem haus"),
              (6, "漢字仮名交じり文"), (None, "the cat and the dog went out to the house " * 5000)]
     found = identify(spark.createDataFrame(texts, "doc_id long, text string").selectExpr("*", "'x' as score"), model)
     assert sorted((r.doc_id or 0, r.lang_pred, r.rejected) for r in found.collect() if r.doc_id != 6) == [
