@@ -10,8 +10,8 @@ candidates, which are compared exactly.
 
 Candidates are compared with one hub of their signature first, and directly only
 where that leaves them in different groups, so large groups cost few comparisons.
-Parts made of common shingles come last in the order, which keeps widespread
-passages from pairing unlike documents.
+The order puts parts with many elements first, as unlike documents hardly share these,
+and parts made of common shingles last, so that widespread passages pair few of them.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from hitlens.llm.texts import BASE, U64, mix, text_slices, word_hashes
 from hitlens.session import checkpoint
 
 SHINGLE_WORDS = 5
-BAND_RATIO = 4
+BAND_RATIO = 2
 LEAST_PARTS = 64
 #: Common shingles only order the signatures; they are those that several of about so many texts have.
 COMMON_SAMPLE = 4000
@@ -105,7 +105,7 @@ def signatures(hashes: np.ndarray, starts: np.ndarray, common: np.ndarray | None
             continue
         partner = np.minimum(size * 4 // 3, high - 1)
         wanted = (size + partner) // 7 + 1
-        parts = max(LEAST_PARTS, 2 * low)
+        parts = max(LEAST_PARTS, 10 * low // 11)
         at = np.flatnonzero(np.repeat(member, size))
         row = np.repeat(np.arange(len(size)), size)[at]
         part = (hashes[at] >> U64(32)) * U64(parts) >> U64(32)
@@ -113,7 +113,8 @@ def signatures(hashes: np.ndarray, starts: np.ndarray, common: np.ndarray | None
         code = mix(np.add.reduceat(mix(hashes[at] + U64(band)), edge) + part[edge])
         widespread = ~np.logical_or.reduceat(rare[at], edge)
         owner = row[edge]
-        order = np.lexsort((code, widespread, owner))
+        elements = np.diff(edge, append=len(at))
+        order = np.lexsort((code, -elements, widespread, owner))
         code, owner = code[order], owner[order]
         begin = np.searchsorted(owner, np.arange(len(size) + 1))
         keep = np.arange(len(owner)) - begin[owner] < wanted[owner]
