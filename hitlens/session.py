@@ -12,6 +12,8 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,3 +75,25 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """A reliable checkpoint of ``df`` in the shared folder (cuts lineage, survives lost executors)."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that stores a DataFrame as a compressed table in the shared folder and reads it back.
+
+    The tables last until the block ends, so what is returned from it must not depend on them.
+    """
+    folder, count = fresh_dir(spark, label), 0
+
+    def store(df: DataFrame) -> DataFrame:
+        nonlocal count
+        count += 1
+        path = os.path.join(folder, str(count))
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
