@@ -16,17 +16,17 @@ and parts made of common shingles last, so that widespread passages pair few of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.llm import keyfilter
 from hitlens.llm.components import connected_components
 from hitlens.llm.texts import BASE, U64, mix, text_slices, word_hashes
-from hitlens.session import checkpoint
+from hitlens.session import checkpoint, scratch_tables
 
 SHINGLE_WORDS = 5
 BAND_RATIO = 2
@@ -80,9 +80,19 @@ def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def set_ids(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A 128-bit fingerprint of each set, as 16 bytes; equal sets have equal ones."""
-    pair = np.stack([mix(sums(mix(hashes ^ U64(salt)), starts)) for salt in (0x51ED270B, 0xC2B2AE35)], 1)
-    return pair.view(np.dtype((np.void, 16))).reshape(-1)
+    """A hash of each set; among n different sets about n * n / 2**65 pairs are mistaken for equal."""
+    return mix(sums(mix(hashes), starts))
+
+
+def parities(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each set 256 bits in four numbers: whether its elements in each of 256 classes are odd in number.
+
+    One element more or less changes one bit, so two sets differ in at least as many elements as bits.
+    """
+    rows = len(starts) - 1
+    classes = np.repeat(np.arange(rows), np.diff(starts)) * 256 + (hashes & U64(255)).astype(np.int64)
+    odd = np.bincount(classes, minlength=rows * 256).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(rows, 256), axis=1).view(np.int64)
 
 
 def signatures(hashes: np.ndarray, starts: np.ndarray, common: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
@@ -128,35 +138,38 @@ def _long(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
-def _ids(ids: np.ndarray) -> pa.Array:
-    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(ids), [None, pa.py_buffer(np.ascontiguousarray(ids).tobytes())]).cast(pa.binary())
-
-
-def _keys(ids: np.ndarray) -> np.ndarray:
-    """The first half of each 128-bit id."""
-    return ids.view(np.uint64).reshape(-1, 2)[:, 0]
-
-
 def new_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(hashes, starts, ids) of the sets in a task's texts; a set met before in the task is left empty."""
-    seen: set[bytes] = set()
+    seen: set[int] = set()
     for batch in batches:
         for _, hashes, starts in shingle_sets(batch.column(0)):
             ids = set_ids(hashes, starts)
             size = np.diff(starts)
             new = size > 0
             for row in np.flatnonzero(new):
-                new[row] = (key := ids[row].tobytes()) not in seen
+                new[row] = (key := int(ids[row])) not in seen
                 seen.add(key)
             hashes = hashes[np.repeat(new, size)]
             yield hashes, np.concatenate([[0], np.cumsum(size * new)]), ids
 
 
+def may_link(a: str, b: str) -> Column:
+    """Whether the sizes and parities of two sets, in columns of these names, allow a similarity of 3/4."""
+    size = lambda side: F.col(f"{side}.size")
+    changed = sum((F.bit_count(F.col(f"{a}.p{k}").bitwiseXOR(F.col(f"{b}.p{k}"))) for k in range(4)), F.lit(0))
+    return (4 * F.least(size(a), size(b)) >= 3 * F.greatest(size(a), size(b))) & (7 * changed <= size(a) + size(b))
+
+
 def connected_sets(texts: DataFrame, sets: int) -> DataFrame:
-    """(set_id, label) for every set that is similar to another one; linked sets share the label.
+    """(node, label) for every set, by its hash, that is similar to another one; linked sets share the label.
 
-    ``texts`` has one column; ``sets`` is about the number of distinct sets.
+    ``texts`` has the one column ``text``; ``sets`` is about the number of distinct sets.
     """
+    with scratch_tables(texts.sparkSession, "similar") as store:
+        return checkpoint(_connected_sets(texts, sets, store))
+
+
+def _connected_sets(texts: DataFrame, sets: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     share = min(1.0, COMMON_SAMPLE / max(sets, 1))
 
     def shingles(batches):
@@ -176,36 +189,41 @@ def connected_sets(texts: DataFrame, sets: int) -> DataFrame:
         for hashes, starts, ids in new_sets(batches):
             row, code = signatures(hashes, starts, common)
             at = keyfilter.maybe_present(shared, code)
-            row, code = row[at], code[at]
-            yield pa.RecordBatch.from_arrays([_long(code), _ids(ids[row]), _long(_keys(ids[row])), pa.array(np.diff(starts)[row])], ["signature", "set_id", "key", "size"])
+            yield pa.RecordBatch.from_arrays([_long(code[at]), _long(ids[row[at]])], ["signature", "id"])
 
-    found = texts.mapInArrow(shared_signatures, "signature long, set_id binary, key long, size long")
-    found = checkpoint(found.groupBy("signature", "set_id").agg(F.first("key").alias("key"), F.first("size").alias("size")))
-    hubs = found.groupBy("signature").agg(F.min(F.struct("set_id", "size")).alias("hub"), F.count("*").alias("sets")).where("sets > 1")
-    members = checkpoint(found.join(hubs.drop("sets"), "signature"))
-    wanted = keyfilter.build(members, "key")
+    found = store(texts.mapInArrow(shared_signatures, "signature long, id long").distinct())
+    hubs = found.groupBy("signature").agg(F.min("id").alias("hub"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
+    members = store(found.join(hubs, "signature"))
+    wanted = keyfilter.build(members.select("id").distinct(), "id")
 
     def candidate_sets(batches):
         for hashes, starts, ids in new_sets(batches):
-            data = memoryview(hashes.tobytes())
-            rows = np.flatnonzero(keyfilter.maybe_present(wanted, _keys(ids)) & (np.diff(starts) > 0))
-            yield pa.RecordBatch.from_arrays([_ids(ids[rows]), pa.array([data[8 * starts[r] : 8 * starts[r + 1]] for r in rows], pa.binary())], ["id", "shingles"])
-
-    sets = checkpoint(texts.mapInArrow(candidate_sets, "id binary, shingles binary").groupBy("id").agg(F.first("shingles").alias("shingles")))
-    may_link = lambda a, b: 4 * F.least(a, b) >= 3 * F.greatest(a, b)
-    pairs = members.where((F.col("set_id") != F.col("hub.set_id")) & may_link(F.col("size"), F.col("hub.size"))).select(
-        F.col("hub.set_id").alias("a"), F.col("set_id").alias("b"))
-    links = checkpoint(linked(pairs.distinct(), sets))
-    groups = connected_components(links)
+            data, size = memoryview(hashes.tobytes()), np.diff(starts)
+            rows = np.flatnonzero(keyfilter.maybe_present(wanted, ids) & (size > 0))
+            bits = parities(hashes, starts)[rows]
+            yield pa.RecordBatch.from_arrays(
+                [_long(ids[rows]), pa.array(size[rows]), *(pa.array(bits[:, k]) for k in range(4)), pa.array([data[8 * starts[r] : 8 * starts[r + 1]] for r in rows], pa.binary())],
+                ["id", "size", "p0", "p1", "p2", "p3", "shingles"])
+
+    columns = ["size", "p0", "p1", "p2", "p3"]
+    sets = texts.mapInArrow(candidate_sets, "id long, size long, p0 long, p1 long, p2 long, p3 long, shingles binary")
+    sets = store(sets.groupBy("id").agg(*(F.first(c).alias(c) for c in (*columns, "shingles"))))
+    sketches = sets.drop("shingles")
+
+    def candidates(pairs: DataFrame) -> DataFrame:
+        a, b = (sketches.withColumnRenamed("id", f"{side}_id").alias(side) for side in ("x", "y"))
+        return pairs.join(a, F.col("a") == F.col("x_id")).join(b, F.col("b") == F.col("y_id")).where(may_link("x", "y")).select("a", "b")
+
+    pairs = members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    links = store(linked(candidates(pairs), sets))
+    groups = store(connected_components(links))
 
     # what a shared signature leaves in different groups is compared directly
-    labelled = members.join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "signature", "set_id", "size", F.coalesce("label", "set_id").alias("label"), F.col("hub.set_id").alias("hub"))
+    labelled = members.join(groups, F.col("id") == F.col("node"), "left").select("signature", "id", "hub", F.coalesce("label", "id").alias("label"))
     split = labelled.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("signature")
-    left = checkpoint(labelled.where("set_id <> hub").join(split, "signature"))
-    a, b = left.alias("a"), left.alias("b")
-    pairs = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.label") < F.col("b.label")) & may_link(F.col("a.size"), F.col("b.size")))
-    more = checkpoint(linked(pairs.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct(), sets))
+    left = store(labelled.where("id <> hub").join(split, "signature").join(sketches, "id"))
+    pairs = left.alias("x").join(left.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.label") < F.col("y.label")) & may_link("x", "y"))
+    more = store(linked(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets))
     return groups if more.isEmpty() else connected_components(links.union(more))
 
 
@@ -221,7 +239,7 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
         return pa.array([one(a.as_py(), b.as_py()) for a, b in zip(first, second)], pa.bool_())
 
-    first, second = (sets.select(F.col("id").alias(f"{side}_id"), F.col("shingles").alias(f"{side}_set")) for side in "ab")
+    first, second = (sets.select(F.col("id").alias(f"{side}_id"), F.col("shingles").alias(f"{side}_set")) for side in ("a", "b"))
     return pairs.join(first, F.col("a") == F.col("a_id")).join(second, F.col("b") == F.col("b_id")).where(compare("a_set", "b_set")).select("a", "b")
 
 
@@ -238,10 +256,10 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
         for batch in batches:
             first = 0
             for first, hashes, starts in shingle_sets(batch.column(1)):
-                ids = _ids(set_ids(hashes, starts))
+                ids = _long(set_ids(hashes, starts))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(ids)), pa.array(np.diff(starts)), ids], ["key", "size", "set_id"])
 
-    rows = checkpoint(texts.mapInArrow(described, f"key {texts.schema['key'].dataType.simpleString()}, size long, set_id binary"))
+    rows = checkpoint(texts.mapInArrow(described, f"key {texts.schema['key'].dataType.simpleString()}, size long, set_id long"))
     classes = checkpoint(rows.where("size > 0").groupBy("set_id").agg(F.min("key").alias("least")))
     groups = connected_sets(texts.select("text"), classes.count())
     classes = classes.join(groups, F.col("set_id") == F.col("node"), "left").select("set_id", "least", F.coalesce("label", "set_id").alias("label"))
