@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from hitlens.llm import keyfilter
 from hitlens.llm.components import connected_components
 from hitlens.llm.texts import BASE, U64, mix, text_slices, word_hashes
+from hitlens.operators.sizing import broadcast_if_small
 from hitlens.session import checkpoint, scratch_tables
 
 SHINGLE_WORDS = 5
@@ -36,6 +37,7 @@ COMMON_SAMPLE = 4000
 COMMON_TEXTS = 4
 COMMON_BITS = 22
 SIGNATURE_BITS = 27
+BROADCAST_ROWS = 500_000  # pairs of numbers
 
 
 def similar(shared, first, second):
@@ -215,7 +217,7 @@ def _connected_sets(texts: DataFrame, sets: int, store: Callable[[DataFrame], Da
         return pairs.join(a, F.col("a") == F.col("x_id")).join(b, F.col("b") == F.col("y_id")).where(may_link("x", "y")).select("a", "b")
 
     pairs = members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    links = store(linked(candidates(pairs), sets))
+    links = store(linked(store(candidates(pairs)), sets))
     groups = store(connected_components(links))
 
     # what a shared signature leaves in different groups is compared directly
@@ -223,7 +225,7 @@ def _connected_sets(texts: DataFrame, sets: int, store: Callable[[DataFrame], Da
     split = labelled.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("signature")
     left = store(labelled.where("id <> hub").join(split, "signature").join(sketches, "id"))
     pairs = left.alias("x").join(left.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.label") < F.col("y.label")) & may_link("x", "y"))
-    more = store(linked(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets))
+    more = store(linked(store(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()), sets))
     return groups if more.isEmpty() else connected_components(links.union(more))
 
 
@@ -239,6 +241,7 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
         return pa.array([one(a.as_py(), b.as_py()) for a, b in zip(first, second)], pa.bool_())
 
+    pairs = broadcast_if_small(pairs, BROADCAST_ROWS)  # then the sets of one side need no shuffle
     first, second = (sets.select(F.col("id").alias(f"{side}_id"), F.col("shingles").alias(f"{side}_set")) for side in ("a", "b"))
     return pairs.join(first, F.col("a") == F.col("a_id")).join(second, F.col("b") == F.col("b_id")).where(compare("a_set", "b_set")).select("a", "b")
 
