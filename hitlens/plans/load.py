@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,10 @@ from hitlens.functions.urls import endpoint_base
 from hitlens.operators import hits as hit_ops
 from hitlens.operators import parsing, routing, store
 from hitlens.session import checkpoint
-from hitlens.sources.staging import read_staging_tree, routed_from_staged, write_staging
+from hitlens.sources.staging import glob_exists, read_staging_tree, routed_from_staged, write_staging
 from hitlens.sources.stores import RequestStore, new_load_id, with_block_ids
 
+UNREADABLE = "_unreadable"
 CANONICAL_COLUMNS = ["request_date", "request_timestamp", "resource", "endpoint", "country", "parameters"]
 
 
@@ -151,11 +153,34 @@ def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quaranti
     return LoadResult(load_id=load_id, audit=audit, rejected=rejected, added=added)
 
 
+def report_unreadable(unreadable: DataFrame, quarantine_dir: str, load_id: str) -> None:
+    """Lists the staged files that a load could not read, with the reason, beside the rejected hits."""
+    (unreadable.withColumn("load_id", F.lit(load_id)).coalesce(1)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_id").parquet(os.path.join(quarantine_dir, UNREADABLE)))
+
+
+def unread_files(spark: SparkSession, quarantine_dir: str, store_: RequestStore) -> list[str]:
+    """Files that earlier loads could not read, that still exist and no load has taken since."""
+    folder = os.path.join(quarantine_dir, UNREADABLE)
+    if not glob_exists(spark, os.path.join(folder, "load_id=*")):
+        return []
+    listed = spark.read.schema("file_path string").parquet(folder).select("file_path").distinct()
+    paths = [unquote(r.file_path) for r in listed.join(store_.loaded_files(), "file_path", "left_anti").collect()]
+    return [p for p in paths if glob_exists(spark, p)]
+
+
 def load_staged_requests(spark: SparkSession, staging_root: str, store_: RequestStore,
                          quarantine_dir: str, load_id: str | None = None) -> LoadResult:
-    """Loads every staged file of the tree not yet consumed into the store."""
-    staged, _ = read_staging_tree(spark, staging_root)
-    return merge_staged(staged, store_, load_id or new_load_id(), quarantine_dir)
+    """Loads every staged file of the tree not yet consumed into the store.
+
+    Consumed files aren't opened again.  Files that can't be read are listed in
+    the quarantine folder and tried again by the next load.
+    """
+    load_id = load_id or new_load_id()
+    staged, unreadable = read_staging_tree(spark, staging_root, skip=store_.loaded_files())
+    report_unreadable(unreadable, quarantine_dir, load_id)
+    return merge_staged(staged, store_, load_id, quarantine_dir)
 
 
 def canonical_requests(store_: RequestStore) -> DataFrame:

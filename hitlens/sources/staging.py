@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from hitlens.operators.sizing import broadcast_if_small
 from hitlens.schemas import STAGED_HIT
+from hitlens.session import checkpoint
 
 MAX_HITS_PER_FILE = 50_000
-# Files with pretty-printed documents whose paths may be listed on the driver.
-MAX_DOCUMENT_FILES = 10_000
 CORRUPT = "_corrupt_record"
 STAGED_WITH_CORRUPT = StructType(STAGED_HIT.fields + [StructField(CORRUPT, StringType())])
 # YYYY/MM/DD/<resource>/<name>.json with all-digit date folders.
@@ -153,44 +153,27 @@ def read_staged(spark: SparkSession, paths: list[str] | str) -> tuple[DataFrame,
     its ``file_path``; ``unreadable`` lists ``(file_path, reason)``.
 
     Files whose lines are all JSON objects (what ``write_staging`` writes)
-    are read once, split across tasks.  A file with lines that are not JSON
-    objects is a pretty-printed document when at most one of its lines is a
-    whole object, and is parsed again as one document; with two or more
-    whole-object lines it is damaged JSON Lines (cut short, say) and gives
-    no hits.  When at most ``MAX_DOCUMENT_FILES`` files are odd only those
-    are re-read; otherwise every file is parsed both ways and each file's
-    rows are taken from the right parse by a join on the path.
+    are read once, split across tasks.  Other files are told apart by their
+    lines: a broken line that opens an array, or no whole hit on any line,
+    makes the file one document, which is parsed again as such.  A file with
+    whole hits and a broken line is damaged JSON Lines (cut short, say) and
+    gives no hits.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     reader = spark.read.schema(STAGED_WITH_CORRUPT).option("mode", "PERMISSIVE")
     lines = _flat(reader.option("multiLine", False).json(paths))
-    odd = (lines.groupBy("file_path")
-           .agg(F.count_if("_not_a_hit").alias("_bad"), F.count_if(~F.col("_not_a_hit")).alias("_good"))
-           .filter(F.col("_bad") > 0)
-           .withColumn("_damaged", F.col("_good") >= 2))
-    listed = odd.limit(MAX_DOCUMENT_FILES + 1).collect()
-    if len(listed) <= MAX_DOCUMENT_FILES:
-        if not listed:
-            return lines.filter(~F.col("_not_a_hit")).select(*STAGED_COLUMNS), _empty_unreadable(spark)
-        skip = [r.file_path for r in listed]
-        docs = [r.file_path for r in listed if not r._damaged]
-        from_lines = lines.filter(~F.col("_not_a_hit") & ~F.col("file_path").isin(skip))
-        parts = [from_lines]
-        damaged = spark.createDataFrame([(r.file_path,) for r in listed if r._damaged], "file_path string")
-        if docs:
-            parts.append(_flat(reader.option("multiLine", True).json(docs)))
-    else:
-        from_lines = lines.join(odd.select("file_path"), "file_path", "left_anti").filter(~F.col("_not_a_hit"))
-        documents = _flat(reader.option("multiLine", True).json(paths))
-        parts = [from_lines, documents.join(odd.filter(~F.col("_damaged")).select("file_path"),
-                                            "file_path", "left_semi")]
-        damaged = odd.filter("_damaged").select("file_path")
-    hits = parts[0]
-    for p in parts[1:]:
-        hits = hits.unionByName(p)
-    from_documents = hits.filter(F.col("_not_a_hit"))
-    unreadable = (from_documents.select("file_path", F.lit("not valid JSON").alias("reason"))
-                  .unionByName(damaged.select("file_path", F.lit("incomplete JSON lines").alias("reason")))
+    odd = checkpoint(lines.groupBy("file_path").agg(
+        F.count_if("_not_a_hit").alias("_bad"),
+        F.count_if(F.col("hit_id").isNotNull()).alias("_good"),
+        F.count_if(F.ltrim("_corrupt").startswith("[")).alias("_arrays"),
+    ).filter(F.col("_bad") > 0).select("file_path", ((F.col("_arrays") > 0) | (F.col("_good") == 0)).alias("_document")))
+    hits = lines.join(broadcast_if_small(odd.select("file_path")), "file_path", "left_anti")
+    # paths only, which the driver holds for every file that Spark reads
+    documents = [r.file_path for r in odd.filter("_document").select("file_path").collect()]
+    if documents:
+        hits = hits.unionByName(_flat(reader.option("multiLine", True).json([unquote(d) for d in documents])))
+    unreadable = (hits.filter("_not_a_hit").select("file_path", F.lit("not valid JSON").alias("reason"))
+                  .unionByName(odd.filter(~F.col("_document")).select("file_path", F.lit("incomplete JSON lines").alias("reason")))
                   .distinct())
     return hits.filter(~F.col("_not_a_hit")).select(*STAGED_COLUMNS), unreadable
 
@@ -205,15 +188,21 @@ def with_tree_columns(hits: DataFrame) -> DataFrame:
     return hits.withColumn("folder_date", folder_date).withColumn("resource", resource)
 
 
-def read_staging_tree(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def read_staging_tree(spark: SparkSession, root: str, skip: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Hits in ``root/YYYY/MM/DD/<resource>/*.json`` (all-digit folders only).
 
     Anything else in the tree (other folder names, other extensions, files
-    at another depth) is ignored.  Returns ``(hits, unreadable)``.
+    at another depth) is ignored, and so are the files whose ``file_path`` is
+    in ``skip``; these are not opened.  Returns ``(hits, unreadable)``.
     """
     pattern = os.path.join(root, TREE_GLOB)
     if not glob_exists(spark, pattern):
         return _empty_hits(spark), _empty_unreadable(spark)
+    if skip is not None:
+        files = spark.read.format("binaryFile").load(pattern).select("path", "_metadata.file_path")
+        pattern = [r.path for r in files.join(skip, "file_path", "left_anti").select("path").collect()]
+        if not pattern:
+            return _empty_hits(spark), _empty_unreadable(spark)
     hits, unreadable = read_staged(spark, pattern)
     return with_tree_columns(hits).filter(F.col("folder_date").isNotNull()), unreadable
 

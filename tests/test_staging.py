@@ -32,6 +32,10 @@ def test_every_file_shape(spark, tmp_path):
     write(os.path.join(day, "mistyped.json"), json.dumps(bad_geo) + "\n" + json.dumps(hit(9)) + "\n")
     cut = "\n".join(json.dumps(hit(i)) for i in range(3))
     write(os.path.join(day, "cut.json"), cut[: len(cut) - 20])
+    write(os.path.join(day, "cut_after_one.json"), cut[: cut.index("\n") + 30])
+    write(os.path.join(day, "array_of_lines.json"), "[\n" + ",\n".join(json.dumps(hit(i)) for i in range(4)) + "\n]\n")
+    write(os.path.join(day, "array_from_first_line.json"), "[" + ",\n".join(json.dumps(hit(i)) for i in range(2)) + "]")
+    write(os.path.join(day, "cut_array.json"), "[\n" + ",\n".join(json.dumps(hit(i)) for i in range(4)))
     write(os.path.join(day, "broken.json"), '[{"_id": "x", "_sour')
     write(os.path.join(root, "2025", "xx", "01", "APP", "decoy.json"), json.dumps(hit(0)))
     write(os.path.join(day, "notes.txt"), json.dumps(hit(0)))
@@ -42,9 +46,11 @@ def test_every_file_shape(spark, tmp_path):
     assert sorted(got) == sorted(
         [("lines.json", f"id{i}") for i in range(3)] + [("array.json", "id3"), ("array.json", "id4"),
          ("one_line_array.json", "id5"), ("one_line_array.json", "id6"), ("object.json", "id7"),
-         ("mistyped.json", "id8"), ("mistyped.json", "id9")])
+         ("mistyped.json", "id8"), ("mistyped.json", "id9")]
+        + [("array_of_lines.json", f"id{i}") for i in range(4)] + [("array_from_first_line.json", f"id{i}") for i in range(2)])
     assert got[("mistyped.json", "id8")] is None and got[("mistyped.json", "id9")] == "France"
-    assert sorted(os.path.basename(r.file_path) for r in unreadable.collect()) == ["broken.json", "cut.json"]
+    assert sorted(os.path.basename(r.file_path) for r in unreadable.collect()) == [
+        "broken.json", "cut.json", "cut_after_one.json", "cut_array.json"]
 
     tree, _ = read_staging_tree(spark, root)
     rows = tree.select("folder_date", "resource").distinct().collect()

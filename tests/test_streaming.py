@@ -75,3 +75,26 @@ def test_failed_batch_then_restart_equals_batch_load(spark, tmp_path):
     assert len(after) == 9 and set(streamed) <= set(after)
     dates = {r.request_date.isoformat(): r.request_count for r in read_daily_stats(spark, stats).collect()}
     assert dates == {"2025-03-01": 5, "2025-01-15": 3, "2024-08-01": 1}
+
+
+def test_repaired_files_and_new_checkpoints_lose_nothing(spark, tmp_path):
+    inbox, quarantine = str(tmp_path / "inbox"), str(tmp_path / "quarantine")
+    day = os.path.join(inbox, "2025", "03", "01", "APP")
+    write(os.path.join(day, "a.json"), [hit(1)])
+    cut = os.path.join(day, "cut.json")
+    with open(cut, "w") as f:  # cut short on purpose
+        f.write(json.dumps(hit(2)) + "\n" + json.dumps(hit(3))[:40])
+    target = RequestStore(spark, str(tmp_path / "store"), base=empty_base(spark))
+    ingest_stream(spark, inbox, target, str(tmp_path / "first"), quarantine).awaitTermination()
+    assert len(canonical(target)) == 1
+    write(cut, [hit(2), hit(3)])
+    ingest_stream(spark, inbox, target, str(tmp_path / "first"), quarantine).awaitTermination()
+    assert len(canonical(target)) == 3
+
+    other = str(tmp_path / "other")
+    write(os.path.join(other, "2025", "03", "02", "APP", "b.json"), [hit(4)])
+    stats = str(tmp_path / "daily")
+    os.makedirs(os.path.join(stats, "_temporary"))  # as a build that was cut short leaves it
+    ingest_stream(spark, other, target, str(tmp_path / "second"), quarantine, daily_stats_path=stats).awaitTermination()
+    assert len(canonical(target)) == 4
+    assert sum(r.request_count for r in read_daily_stats(spark, stats).collect()) == 4
