@@ -46,9 +46,16 @@ def json_param(json_text, name: str) -> Column:
     return F.coalesce(F.when(is_string, F.variant_get(value, "$", "string")), F.lit(""))
 
 
+def _entries(typed: Column) -> Column:
+    """The map's entries; of a name that the JSON text repeats, the first one, as ``json_param`` finds it."""
+    none = F.array().cast("array<struct<key: string, value: variant>>")
+    return F.aggregate(F.map_entries(typed), none, lambda seen, entry: F.when(
+        F.exists(seen, lambda s: s["key"] == entry["key"]), seen).otherwise(F.concat(seen, F.array(entry))))
+
+
 def string_param_entries(json_text) -> Column:
     """``array<struct<key,value>>`` of the string-valued top-level entries."""
-    entries = F.map_entries(typed_params(json_text))
+    entries = _entries(typed_params(json_text))
     strings = F.filter(entries, lambda e: F.schema_of_variant(e["value"]) == F.lit("STRING"))
     return F.transform(strings, lambda e: F.struct(
         e["key"].alias("key"), F.variant_get(e["value"], "$", "string").alias("value")))
@@ -62,5 +69,5 @@ def canonical_params(json_text) -> Column:
     """
     j = _col(json_text)
     typed = typed_params(j)
-    ordered = F.map_from_entries(F.array_sort(F.map_entries(typed), _by_key))
+    ordered = F.map_from_entries(F.array_sort(_entries(typed), _by_key))
     return F.when(typed.isNotNull(), F.to_json(ordered)).otherwise(F.concat(F.lit("\u0000"), j))

@@ -48,6 +48,29 @@ def monthly_resource_usage(star: Star) -> DataFrame:
             .select("resource", "year", "month", "requests", "endpoints", "countries"))
 
 
+def endpoint_trend(star: Star) -> DataFrame:
+    """Requests per endpoint and week (from Monday) with the change from the week before.
+
+    A week without requests after one with some has a row too, so losses show, up to
+    the store's last week.  In the store's first week the change is unknown (null).
+    """
+    bounds = star.requests.agg(F.min("request_date").alias("first"), F.max("request_date").alias("last")).select(
+        F.trunc("first", "week").alias("first"), F.trunc("last", "week").alias("last")).first()
+    weekly = (star.requests.groupBy("resource_id", "endpoint_id", F.trunc("request_date", "week").alias("week"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    # each week's count is also the "before" of the next one
+    sides = weekly.select("resource_id", "endpoint_id", F.explode(F.array(
+        F.struct(F.col("week").alias("week_start"), F.col("n").alias("requests"), F.lit(0).cast("long").alias("before")),
+        F.struct(F.date_add("week", 7).alias("week_start"), F.lit(0).cast("long").alias("requests"), F.col("n").alias("before")))).alias("s"))
+    trend = (sides.groupBy("resource_id", "endpoint_id", "s.week_start")
+             .agg(F.sum("s.requests").alias("requests"), F.sum("s.before").alias("before"))
+             .filter(F.col("week_start") <= F.lit(bounds["last"])))
+    return (trend.join(_names(star.resources, "resource_id", "resource"), "resource_id")
+            .join(star.endpoints.select(F.col("id").alias("endpoint_id"), F.col("path").alias("endpoint")), "endpoint_id")
+            .select("resource", "endpoint", "week_start", "requests",
+                    F.when(F.col("week_start") > F.lit(bounds["first"]), F.col("requests") - F.col("before")).alias("change")))
+
+
 def resource_stats(star: Star, k: int = 10) -> DataFrame:
     """Per resource: totals, distinct endpoints and its top ``k`` endpoints by requests.
 

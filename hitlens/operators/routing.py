@@ -237,20 +237,20 @@ def route_hit_counts(routed_with_patterns: DataFrame, rules: DataFrame) -> DataF
 
     Takes the rows of ``route_hits_with_patterns``: a hit matched by two
     rules of one resource counts for both rules but once for the resource.
-    Rules and resources without hits report 0.  Counts are aggregated before
-    they meet the small rule table.
+    Rules and resources without hits report 0.  The hits are read once; their
+    counts meet the small rule table after aggregation.
     """
-    per_rule = (rows_by_rule(routed_with_patterns).groupBy("resource", "pattern")
-                .agg(F.count(F.lit(1)).alias("hits")))
-    all_rules = rules.select(F.col("resource_name").alias("resource"), "pattern").distinct()
-    rule_rows = (all_rules.join(per_rule, ["resource", "pattern"], "left")
-                 .select("resource", "pattern", F.coalesce("hits", F.lit(0)).cast("long").alias("hits")))
-    per_resource = routed_with_patterns.groupBy("resource").agg(F.count(F.lit(1)).alias("hits"))
-    resource_rows = (all_rules.select("resource").distinct()
-                     .join(per_resource, "resource", "left")
-                     .select("resource", F.lit(None).cast("string").alias("pattern"),
-                             F.coalesce("hits", F.lit(0)).cast("long").alias("hits")))
-    total = routed_with_patterns.agg(F.count(F.lit(1)).alias("hits")).select(
-        F.lit(None).cast("string").alias("resource"), F.lit(None).cast("string").alias("pattern"),
-        F.col("hits").cast("long").alias("hits"))
-    return rule_rows.unionByName(resource_rows).unionByName(total)
+    level = lambda resource, pattern: F.struct(resource.alias("resource"), pattern.alias("pattern"))
+    none = F.lit(None).cast("string")
+    counted = (routed_with_patterns
+               .select(F.explode(F.concat(
+                   F.transform("patterns", lambda p: level(F.col("resource"), p)),
+                   F.array(level(F.col("resource"), none), level(none, none)))).alias("level"))
+               .groupBy("level.resource", "level.pattern").agg(F.count(F.lit(1)).alias("hits")))
+    named = rules.select(F.explode(F.array(
+        level(F.col("resource_name"), F.col("pattern")), level(F.col("resource_name"), none), level(none, none))).alias("level"))
+    rows = named.union(routed_with_patterns.sparkSession.range(1).select(level(none, none))).distinct().select(
+        F.col("level.resource").alias("_resource"), F.col("level.pattern").alias("_pattern"))
+    return (rows.join(counted, F.col("_resource").eqNullSafe(F.col("resource")) & F.col("_pattern").eqNullSafe(F.col("pattern")), "left")
+            .select(F.col("_resource").alias("resource"), F.col("_pattern").alias("pattern"),
+                    F.coalesce("hits", F.lit(0)).cast("long").alias("hits")))

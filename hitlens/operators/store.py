@@ -191,7 +191,10 @@ def denormalize_star(star: Star, requests: DataFrame | None = None) -> DataFrame
     cty = broadcast_if_small(star.countries.select(F.col("id").alias("country_id"),
                                                    F.col("name").alias("country")))
     eps = star.endpoints.select(F.col("id").alias("endpoint_id"), F.col("path").alias("endpoint"))
-    folded = fold_parameters(star.parameters)
+    parameters = star.parameters
+    if requests is not None:
+        parameters = parameters.join(req.select(F.col("id").alias("request_id"), "request_date"), ["request_id", "request_date"], "left_semi")
+    folded = fold_parameters(parameters)
     out = (req.select(F.col("id").alias("request_id"), "request_date", "request_timestamp",
                       "resource_id", "endpoint_id", "country_id")
            .join(folded, ["request_id", "request_date"], "left")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hitlens.functions.fingerprint import event_id
 from hitlens.functions.params import json_param, params_json
 from hitlens.functions.paths import ontology_id
-from hitlens.functions.timestamps import date_parts, parse_timestamp, to_millis
+from hitlens.functions.timestamps import date_parts, days_before, parse_timestamp, to_millis
 from hitlens.functions.urls import endpoint_base, query_params
 from hitlens.operators import filters, hits, parsing, reports, routing, search, store, wide
 from hitlens.plans import load, sync
@@ -64,6 +64,19 @@ def _wide_merged(spark: SparkSession, root: str) -> DataFrame:
     return wide.dedup_wide_latest(read_table(spark, root, "wide_requests"))
 
 
+def _wide_recent(spark: SparkSession, root: str, days: int) -> DataFrame:
+    """The merged wide table as far as reports over the last ``days`` need it.
+
+    Rows that merge share their instant, so those before the earliest instant of the
+    recent dates can be left out before merging.
+    """
+    ensure_utc(spark)
+    table = read_table(spark, root, "wide_requests")
+    first = table.filter(F.col("request_date") >= days_before(AS_OF, days)).agg(F.min(F.unix_micros("request_timestamp"))).first()[0]
+    since = F.lit(False) if first is None else F.coalesce(F.col("request_timestamp") >= F.timestamp_micros(F.lit(first)), F.lit(True))
+    return wide.dedup_wide_latest(table.filter(since))
+
+
 # ------------------------------------------------------------------ sources
 
 
@@ -446,6 +459,11 @@ def monthly_resource_usage(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_resource_usage(_star(spark, root))
 
 
+def endpoint_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per endpoint and week with the change from the week before."""
+    return reports.endpoint_trend(_star(spark, root))
+
+
 def resource_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per resource: totals and its ten busiest endpoints."""
     return reports.resource_stats(_star(spark, root), 10)
@@ -488,37 +506,37 @@ def dedup_wide_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def resource_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per resource over the last 7 days: requests, distinct endpoints and countries."""
-    return reports.resource_summary(_wide_merged(spark, root), AS_OF, 7)
+    return reports.resource_summary(_wide_recent(spark, root, 7), AS_OF, 7)
 
 
 def resource_summary_approx(spark: SparkSession, root: str) -> DataFrame:
     """The 7-day summary with approximate distinct counts."""
-    return reports.resource_summary(_wide_merged(spark, root), AS_OF, 7, approx=True)
+    return reports.resource_summary(_wide_recent(spark, root, 7), AS_OF, 7, approx=True)
 
 
 def rank_resources(spark: SparkSession, root: str) -> DataFrame:
     """Resources ranked by wide-table requests over the last 7 days."""
-    return reports.rank_resources(_wide_merged(spark, root), AS_OF, 7)
+    return reports.rank_resources(_wide_recent(spark, root, 7), AS_OF, 7)
 
 
 def count_ontology_recent(spark: SparkSession, root: str) -> DataFrame:
     """OLS wide rows of the last 30 days whose path names efo."""
-    return reports.count_ontology_recent(_wide_merged(spark, root), DEFAULT_ONTOLOGY, AS_OF, 30)
+    return reports.count_ontology_recent(_wide_recent(spark, root, 30), DEFAULT_ONTOLOGY, AS_OF, 30)
 
 
 def count_param_recent(spark: SparkSession, root: str) -> DataFrame:
     """GWAS wide rows of the last 30 days with trait exactly diabetes."""
-    return reports.count_param_recent(_wide_merged(spark, root), "GWAS", "trait", "diabetes", AS_OF, 30)
+    return reports.count_param_recent(_wide_recent(spark, root, 30), "GWAS", "trait", "diabetes", AS_OF, 30)
 
 
 def param_value_counts_recent(spark: SparkSession, root: str) -> DataFrame:
     """Wide rows of the last 30 days per resource, parameter name and value."""
-    return reports.param_value_counts_recent(_wide_merged(spark, root), AS_OF, 30)
+    return reports.param_value_counts_recent(_wide_recent(spark, root, 30), AS_OF, 30)
 
 
 def wide_usage_reports(spark: SparkSession, root: str) -> DataFrame:
     """The wide table's three standard reports as of the reporting date."""
-    return reports.wide_usage_reports(_wide_merged(spark, root), AS_OF)
+    return reports.wide_usage_reports(checkpoint(_wide_recent(spark, root, 30)), AS_OF)
 
 
 def reconcile_store_and_wide(spark: SparkSession, root: str) -> DataFrame:
