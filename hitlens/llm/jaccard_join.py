@@ -37,7 +37,8 @@ COMMON_SAMPLE = 4000
 COMMON_TEXTS = 4
 COMMON_BITS = 22
 SIGNATURE_BITS = 27
-BROADCAST_ROWS = 500_000  # pairs of numbers
+PARITIES = ("p0", "p1", "p2", "p3")
+BROADCAST_ROWS = 500_000  # of at most six numbers
 
 
 def similar(shared, first, second):
@@ -162,17 +163,17 @@ def may_link(a: str, b: str) -> Column:
     return (4 * F.least(size(a), size(b)) >= 3 * F.greatest(size(a), size(b))) & (7 * changed <= size(a) + size(b))
 
 
-def connected_sets(texts: DataFrame, sets: int) -> DataFrame:
+def connected_sets(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """(node, label) for every set, by its hash, that is similar to another one; linked sets share the label.
 
-    ``texts`` has the one column ``text``; ``sets`` is about the number of distinct sets.
+    ``texts`` has the one column ``text``; ``sketches`` has the id, size and parities of every set.
     """
     with scratch_tables(texts.sparkSession, "similar") as store:
-        return checkpoint(_connected_sets(texts, sets, store))
+        return checkpoint(_connected_sets(texts, sketches, store))
 
 
-def _connected_sets(texts: DataFrame, sets: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    share = min(1.0, COMMON_SAMPLE / max(sets, 1))
+def _connected_sets(texts: DataFrame, sketches: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    share = min(1.0, COMMON_SAMPLE / max(sketches.count(), 1))
 
     def shingles(batches):
         for hashes, _, _ in new_sets(batches):
@@ -196,36 +197,35 @@ def _connected_sets(texts: DataFrame, sets: int, store: Callable[[DataFrame], Da
     found = store(texts.mapInArrow(shared_signatures, "signature long, id long").distinct())
     hubs = found.groupBy("signature").agg(F.min("id").alias("hub"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
     members = store(found.join(hubs, "signature"))
-    wanted = keyfilter.build(members.select("id").distinct(), "id")
 
-    def candidate_sets(batches):
-        for hashes, starts, ids in new_sets(batches):
-            data, size = memoryview(hashes.tobytes()), np.diff(starts)
-            rows = np.flatnonzero(keyfilter.maybe_present(wanted, ids) & (size > 0))
-            bits = parities(hashes, starts)[rows]
-            yield pa.RecordBatch.from_arrays(
-                [_long(ids[rows]), pa.array(size[rows]), *(pa.array(bits[:, k]) for k in range(4)), pa.array([data[8 * starts[r] : 8 * starts[r + 1]] for r in rows], pa.binary())],
-                ["id", "size", "p0", "p1", "p2", "p3", "shingles"])
-
-    columns = ["size", "p0", "p1", "p2", "p3"]
-    sets = texts.mapInArrow(candidate_sets, "id long, size long, p0 long, p1 long, p2 long, p3 long, shingles binary")
-    sets = store(sets.groupBy("id").agg(*(F.first(c).alias(c) for c in (*columns, "shingles"))))
-    sketches = sets.drop("shingles")
-
-    def candidates(pairs: DataFrame) -> DataFrame:
-        a, b = (sketches.withColumnRenamed("id", f"{side}_id").alias(side) for side in ("x", "y"))
-        return pairs.join(a, F.col("a") == F.col("x_id")).join(b, F.col("b") == F.col("y_id")).where(may_link("x", "y")).select("a", "b")
+    def links_among(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) that are similar; only the sets in them leave the scan of the texts."""
+        pairs = store(pairs.distinct())
+        if pairs.isEmpty():
+            return pairs
+        wanted = keyfilter.build(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id")
+
+        def wanted_sets(batches):
+            for hashes, starts, ids in new_sets(batches):
+                data = memoryview(hashes.tobytes())
+                rows = np.flatnonzero(keyfilter.maybe_present(wanted, ids) & (np.diff(starts) > 0))
+                yield pa.RecordBatch.from_arrays([_long(ids[rows]), pa.array([data[8 * starts[r] : 8 * starts[r + 1]] for r in rows], pa.binary())], ["id", "shingles"])
+
+        return store(linked(pairs, texts.mapInArrow(wanted_sets, "id long, shingles binary").groupBy("id").agg(F.first("shingles").alias("shingles"))))
 
+    known = broadcast_if_small(sketches, BROADCAST_ROWS)
+    x, y = (known.withColumnRenamed("id", f"{side}_id").alias(side) for side in ("x", "y"))
     pairs = members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    links = store(linked(store(candidates(pairs)), sets))
+    links = links_among(pairs.join(x, F.col("a") == F.col("x_id")).join(y, F.col("b") == F.col("y_id")).where(may_link("x", "y")).select("a", "b"))
     groups = store(connected_components(links))
 
     # what a shared signature leaves in different groups is compared directly
     labelled = members.join(groups, F.col("id") == F.col("node"), "left").select("signature", "id", "hub", F.coalesce("label", "id").alias("label"))
-    split = labelled.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("signature")
-    left = store(labelled.where("id <> hub").join(split, "signature").join(sketches, "id"))
+    rest = labelled.where("id <> hub")
+    split = rest.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("signature")
+    left = store(rest.join(split, "signature").join(known, "id"))
     pairs = left.alias("x").join(left.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.label") < F.col("y.label")) & may_link("x", "y"))
-    more = store(linked(store(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()), sets))
+    more = links_among(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
     return groups if more.isEmpty() else connected_components(links.union(more))
 
 
@@ -260,11 +260,13 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
             first = 0
             for first, hashes, starts in shingle_sets(batch.column(1)):
                 ids = _long(set_ids(hashes, starts))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(ids)), pa.array(np.diff(starts)), ids], ["key", "size", "set_id"])
+                bits = parities(hashes, starts)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, len(ids)), pa.array(np.diff(starts)), ids, *(pa.array(bits[:, k]) for k in range(4))], ["key", "size", "set_id", *PARITIES])
 
-    rows = checkpoint(texts.mapInArrow(described, f"key {texts.schema['key'].dataType.simpleString()}, size long, set_id long"))
-    classes = checkpoint(rows.where("size > 0").groupBy("set_id").agg(F.min("key").alias("least")))
-    groups = connected_sets(texts.select("text"), classes.count())
+    rows = checkpoint(texts.mapInArrow(described, f"key {texts.schema['key'].dataType.simpleString()}, size long, set_id long, p0 long, p1 long, p2 long, p3 long"))
+    classes = checkpoint(rows.where("size > 0").groupBy("set_id").agg(F.min("key").alias("least"), *(F.first(c).alias(c) for c in ("size", *PARITIES))))
+    groups = connected_sets(texts.select("text"), classes.select(F.col("set_id").alias("id"), "size", *PARITIES))
     classes = classes.join(groups, F.col("set_id") == F.col("node"), "left").select("set_id", "least", F.coalesce("label", "set_id").alias("label"))
     least = classes.groupBy("label").agg(F.min("least").alias("component_id"))
     named = checkpoint(classes.join(least, "label").select(F.col("set_id").alias("id"), "component_id"))
