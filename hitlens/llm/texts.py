@@ -1,7 +1,6 @@
 """Vectorised access to the texts of Arrow batches: bytes, words and their hashes.
 
-Texts stay in the batch's own buffer and are worked on in slices of about a
-megabyte, so memory follows the slice (or the longest single text), not the batch.
+Texts are worked on in slices of about half a megabyte, so memory follows the slice (or the longest single text), not the batch.
 All hashes are 64-bit and wrap around; they depend on the text alone.
 """
 
@@ -12,7 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+SLICE_ROWS = 512
 U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
@@ -46,12 +46,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, starts within them) for runs of rows of at most ``limit`` bytes, or one longer row."""
-    data, starts = text_bytes(column)
-    first = 0
-    while first < len(column):
-        end = max(first + 1, int(np.searchsorted(starts, starts[first] + limit, "right")) - 1)
-        yield first, end, data[starts[first] : starts[end]], starts[first : end + 1] - starts[first]
-        first = end
+    for base in range(0, len(column), SLICE_ROWS):
+        data, starts = text_bytes(column.slice(base, SLICE_ROWS))
+        first, rows = 0, len(starts) - 1
+        while first < rows:
+            end = max(first + 1, int(np.searchsorted(starts, starts[first] + limit, "right")) - 1)
+            yield base + first, base + end, data[starts[first] : starts[end]], starts[first : end + 1] - starts[first]
+            first = end
 
 
 def _powers(base: int, count: int) -> np.ndarray:
