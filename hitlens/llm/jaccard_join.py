@@ -207,11 +207,11 @@ def _connected_sets(texts: DataFrame, sketches: DataFrame, store: Callable[[Data
 
         def wanted_sets(batches):
             for hashes, starts, ids in new_sets(batches):
-                data = memoryview(hashes.tobytes())
+                lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), _long(hashes))
                 rows = np.flatnonzero(keyfilter.maybe_present(wanted, ids) & (np.diff(starts) > 0))
-                yield pa.RecordBatch.from_arrays([_long(ids[rows]), pa.array([data[8 * starts[r] : 8 * starts[r + 1]] for r in rows], pa.binary())], ["id", "shingles"])
+                yield pa.RecordBatch.from_arrays([_long(ids[rows]), lists.take(pa.array(rows))], ["id", "shingles"])
 
-        return store(linked(pairs, texts.mapInArrow(wanted_sets, "id long, shingles binary").groupBy("id").agg(F.first("shingles").alias("shingles"))))
+        return store(linked(pairs, texts.mapInArrow(wanted_sets, "id long, shingles array<long>").groupBy("id").agg(F.first("shingles").alias("shingles"))))
 
     known = broadcast_if_small(sketches, BROADCAST_ROWS)
     x, y = (known.withColumnRenamed("id", f"{side}_id").alias(side) for side in ("x", "y"))
@@ -231,19 +231,10 @@ def _connected_sets(texts: DataFrame, sketches: DataFrame, store: Callable[[Data
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar."""
-
-    @F.arrow_udf("boolean")
-    def compare(first: pa.Array, second: pa.Array) -> pa.Array:
-        def one(a: bytes, b: bytes) -> bool:
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            at = np.minimum(np.searchsorted(a, b), len(a) - 1)
-            return bool(similar(np.count_nonzero(a[at] == b), len(a), len(b)))
-
-        return pa.array([one(a.as_py(), b.as_py()) for a, b in zip(first, second)], pa.bool_())
-
     pairs = broadcast_if_small(pairs, BROADCAST_ROWS)  # then the sets of one side need no shuffle
     first, second = (sets.select(F.col("id").alias(f"{side}_id"), F.col("shingles").alias(f"{side}_set")) for side in ("a", "b"))
-    return pairs.join(first, F.col("a") == F.col("a_id")).join(second, F.col("b") == F.col("b_id")).where(compare("a_set", "b_set")).select("a", "b")
+    return pairs.join(first, F.col("a") == F.col("a_id")).join(second, F.col("b") == F.col("b_id")).where(
+        similar(F.size(F.array_intersect("a_set", "b_set")), F.size("a_set"), F.size("b_set"))).select("a", "b")
 
 
 def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
