@@ -5,11 +5,7 @@ Store tables: ``resources(id, name)``, ``countries(id, name)``,
 resource_id, endpoint_id, request_timestamp, country_id)`` and
 ``parameters(id, request_id, request_date, param_name, param_value)``.
 
-New dimension keys are 63-bit hashes of the natural key, checked for
-collisions against each other and against the ids already in use (and
-re-drawn with a new seed if one ever collides).  That assigns keys in
-parallel with no global ordering step, and a recomputed partition gets the
-same keys.
+New keys follow the highest id in use (``numbering.NewIds``).
 """
 
 from __future__ import annotations
@@ -17,14 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitlens.operators.numbering import NewIds
 from hitlens.operators.parsing import REQUEST_KEY
-from hitlens.operators.sizing import broadcast_if_small, fits
-from hitlens.session import checkpoint
+from hitlens.operators.sizing import broadcast_if_small
 from hitlens.sources.tables import Star
 
 REQUEST_KEY_IDS = ["request_date", "request_timestamp", "endpoint_id", "resource_id"]
-MAX_KEY_DRAWS = 8
-POSITIVE_63 = 0x7FFFFFFFFFFFFFFF
 
 
 def empty_params() -> Column:
@@ -32,60 +26,28 @@ def empty_params() -> Column:
     return F.expr("cast(map() as map<string,string>)")
 
 
-def _positive_hash(seed: int, cols: list[str]) -> Column:
-    return F.xxhash64(F.lit(seed), *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols]
-                      ).bitwiseAND(F.lit(POSITIVE_63))
-
-
-def assign_new_ids(new_keys: DataFrame, key_cols: list[str], used_ids: DataFrame) -> DataFrame:
-    """Gives each row of ``new_keys`` an id unused in ``used_ids`` and among themselves.
-
-    One check job per draw: the new ids are counted together with the used
-    ids that equal one of them; any id seen twice is a clash.
-    """
-    used = used_ids.select("id")
-    for seed in range(MAX_KEY_DRAWS):
-        cand = new_keys.withColumn("id", _positive_hash(seed, key_cols))
-        ids = cand.select("id")
-        clashes = (ids.unionByName(used.join(ids, "id", "left_semi"))
-                   .groupBy("id").count().filter(F.col("count") > 1))
-        if fits(clashes, 0):
-            return cand
-    raise RuntimeError("could not draw collision-free keys")
-
-
-def _new_rows_with_ids(new: DataFrame, key_cols: list[str], used_ids: DataFrame,
-                       block: tuple[int, int] | None) -> DataFrame:
-    from hitlens.sources.stores import with_block_ids
-
-    new = checkpoint(new)
-    if block is not None:
-        return with_block_ids(new, block)
-    return assign_new_ids(new, key_cols, used_ids)
-
-
 def new_names(dim: DataFrame, names: DataFrame, skip_blank: bool = False,
-              block: tuple[int, int] | None = None) -> DataFrame:
+              ids: NewIds | None = None) -> DataFrame:
     """Rows ``(id, name)`` for the incoming names not in ``dim`` yet.
 
     Names compare exactly.  With ``skip_blank`` null and empty names are not
-    added (countries).  New ids are checked hashes, or taken from a load's id
-    ``block`` when given (no stored id is read then).
+    added (countries).  New ids are above those in ``dim``, or come from ``ids``
+    when given (no stored id is read then).
     """
     incoming = names.select("name").filter(F.col("name").isNotNull())
     if skip_blank:
         incoming = incoming.filter(F.col("name") != "")
     new = incoming.distinct().join(dim.select("name"), "name", "left_anti")
-    return _new_rows_with_ids(new, ["name"], dim.select("id"), block).select("id", "name")
+    return (ids or NewIds.above(dim)).number(new).select("id", "name")
 
 
 def upsert_names(dim: DataFrame, names: DataFrame, skip_blank: bool = False,
-                 block: tuple[int, int] | None = None) -> DataFrame:
+                 ids: NewIds | None = None) -> DataFrame:
     """Get-or-create by name: existing rows stay, new names get new ids."""
-    return dim.select("id", "name").unionByName(new_names(dim, names, skip_blank, block))
+    return dim.select("id", "name").unionByName(new_names(dim, names, skip_blank, ids))
 
 
-def new_endpoints(dim: DataFrame, pairs: DataFrame, block: tuple[int, int] | None = None) -> DataFrame:
+def new_endpoints(dim: DataFrame, pairs: DataFrame, ids: NewIds | None = None) -> DataFrame:
     """Rows ``(id, path, resource_id)`` for incoming pairs not in ``dim`` yet.
 
     ``pairs`` has ``path`` and ``resource_id``; ``''`` is a valid path.  The
@@ -94,13 +56,13 @@ def new_endpoints(dim: DataFrame, pairs: DataFrame, block: tuple[int, int] | Non
     incoming = pairs.select("path", "resource_id").filter(
         F.col("path").isNotNull() & F.col("resource_id").isNotNull())
     new = incoming.distinct().join(dim.select("path", "resource_id"), ["path", "resource_id"], "left_anti")
-    return _new_rows_with_ids(new, ["path", "resource_id"], dim.select("id"), block).select(
+    return (ids or NewIds.above(dim)).number(new).select(
         "id", "path", "resource_id")
 
 
-def upsert_endpoints(dim: DataFrame, pairs: DataFrame, block: tuple[int, int] | None = None) -> DataFrame:
+def upsert_endpoints(dim: DataFrame, pairs: DataFrame, ids: NewIds | None = None) -> DataFrame:
     """Get-or-create endpoints per (path, resource_id); existing ids stay."""
-    return dim.select("id", "path", "resource_id").unionByName(new_endpoints(dim, pairs, block))
+    return dim.select("id", "path", "resource_id").unionByName(new_endpoints(dim, pairs, ids))
 
 
 def resolve_keys(parsed: DataFrame, resources: DataFrame, endpoints: DataFrame,

@@ -90,24 +90,3 @@ def dedup_wide_latest(wide: DataFrame) -> DataFrame:
               .agg(F.max_by(payload, order).alias("_w"))
               .select("_w.*"))
     return with_year_month(merged)
-
-
-def merge_new_rows(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """``dedup_wide_latest`` of existing plus new rows, with each group's reach.
-
-    Besides the merged row, every fingerprint group reports ``_has_new``
-    (it holds a new row) and ``_months`` (the ``year * 100 + month`` of all
-    its rows, a handful at most), so the months a merge changes come out of
-    the same single aggregation.
-    """
-    month_key = F.year("request_date") * 100 + F.month("request_date")
-    combined = (existing.select(*WIDE_COLUMNS, F.lit(False).alias("_new"))
-                .unionByName(new_rows.select(*WIDE_COLUMNS, F.lit(True).alias("_new"))))
-    order = F.struct("synced_at", "endpoint", "country", "parameters", "request_date")
-    merged = (combined.select(*WIDE_COLUMNS, "_new", month_key.alias("_month"), *fingerprint_columns())
-              .groupBy("fp_resource", "fp_endpoint", "fp_parameters", "fp_timestamp")
-              .agg(F.max_by(F.struct(*WIDE_COLUMNS), order).alias("_w"),
-                   F.max("_new").alias("_has_new"),
-                   F.collect_set("_month").alias("_months"))
-              .select("_w.*", "_has_new", "_months"))
-    return with_year_month(merged)

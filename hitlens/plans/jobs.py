@@ -26,6 +26,7 @@ from hitlens.sources import stores
 from hitlens.sources.staging import read_staging_tree, routed_from_staged
 from hitlens.sources.stores import RequestStore
 from hitlens.sources.tables import read_hits, read_star, read_table, star_row_counts
+from hitlens.sources.wide_table import WideTable
 
 # The day after the last logged day: reports and windows are taken "as of" it.
 AS_OF = "2025-07-01"
@@ -609,16 +610,14 @@ SYNC_AS_OF = AS_OF + " 00:00:00"
 
 def sync_recent_to_wide(spark: SparkSession, root: str) -> DataFrame:
     """The scheduled sync: the store's last 30 days merged into the wide table."""
-    result = sync.sync_store_to_wide(_star(spark, root), read_table(spark, root, "wide_requests"),
-                                     SYNC_AS_OF, 30, fresh_dir(spark, "wide-recent"))
-    return result.merged
+    table = WideTable(spark, fresh_dir(spark, "wide-recent"), base=read_table(spark, root, "wide_requests"))
+    return sync.sync_store_to_wide(_star(spark, root), table, SYNC_AS_OF, 30).merged
 
 
 def sync_all_to_wide(spark: SparkSession, root: str) -> DataFrame:
     """Backfill: the whole store merged into the wide table."""
-    result = sync.sync_store_to_wide(_star(spark, root), read_table(spark, root, "wide_requests"),
-                                     SYNC_AS_OF, None, fresh_dir(spark, "wide-all"))
-    return result.merged
+    table = WideTable(spark, fresh_dir(spark, "wide-all"), base=read_table(spark, root, "wide_requests"))
+    return sync.sync_store_to_wide(_star(spark, root), table, SYNC_AS_OF, None).merged
 
 
 def sync_files_to_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -628,10 +627,8 @@ def sync_files_to_wide(spark: SparkSession, root: str) -> DataFrame:
     day = "2025-06-30"
     load.export_routed_hits(web, ftp, rules, os.path.join(work, "staging"), AS_OF, 1,
                             work_dir=os.path.join(work, "staging-write"))
-    result = sync.sync_files_to_wide(spark, os.path.join(work, "staging"),
-                                     read_table(spark, root, "wide_requests"), day, SYNC_AS_OF,
-                                     os.path.join(work, "wide"))
-    return result.merged
+    table = WideTable(spark, os.path.join(work, "wide"), base=read_table(spark, root, "wide_requests"))
+    return sync.sync_files_to_wide(spark, os.path.join(work, "staging"), table, day, SYNC_AS_OF).merged
 
 
 def compact_wide_table(spark: SparkSession, root: str) -> DataFrame:

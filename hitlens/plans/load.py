@@ -7,8 +7,8 @@ count hits per rule and resource.
 Load: parse staged hits, quarantine bad timestamps, de-duplicate on the
 natural key, get-or-create dimension keys, keep only requests whose key is
 not stored yet, and write them with their parameters as one committed load.
-New ids (dimensions, requests, parameters) come from the load's id block,
-so no load reads the ids already stored.
+New ids (dimensions, requests, parameters) follow the last load's, which the
+store's log knows, so no load reads the ids already stored.
 Staged files already consumed by a committed load are skipped, and the
 anti-join on the natural key makes a replayed hit add nothing.  The same
 ``merge_staged`` step serves the streaming ingest per micro-batch.
@@ -29,7 +29,7 @@ from hitlens.operators import hits as hit_ops
 from hitlens.operators import parsing, routing, store
 from hitlens.session import checkpoint
 from hitlens.sources.staging import glob_exists, read_staging_tree, routed_from_staged, write_staging
-from hitlens.sources.stores import RequestStore, new_load_id, with_block_ids
+from hitlens.sources.stores import RequestStore, new_load_id
 
 UNREADABLE = "_unreadable"
 CANONICAL_COLUMNS = ["request_date", "request_timestamp", "resource", "endpoint", "country", "parameters"]
@@ -117,26 +117,26 @@ def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quaranti
     parsed = parsing.parse_requests(checked.filter(F.col("status") == "ok"))
     survivors = checkpoint(parsing.dedup_requests(parsed))
     current = store_.star(exclude_load=load_id)
-    block = store_.id_block()
+    ids = store_.new_ids()
 
     added_resources = store.new_names(current.resources, survivors.select(F.col("resource").alias("name")),
-                                      block=block)
+                                      ids=ids)
     added_countries = store.new_names(current.countries, survivors.select(F.col("country").alias("name")),
-                                      skip_blank=True, block=block)
+                                      skip_blank=True, ids=ids)
     resources = current.resources.select("id", "name").unionByName(added_resources)
     countries = current.countries.select("id", "name").unionByName(added_countries)
     pairs = (survivors.select("endpoint", "resource").distinct()
              .join(resources.select(F.col("id").alias("resource_id"), F.col("name").alias("resource")), "resource")
              .select(F.col("endpoint").alias("path"), "resource_id"))
-    added_endpoints = store.new_endpoints(current.endpoints, pairs, block=block)
+    added_endpoints = store.new_endpoints(current.endpoints, pairs, ids=ids)
     endpoints = current.endpoints.select("id", "path", "resource_id").unionByName(added_endpoints)
 
     keyed = store.resolve_keys(survivors, resources, endpoints, countries)
     new = store.insert_new_requests(keyed, current.requests)
-    new = with_block_ids(checkpoint(new), block)
+    new = ids.number(new)
     params = new.select(F.col("id").alias("request_id"), "request_date",
                         F.explode("parameters").alias("param_name", "param_value"))
-    params = with_block_ids(checkpoint(params), block)
+    params = ids.number(params)
 
     store_.write_load(load_id, {
         "resources": added_resources,
@@ -148,7 +148,7 @@ def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quaranti
     (load_audit_by_file(checked).withColumn("load_id", F.lit(load_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_id").parquet(os.path.join(store_.root, "_audit")))
-    store_.commit(load_id, fresh.select("file_path"), block)
+    store_.commit(load_id, fresh.select("file_path"), ids)
     added = new.select(*CANONICAL_COLUMNS)
     return LoadResult(load_id=load_id, audit=audit, rejected=rejected, added=added)
 

@@ -2,11 +2,9 @@
 
 Three feeds: the store's recent requests, the whole store (backfill) and one
 day of staged files (which keep the query string in ``endpoint``).  Each
-appends ``synced_at``-stamped rows and merges per event fingerprint, the
-latest row winning.  Results are written to a new location partitioned by
-year and month; only months the merge changes are rewritten (months that
-receive rows or hold a row the merge replaces), the others keep their
-files.  No row cap and no paging: one job per sync.
+merges ``synced_at``-stamped rows per event fingerprint into the current
+``WideTable``, the latest row winning.  Only months the merge changes are read
+in full and rewritten.  No row cap and no paging: one job per sync.
 """
 
 from __future__ import annotations
@@ -18,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.operators import filters, parsing, store, wide
-from hitlens.operators.sizing import broadcast_if_small
 from hitlens.session import checkpoint
 from hitlens.sources.staging import read_staging_day, routed_from_staged
 from hitlens.sources.stores import write_wide
 from hitlens.sources.tables import Star
+from hitlens.sources.wide_table import WideTable
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +30,7 @@ MERGED_COLUMNS = ["request_date", "request_timestamp", "resource", "endpoint", "
 
 @dataclass
 class SyncResult:
-    """The merged table, rows copied, rows in the merged table, hits rejected."""
+    """The merged table (computed when it is used), rows copied, rows the table holds, hits rejected."""
 
     merged: DataFrame
     copied: int
@@ -40,31 +38,15 @@ class SyncResult:
     rejected: int = 0
 
 
-def _merge_and_write(existing: DataFrame, new_rows: DataFrame, out_path: str | None) -> DataFrame:
-    """Merges new rows into the wide table; writes the months the merge changes.
+def _merge(table: WideTable, rows: DataFrame, rejected: int = 0) -> SyncResult:
+    copied = rows.count()
+    if copied:
+        table.merge(rows)
+    current = table.read()
+    return SyncResult(wide.dedup_wide_latest(current).select(*MERGED_COLUMNS), copied, current.count(), rejected)
 
-    A month changes when it receives a new row or holds an older row with the
-    fingerprint of a new row (the merge may replace it), so both kinds of
-    month are rewritten and the written table matches the merged one.  The
-    rewritten months are listed in ``<out_path>/_months``.
-    """
-    if out_path is None:
-        combined = existing.select(*wide.WIDE_COLUMNS).unionByName(new_rows.select(*wide.WIDE_COLUMNS))
-        return wide.dedup_wide_latest(combined)
-    groups = checkpoint(wide.merge_new_rows(existing, new_rows))
-    touched = broadcast_if_small(
-        groups.filter("_has_new").select(F.explode("_months").alias("_m")).distinct()
-        .select((F.col("_m") / 100).cast("int").alias("year"), (F.col("_m") % 100).cast("int").alias("month")))
-    merged = groups.drop("_has_new", "_months")
-    write_wide(merged.join(touched, ["year", "month"], "left_semi"), out_path, mode="overwrite")
-    # The months rewritten here replace the same months of the old location,
-    # including months left empty; Parquet readers skip "_" folders.
-    touched.coalesce(1).write.mode("overwrite").parquet(out_path.rstrip("/") + "/_months")
-    return merged
-
-
-def sync_store_to_wide(star: Star, existing_wide: DataFrame, synced_at, days: int | None = None,
-                       out_path: str | None = None) -> SyncResult:
+
+def sync_store_to_wide(star: Star, table: WideTable, synced_at, days: int | None = None) -> SyncResult:
     """Copies store requests (the last ``days`` before ``synced_at``, or all) into the wide table.
 
     Requests are denormalised (endpoint without query, country or
@@ -72,16 +54,12 @@ def sync_store_to_wide(star: Star, existing_wide: DataFrame, synced_at, days: in
     the existing rows.  An empty selection writes nothing.
     """
     req = star.requests if days is None else filters.filter_since(star.requests, synced_at, days)
-    rows = checkpoint(wide.store_to_wide(store.denormalize_star(star, req), synced_at))
-    copied = rows.count()
-    merged = _merge_and_write(existing_wide, rows, out_path if copied > 0 else None)
-    total = merged.count() if out_path is not None and copied > 0 else None
-    log.info("wide sync: %d rows copied, %s rows in the merged table", copied, total)
-    return SyncResult(merged=merged.select(*MERGED_COLUMNS), copied=copied, total=total or copied)
+    result = _merge(table, checkpoint(wide.store_to_wide(store.denormalize_star(star, req), synced_at)))
+    log.info("wide sync: %d rows copied, %d rows in the table", result.copied, result.total)
+    return result
 
 
-def sync_files_to_wide(spark: SparkSession, staging_root: str, existing_wide: DataFrame, day, synced_at,
-                       out_path: str | None = None) -> SyncResult:
+def sync_files_to_wide(spark: SparkSession, staging_root: str, table: WideTable, day, synced_at) -> SyncResult:
     """Loads one day's staged folder straight into the wide table and merges.
 
     Only ``YYYY/MM/DD`` of ``day`` is read.  Hits with bad timestamps are
@@ -91,11 +69,9 @@ def sync_files_to_wide(spark: SparkSession, staging_root: str, existing_wide: Da
     checked = checkpoint(parsing.with_validation(routed_from_staged(staged)))
     rejected = checked.filter(F.col("status") == "rejected").count()
     parsed = parsing.parse_requests(checked.filter(F.col("status") == "ok"))
-    rows = checkpoint(wide.wide_from_files(parsed, synced_at))
-    copied = rows.count()
-    merged = _merge_and_write(existing_wide, rows, out_path if copied > 0 else None)
-    log.info("wide sync from files of %s: %d rows copied, %d hits rejected", day, copied, rejected)
-    return SyncResult(merged=merged.select(*MERGED_COLUMNS), copied=copied, total=copied, rejected=rejected)
+    result = _merge(table, checkpoint(wide.wide_from_files(parsed, synced_at)), rejected)
+    log.info("wide sync from files of %s: %d rows copied, %d hits rejected", day, result.copied, rejected)
+    return result
 
 
 def compact_wide_table(existing_wide: DataFrame, out_path: str) -> DataFrame:

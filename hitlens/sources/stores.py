@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from hitlens.operators.numbering import NewIds
 from hitlens.schemas import (
     STAR_COUNTRIES,
     STAR_ENDPOINTS,
@@ -43,13 +44,8 @@ LOADS_SCHEMA = StructType([
     StructField("load_id", StringType()),
     StructField("file_path", StringType()),
     StructField("committed_at", TimestampType()),
-    StructField("load_number", LongType()),
-    StructField("id_base", LongType()),
+    StructField("next_id", LongType()),
 ])
-# Fact ids are (id_base + load_number) << ID_BLOCK_BITS | monotonically_increasing_id():
-# the low 44 bits hold Spark's partition index (at most 2**11 partitions) and row number.
-ID_BLOCK_BITS = 44
-MAX_ID_PARTITIONS = 1 << 11
 
 
 def new_load_id() -> str:
@@ -122,54 +118,29 @@ class RequestStore:
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*parts).parquet(self._path(name)))
 
-    def id_block(self) -> tuple[int, int]:
-        """``(load_number, id_base)`` for the next load.
+    def new_ids(self) -> NewIds:
+        """Ids for the next load's rows, above all that the store and its base hold (one writer at a time).
 
-        Loads are numbered 1, 2, ... in commit order (one writer at a time).
-        ``id_base`` puts every id this store assigns above the base store's
-        ids; it is computed once, at the first load, and kept in the log.
+        The base's ids are read once, at the first load; then the log knows how far they go.
         """
-        last = self.loads().agg(F.max("load_number"), F.max("id_base")).first()
-        if last[0] is not None:
-            return int(last[0]) + 1, int(last[1])
-        top = 0
-        if self.base is not None:
-            ids = None
-            for df in self.base.tables().values():
-                part = df.select(F.max("id").alias("m"))
-                ids = part if ids is None else ids.unionByName(part)
-            m = ids.agg(F.max("m")).first()[0]
-            top = int(m or 0)
-        return 1, (top >> ID_BLOCK_BITS) + 1
-
-    def commit(self, load_id: str, files: DataFrame | None = None,
-               block: tuple[int, int] | None = None) -> None:
-        """Records the load (and the staged files it consumed) as committed."""
+        last = self.loads().agg(F.max("next_id")).first()[0]
+        if last is not None:
+            return NewIds(int(last))
+        tables = [] if self.base is None else [df.select("id") for df in self.base.tables().values()]
+        return NewIds(max((NewIds.above(df).first for df in tables), default=1))
+
+    def commit(self, load_id: str, files: DataFrame | None = None, ids: NewIds | None = None) -> None:
+        """Records the load, the staged files it consumed and how far its ids go as committed."""
         if files is None:
             marks = self.spark.createDataFrame([(load_id, None)], "load_id string, file_path string")
         else:
             marks = files.select(F.lit(load_id).alias("load_id"), "file_path").distinct()
-        number, base = block if block is not None else (None, None)
         marks = (marks.withColumn("committed_at", F.current_timestamp())
-                 .withColumn("load_number", F.lit(number).cast("long"))
-                 .withColumn("id_base", F.lit(base).cast("long")))
+                 .withColumn("next_id", F.lit(ids and ids.next).cast("long")))
         (marks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id").parquet(self._path("_loads")))
 
 
-def with_block_ids(rows: DataFrame, block: tuple[int, int]) -> DataFrame:
-    """Adds ids unique across loads without reading any stored id.
-
-    ``rows`` must be materialised (checkpointed) so partition contents and
-    order, and hence the ids, are the same if a partition is recomputed.
-    """
-    if rows.rdd.getNumPartitions() > MAX_ID_PARTITIONS:
-        rows = rows.coalesce(MAX_ID_PARTITIONS)
-    number, base = block
-    high = (base + number) << ID_BLOCK_BITS
-    return rows.withColumn("id", F.lit(high).cast("long") + F.monotonically_increasing_id())
-
-
 def write_requests(requests: DataFrame, path: str) -> DataFrame:
     """Appends canonical requests partitioned by ``request_date`` and reads them back.
 

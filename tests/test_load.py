@@ -5,12 +5,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from hitlens.operators import parsing, routing, store, wide
+from hitlens.operators import filters, parsing, routing, store, wide
+from hitlens.operators.numbering import NewIds
 from hitlens.plans import jobs, load, sync
 from hitlens.session import fresh_dir
 from hitlens.sources.staging import read_staging_tree
 from hitlens.sources.stores import RequestStore
 from hitlens.sources.tables import read_star, read_table
+from hitlens.sources.wide_table import WideTable
 
 KEY = ["request_date", "request_timestamp", "resource", "endpoint"]
 
@@ -82,7 +84,7 @@ def test_sync_all_and_compaction(spark, sf_tiny):
     star = read_star(spark, sf_tiny)
     existing = read_table(spark, sf_tiny, "wide_requests")
     out = fresh_dir(spark, "test-wide")
-    result = sync.sync_store_to_wide(star, existing, "2025-07-01 00:00:00", None, out)
+    result = sync.sync_store_to_wide(star, WideTable(spark, out, existing), "2025-07-01 00:00:00")
     merged = result.merged
     assert result.copied == star.requests.count()
     fingerprints = merged.select(wide.fingerprint_columns()).distinct().count()
@@ -113,9 +115,41 @@ def test_sync_rewrites_the_month_of_a_replaced_row(spark, tmp_path):
     new = spark.createDataFrame(
         [(dt.date(2025, 4, 1), t, "APP", "/a", "Y", "{}", dt.datetime(2025, 5, 1))], schemas.WIDE_REQUESTS)
     out = str(tmp_path / "wide")
-    merged = sync._merge_and_write(existing, new, out)
-    assert [r.country for r in merged.collect()] == ["Y"]
-    written = spark.read.parquet(out)
-    assert sorted((r.year, r.month) for r in written.select("year", "month").collect()) == [(2025, 4)]
-    months = sorted((r.year, r.month) for r in spark.read.parquet(out + "/_months").collect())
-    assert months == [(2025, 3), (2025, 4)]
+    table = WideTable(spark, out, existing)
+    assert table.merge(new) == {202503, 202504}
+    assert [(r.request_date, r.country) for r in WideTable(spark, out, existing).read().collect()] == [(dt.date(2025, 4, 1), "Y")]
+
+
+def test_syncs_follow_each_other_and_leave_other_months(spark, sf_tiny, tmp_path):
+    existing = read_table(spark, sf_tiny, "wide_requests")
+    star, out = read_star(spark, sf_tiny), str(tmp_path / "wide")
+    for day in ("2025-06-30 00:00:00", "2025-07-01 00:00:00"):
+        result = sync.sync_store_to_wide(star, WideTable(spark, out, existing), day, 3)
+        assert result.copied > 0
+    files = {os.path.dirname(f) for f in WideTable(spark, out).read().inputFiles()}
+    assert len(files) == 1 and files.pop().endswith("year=2025/month=6")
+
+    # the same rows merged in one go
+    copies = [wide.store_to_wide(store.denormalize_star(star, filters.filter_since(star.requests, day, 3)), day)
+              for day in ("2025-06-30 00:00:00", "2025-07-01 00:00:00")]
+    once = wide.dedup_wide_latest(existing.unionByName(copies[0]).unionByName(copies[1])).select(*sync.MERGED_COLUMNS)
+    assert result.merged.exceptAll(once).isEmpty() and once.exceptAll(result.merged).isEmpty()
+    before = WideTable(spark, out, existing).read().count()
+    assert sync.sync_store_to_wide(star, WideTable(spark, out, existing), "2030-01-01 00:00:00", 1).copied == 0
+    assert WideTable(spark, out, existing).read().count() == before
+
+
+def test_one_day_of_files_joins_the_wide_table(spark, sf_tiny):
+    merged = jobs.sync_files_to_wide(spark, sf_tiny)
+    before = wide.dedup_wide_latest(read_table(spark, sf_tiny, "wide_requests"))
+    assert merged.count() > 0 and merged.where("request_date < '2025-06-01'").count() == before.where("request_date < '2025-06-01'").count()
+    assert merged.count() == merged.select(wide.fingerprint_columns()).distinct().count()
+
+
+def test_new_ids_follow_the_highest_in_use(spark):
+    used = spark.createDataFrame([(2**62,)], "id long")
+    ids = NewIds.above(used)
+    rows = ids.number(spark.range(1000, numPartitions=7).selectExpr("id as name"))
+    assert sorted(r.id for r in rows.collect()) == list(range(2**62 + 1, 2**62 + 1001))
+    assert ids.next == 2**62 + 1001 and NewIds.above(used.where("false")).first == 1
+    assert ids.number(rows.where("false")).isEmpty() and ids.next == 2**62 + 1001
