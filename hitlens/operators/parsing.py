@@ -93,9 +93,9 @@ def dedup_requests(parsed: DataFrame) -> DataFrame:
     aggregate, for survivors only, and never travel through the shuffle.
     """
     order = F.struct("fetched_at", "url_path", "country", "hit_id")
-    payload = F.struct("url_path", "country", "hit_id")
+    payload = order
     return (parsed.groupBy(*REQUEST_KEY)
             .agg(F.min_by(payload, order).alias("_w"))
             .select("request_date", "request_timestamp", "resource", "endpoint",
                     "_w.url_path", "_w.country", query_params(F.col("_w.url_path")).alias("parameters"),
-                    "_w.hit_id"))
+                    "_w.hit_id", "_w.fetched_at"))

@@ -251,7 +251,7 @@ def reject_bad_records(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_requests(spark: SparkSession, root: str) -> DataFrame:
     """One parsed request per natural key; the earliest export wins whole."""
-    return parsing.dedup_requests(parsing.parse_requests(_routed(spark, root)))
+    return parsing.dedup_requests(parsing.parse_requests(_routed(spark, root))).drop("fetched_at")
 
 
 def wide_from_files(spark: SparkSession, root: str) -> DataFrame:

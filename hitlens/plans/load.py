@@ -29,7 +29,7 @@ from hitlens.operators import hits as hit_ops
 from hitlens.operators import parsing, routing, store
 from hitlens.session import checkpoint
 from hitlens.sources.staging import glob_exists, read_staging_tree, routed_from_staged, write_staging
-from hitlens.sources.stores import RequestStore, new_load_id
+from hitlens.sources.stores import EXPORT, RequestStore, new_load_id
 
 UNREADABLE = "_unreadable"
 CANONICAL_COLUMNS = ["request_date", "request_timestamp", "resource", "endpoint", "country", "parameters"]
@@ -100,13 +100,18 @@ class LoadResult:
     added: DataFrame
 
 
-def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quarantine_dir: str) -> LoadResult:
+def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quarantine_dir: str,
+                 revise: bool = False) -> LoadResult:
     """Loads staged tree rows into the store as one committed load.
 
     ``staged`` has the tree columns (``file_path``, ``folder_date``,
     ``resource`` and the hit fields).  Files consumed by earlier committed
     loads are skipped.  Re-running with the same ``load_id`` replaces that
     load's own partitions, so a retried batch never adds rows twice.
+
+    With ``revise`` the order in which files arrive doesn't matter: a copy of a
+    request that de-duplication would prefer replaces the one that an earlier
+    load with ``revise`` added.  Other stored requests never change.
     """
     fresh = staged.join(store_.loaded_files(), "file_path", "left_anti")
     checked = checkpoint(parsing.with_validation(routed_from_staged(fresh)))
@@ -132,7 +137,14 @@ def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quaranti
     endpoints = current.endpoints.select("id", "path", "resource_id").unionByName(added_endpoints)
 
     keyed = store.resolve_keys(survivors, resources, endpoints, countries)
+    export = F.struct(*EXPORT.names) if revise else F.lit(None)
+    keyed = checkpoint(keyed.withColumn("export", export.cast(EXPORT)))
     new = store.insert_new_requests(keyed, current.requests)
+    replaced = None
+    if revise:
+        earlier = checkpoint(store_.exported_earlier(keyed, store.REQUEST_KEY_IDS, load_id))
+        new = new.unionByName(earlier.drop("replaced_id"))
+        replaced = earlier.select(F.col("replaced_id").alias("id"), "request_date")
     new = ids.number(new)
     params = new.select(F.col("id").alias("request_id"), "request_date",
                         F.explode("parameters").alias("param_name", "param_value"))
@@ -144,6 +156,7 @@ def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quaranti
         "endpoints": added_endpoints,
         "requests": new,
         "parameters": params,
+        "replaced": replaced,
     })
     (load_audit_by_file(checked).withColumn("load_id", F.lit(load_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

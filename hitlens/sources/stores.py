@@ -19,9 +19,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from hitlens.operators.numbering import NewIds
+from hitlens.operators.sizing import broadcast_if_small
 from hitlens.schemas import (
     STAR_COUNTRIES,
     STAR_ENDPOINTS,
@@ -39,7 +40,7 @@ STORE_TABLES = {
     "requests": STAR_REQUESTS,
     "parameters": STAR_PARAMETERS,
 }
-DATE_PARTITIONED = {"requests", "parameters"}
+DATE_PARTITIONED = {"requests", "parameters", "replaced"}
 LOADS_SCHEMA = StructType([
     StructField("load_id", StringType()),
     StructField("file_path", StringType()),
@@ -48,6 +49,16 @@ LOADS_SCHEMA = StructType([
 ])
 
 
+#: What the copy of a request was chosen by, in that order; null where no later load may replace it.
+EXPORT = StructType([
+    StructField("fetched_at", TimestampType()),
+    StructField("url_path", StringType()),
+    StructField("country", StringType()),
+    StructField("hit_id", StringType()),
+])
+REPLACED = StructType([StructField("id", LongType()), StructField("request_date", DateType())])
+
+
 def new_load_id() -> str:
     return uuid.uuid4().hex
 
@@ -75,17 +86,36 @@ class RequestStore:
     def loaded_files(self) -> DataFrame:
         return self.loads().select("file_path").filter(F.col("file_path").isNotNull()).distinct()
 
-    def own_table(self, name: str, exclude_load: str | None = None) -> DataFrame | None:
-        """Rows of committed loads for one table (None when nothing was written)."""
+    def _committed(self, name: str, schema: StructType, exclude_load: str | None) -> DataFrame | None:
         if not self._exists(name):
             return None
-        schema = STORE_TABLES[name]
-        df = self.spark.read.parquet(self._path(name))
+        df = self.spark.read.schema(StructType([*schema.fields, StructField("load_id", StringType())])).parquet(self._path(name))
         committed = F.broadcast(self.loads().select("load_id").distinct())
         df = df.join(committed, "load_id", "left_semi")
         if exclude_load is not None:
             df = df.filter(F.col("load_id") != F.lit(exclude_load))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return df.drop("load_id")
+
+    def own_table(self, name: str, exclude_load: str | None = None) -> DataFrame | None:
+        """Rows of committed loads for one table (None when nothing was written), without replaced requests."""
+        df = self._committed(name, STORE_TABLES[name], exclude_load)
+        replaced = self._committed("replaced", REPLACED, exclude_load) if name in DATE_PARTITIONED else None
+        if df is None or replaced is None:
+            return df
+        id_column = "id" if name == "requests" else "request_id"
+        return df.join(replaced.withColumnRenamed("id", id_column), [id_column, "request_date"], "left_anti").select(*df.columns)
+
+    def exported_earlier(self, batch: DataFrame, key: list[str], exclude_load: str | None = None) -> DataFrame:
+        """Rows of ``batch`` that precede the stored copy of their request by ``export``, with that copy's id as ``replaced_id``."""
+        requests = self._committed("requests", StructType([*STAR_REQUESTS.fields, StructField("export", EXPORT)]), exclude_load)
+        if requests is None:
+            return batch.withColumn("replaced_id", F.lit(None).cast("long")).where("false")
+        replaced = self._committed("replaced", REPLACED, exclude_load)
+        if replaced is not None:
+            requests = requests.join(replaced, ["id", "request_date"], "left_anti")
+        dates = broadcast_if_small(batch.select("request_date").distinct())
+        stored = requests.join(dates, "request_date", "left_semi").select(*key, F.col("export").alias("_stored"), F.col("id").alias("replaced_id"))
+        return batch.join(stored, key).where(F.col("export") < F.col("_stored")).drop("_stored")
 
     def table(self, name: str, exclude_load: str | None = None) -> DataFrame:
         parts = []
@@ -107,11 +137,11 @@ class RequestStore:
 
     def write_load(self, load_id: str, rows: dict[str, DataFrame]) -> None:
         """Writes one load's new rows, replacing only that load's partitions."""
-        for name in ("resources", "countries", "endpoints", "parameters", "requests"):
+        for name in (*STORE_TABLES, "replaced"):
             df = rows.get(name)
             if df is None:
                 continue
-            cols = [f.name for f in STORE_TABLES[name].fields]
+            cols = [f.name for f in STORE_TABLES.get(name, REPLACED).fields] + (["export"] if name == "requests" else [])
             out = df.select(*cols).withColumn("load_id", F.lit(load_id))
             parts = ["load_id", "request_date"] if name in DATE_PARTITIONED else ["load_id"]
             (out.hint("rebalance", *parts)

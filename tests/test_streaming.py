@@ -98,3 +98,16 @@ def test_repaired_files_and_new_checkpoints_lose_nothing(spark, tmp_path):
     ingest_stream(spark, other, target, str(tmp_path / "second"), quarantine, daily_stats_path=stats).awaitTermination()
     assert len(canonical(target)) == 4
     assert sum(r.request_count for r in read_daily_stats(spark, stats).collect()) == 4
+
+
+@pytest.mark.parametrize("order", [("early", "late"), ("late", "early")])
+def test_the_earlier_export_stays_in_any_order_of_files(spark, tmp_path, order):
+    inbox, quarantine = str(tmp_path / "inbox"), str(tmp_path / "quarantine")
+    copies = {"early": hit(1, country="Early"), "late": hit(1, country="Late", path="/app/search?q=y") | {"fetched_at": "2025-03-09T00:00:00Z"}}
+    target = RequestStore(spark, str(tmp_path / "store"), base=empty_base(spark))
+    for name in order:
+        write(os.path.join(inbox, "2025", "03", "01", "APP", f"{name}.json"), [copies[name]])
+        ingest_stream(spark, inbox, target, str(tmp_path / "checkpoint"), quarantine).awaitTermination()
+    (row,) = load.canonical_requests(target).collect()
+    assert (row.country, row.parameters) == ("Early", {"q": "x", "n": "1"})
+    assert target.star().parameters.count() == 2
