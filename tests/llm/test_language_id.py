@@ -1,6 +1,9 @@
 import os
+import random
 
-from hitlens.llm.language_id import document_languages, fit, identify
+import pytest
+
+from hitlens.llm.language_id import document_languages, fit, held_out, identify
 
 
 def test_held_out_accuracy(spark, sf_small):
@@ -22,3 +25,15 @@ def test_odd_rows_and_rejection(spark):
         (0, "en", False), (1, "und", True), (2, "und", True), (3, "und", True), (4, "en", False), (4, "en", False), (5, "de", False)]
     assert found.where("doc_id = 6").first().rejected
     assert found.limit(0).collect() == []
+
+
+@pytest.mark.parametrize("missing", ["en", "de", "es", "fr"])
+def test_unlabelled_languages_and_random_letters_are_rejected(spark, sf_small, missing):
+    documents = spark.read.parquet(os.path.join(sf_small, "documents.parquet")).where("lang is not null and text is not null")
+    model = fit(documents.where(~held_out() & (documents.lang != missing)))
+    judged = identify(documents.where(held_out() | (documents.lang == missing)), model)
+    share = dict(judged.selectExpr(f"lang = '{missing}' as other", "int(rejected) as far").groupBy("other").avg("far").collect())
+    assert share[True] >= 0.9 and share[False] <= 0.02
+    rng = random.Random(5)  # made up for the test
+    letters = [("".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=300)),) for _ in range(50)]
+    assert identify(spark.createDataFrame(letters, "text string"), model).where("not rejected").count() == 0
