@@ -116,7 +116,7 @@ def signatures(hashes: np.ndarray, starts: np.ndarray, common: np.ndarray | None
         member = (size > 0) & ((own == band) | (own == band + 1) & (3 * size < 4 * high))
         if not member.any():
             continue
-        partner = np.minimum(size * 4 // 3, high - 1)
+        partner = np.where(own == band, size * 4 // 3, high - 1)  # the largest similar set met in this band
         wanted = (size + partner) // 7 + 1
         parts = max(LEAST_PARTS, 10 * low // 11)
         at = np.flatnonzero(np.repeat(member, size))

@@ -56,6 +56,16 @@ def test_similar_sets_share_a_signature():
                 assert set(code[row == 0]) & set(code[row == 1]), size
 
 
+def test_similar_sets_of_two_size_bands_share_a_signature():
+    rng = np.random.default_rng(8)
+    for small, large in [(3, 4), (6, 8), (7, 9), (15, 20), (31, 41)]:
+        for _ in range(3000):
+            b = rng.integers(0, 2**63, large, dtype=np.uint64) * np.uint64(2)
+            a, b = np.sort(b[:small]), np.sort(b)
+            row, code = signatures(np.concatenate([a, b]), np.array([0, small, small + large]), None)
+            assert set(code[row == 0]) & set(code[row == 1]), (small, large)
+
+
 def test_odd_tables(spark):
     rows = [(None, "x y z"), (7, "x y z"), (7, "x y z"), (None, "alone here"), (None, None)]
     documents = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as size", "'k' as key")
