@@ -27,9 +27,17 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, root: str) -
 
 
 def keep_one_of_similar(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of similar ones; those without a doc_id stay."""
-    dropped = jaccard_join.similar_documents(documents).where("doc_id <> component_id").select("doc_id")
-    return documents.join(broadcast_if_small(dropped, BROADCAST_ROWS), "doc_id", "left_anti").select(*documents.columns)
+    """Keeps one document of each group of similar ones: the one with the smallest doc_id, or without any, the first row.
+
+    Documents are told apart by their place in the Parquet files they are read from, as
+    ids may repeat or be null.  Those without words stay.
+    """
+    place = {"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    placed = documents.withColumns(place)
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_file", "_row")
+    groups = jaccard_join.similar_documents(placed.select(key.alias("key"), "text"), "key")
+    dropped = groups.where("key <> component_id").select("key._file", "key._row")
+    return placed.join(broadcast_if_small(dropped, BROADCAST_ROWS), [*place], "left_anti").select(*documents.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:

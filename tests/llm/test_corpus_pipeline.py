@@ -16,3 +16,13 @@ def test_every_stage_takes_effect(spark, sf_tiny, tmp_path):
     assert not {900001, 900002, 900004, None} & set(found)
     assert found[900003].text.startswith("Write to [EMAIL] now.") and found[900003].n_chars == len(found[900003].text)
     assert all(r.intact and r.n_tokens * 4 == len(r.token_ids) for r in found.values()) and len(found) > 30
+
+
+def test_one_of_similar_rows_stays_whatever_their_ids(spark, tmp_path):
+    words = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(7, words("a"))] * 3 + [(None, words("b"))] * 3 + [(5, words("c")), (6, words("c") + " more"), (6, words("d")), (None, words("d") + " more"), (8, ""), (8, ""), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(4).write.parquet(f"{tmp_path}/documents")
+    documents = spark.read.parquet(f"{tmp_path}/documents")
+    found = corpus_pipeline.keep_one_of_similar(spark, documents, str(tmp_path))
+    expected = [(7, words("a")), (None, words("b")), (5, words("c")), (6, words("d")), (8, ""), (8, ""), (None, None)]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr) and found.columns == documents.columns
