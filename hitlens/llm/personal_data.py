@@ -5,7 +5,7 @@ These sure finds are the seeds of a bootstrap: the two words before a seed form
 lexical pattern.  Spark scores the graph of patterns and instances in rounds.  A
 pattern is as good as the share of its instances that are identifiers of one kind,
 an instance as good as its patterns; patterns of high confidence then name further
-identifier-like words that follow them.  All of it is built-in column expressions.
+runs of identifier-like words that follow them.  All of it is built-in column expressions.
 
 Positions count code points, from 0, with the end excluded.
 """
@@ -67,8 +67,8 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", eight_to_fifteen),
 )
 
-#: Words that could be identifiers: 6 to 64 characters, with a digit or an @.
-OTHER = Kind("other", r"(?<!\S)(?=[^\s0-9@]{0,64}[0-9@])\S{6,64}+(?!\S)", any_match)
+#: What could be an identifier: neighbouring words with a digit or an @ each, up to a punctuation mark, of 6 to 64 characters together.
+OTHER = Kind("other", r"(?<!\S)(?=[^\s0-9@]{0,64}[0-9@])(?:\S|(?<![.,;:!?])[\x20\t](?=[^\s0-9@]{0,64}[0-9@])){6,64}(?!\S)", any_match)
 CONTEXT = r"(\S{1,40}\s+\S{1,40})\s+$"
 CONTEXT_REACH = 90
 ROUNDS = 2
@@ -107,9 +107,15 @@ def cut(rows: DataFrame, text: str, kinds: tuple[Kind, ...]) -> DataFrame:
 
 
 def find_by_pattern(texts: DataFrame, text: str = "text") -> DataFrame:
-    """Adds an array of spans for each kind, and one for the words that only could be identifiers, for every whole text."""
-    kinds = (*KINDS, OTHER)
-    return cut(texts, text, kinds).withColumns({kind.name: spans(F.col(kind.name), kind.valid) for kind in kinds})
+    """Adds an array of spans for each kind, and one for the words that only could be identifiers, for every whole text.
+
+    Sure finds are blotted out before the other words are looked for, so that these end where a sure find begins.
+    """
+    found = cut(texts, text, KINDS).withColumns({kind.name: spans(F.col(kind.name), kind.valid) for kind in KINDS})
+    sure = sum((F.size(kind.name) for kind in KINDS), F.lit(0)) > 0
+    found = replaced(found.withColumn("_rest", F.when(sure, F.col(text))), "_rest", lambda kind, match: F.repeat(F.lit("x"), F.char_length(match)))
+    found = cut(found.withColumn("_rest", F.coalesce("_rest", text)), "_rest", (OTHER,))
+    return found.withColumn(OTHER.name, spans(F.col(OTHER.name), OTHER.valid)).drop("_rest")
 
 
 def context(text: Column, start: Column) -> Column:
@@ -182,6 +188,15 @@ def masked(found: Column, mask: Callable[[Column], Column]) -> Column:
     return F.array_join(F.transform(found, lambda p: F.concat(p["before"], F.coalesce(mask(p), p["match"], F.lit("")))), "")
 
 
+def replaced(rows: DataFrame, text: str, mask: Callable[[Kind, Column], Column]) -> DataFrame:
+    """Replaces the sure finds in a column by their mask, one kind after the other."""
+    for kind in KINDS:
+        rows = rows.withColumn("_pieces", F.split(text, kind.pattern, -1))
+        rows = rows.withColumn(text, F.when(F.size("_pieces") <= 1, F.col(text)).otherwise(masked(
+            pieces(F.col("_pieces"), F.col(text), kind.pattern), lambda p: F.when(is_valid(p, kind.valid), mask(kind, p["match"])))))
+    return rows.drop("_pieces")
+
+
 def redact(documents: DataFrame, text: str = "text") -> DataFrame:
     """Replaces every identifier in ``text``, by pattern or learned context, by its kind in brackets, as in [EMAIL].
 
@@ -193,13 +208,10 @@ def redact(documents: DataFrame, text: str = "text") -> DataFrame:
         F.col("digest").alias("_digest"), F.map_from_entries(F.array_distinct(F.transform("learned", lambda s: F.struct(s.value, s.kind)))).alias("_learned"))
     out = documents.withColumn("_text", content).join(broadcast_if_small(words, BROADCAST_ROWS), F.md5(content) == F.col("_digest"), "left")
     told = lambda p: F.concat(F.lit("["), F.upper(F.element_at("_learned", p["match"])), F.lit("]"))
+    out = replaced(out, "_text", lambda kind, match: F.lit(f"[{kind.name.upper()}]"))
     out = out.withColumn("_pieces", F.when(F.col("_learned").isNotNull(), F.split("_text", OTHER.pattern, -1)))
     out = out.withColumn("_text", F.when(F.col("_learned").isNull(), F.col("_text")).otherwise(
         masked(pieces(F.col("_pieces"), F.col("_text"), OTHER.pattern), told)))
-    for kind in KINDS:
-        out = out.withColumn("_pieces", F.split("_text", kind.pattern, -1))
-        out = out.withColumn("_text", F.when(F.size("_pieces") <= 1, F.col("_text")).otherwise(masked(
-            pieces(F.col("_pieces"), F.col("_text"), kind.pattern), lambda p: F.when(is_valid(p, kind.valid), F.lit(f"[{kind.name.upper()}]")))))
     return out.select(*(F.col("_text").alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns))
 
 

@@ -52,3 +52,15 @@ def test_contexts_of_known_identifiers_find_unseen_ones(spark, tmp_path):
     assert clean[0] == "Please call us on [PHONE] before noon." and clean[5] == clean[12] == "Then call us on [PHONE] at once."
     assert clean[6] == texts[6] and clean[11] is None and redact(documents).columns == documents.columns
     assert redact(documents.limit(0)).collect() == []
+
+
+def test_contexts_find_identifiers_written_with_spaces(spark, tmp_path):
+    # made up for the test
+    texts = [f"Please call us on +1 (555) 010-0{i} before noon." for i in range(100, 130)]
+    numbers = ["(555) 010-0042", "0171 555 0177", "0171/5550177", "0171 555 0178 a.b@mail.example"]
+    texts += [f"Then call us on {number} at once." for number in numbers] + ["Then call us on 0171 555 0177, 12 times.", "We sold 12 000 000 pears."]
+    found = found_in(spark, tmp_path, texts)
+    assert [found[i].spans for i in range(30, 36)] == ["phone:16:30", "phone:16:29", "phone:16:28", "email:30:46,phone:16:29", "phone:16:30", ""]
+    clean = {r.doc_id: r.text for r in redact(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [clean[i] for i in range(30, 34)] == ["Then call us on [PHONE] at once."] * 3 + ["Then call us on [PHONE] [EMAIL] at once."]
+    assert clean[34] == "Then call us on [PHONE] 12 times." and clean[35] == texts[35]
