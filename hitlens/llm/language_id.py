@@ -26,11 +26,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.llm.texts import text_slices
+from hitlens.operators.sizing import broadcast_if_small
+from hitlens.session import checkpoint
 
 DIMENSIONS = 4096
 CENTROIDS = 4  # for each language
 TRAINING_ROWS = 4000  # about, over all languages
-MOST_LANGUAGES = 200
+LEAST_ROWS = 20  # about, for each language that has them
 OUTLIERS = 0.001  # share of training texts that may be farther from their centroids than the limit
 STRAY = 0.02  # share of a language's training texts that is too small for a centroid
 START_CHARS = (20, 60, 200)  # starts of training texts that show how similar short texts are
@@ -128,15 +130,17 @@ def cluster(vectors: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
 def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     """Learns from ``text`` and ``lang`` of labelled rows; null labels and null texts teach nothing.
 
-    About ``rows`` rows are used, equally many of each language where it has them.
+    About ``rows`` different texts are used, equally many of each language where it has them.
     They are drawn by a hash of the text, so equal inputs give equal models.
     """
     known = labelled.where("lang is not null and text is not null").select("lang", "text")
-    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()}
-    if not sizes:
+    sizes = checkpoint(known.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")))
+    languages = sizes.count()
+    if not languages:
         raise ValueError("there are no labelled texts to learn from")
-    share = F.element_at(F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, rows / len(sizes) / n)))), F.col("lang"))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).limit(2 * rows)
+    share = F.lit(float(max(rows / languages, LEAST_ROWS))) / F.col("texts")
+    drawn = known.join(broadcast_if_small(sizes), "lang").where(F.xxhash64("text") / F.lit(2.0**64) + 0.5 < share)
+    sample = drawn.select("lang", "text").distinct()
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

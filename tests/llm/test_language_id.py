@@ -37,3 +37,11 @@ def test_unlabelled_languages_and_random_letters_are_rejected(spark, sf_small, m
     rng = random.Random(5)  # made up for the test
     letters = [("".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=300)),) for _ in range(50)]
     assert identify(spark.createDataFrame(letters, "text string"), model).where("not rejected").count() == 0
+
+
+def test_every_label_is_learnt_and_copies_push_none_out(spark):
+    rng = random.Random(9)  # made up for the test
+    words = {f"l{k}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)] for k in range(230)}
+    rows = [(lang, " ".join(rng.choices(own, k=30))) for lang, own in words.items() for _ in range(3)]
+    model = fit(spark.createDataFrame([rows[0]] * 3000 + rows, "lang string, text string").coalesce(1), rows=1000)
+    assert set(model.languages) == set(words)
