@@ -13,6 +13,9 @@ Each module holds one operator with a general interface and a thin job of
 * ``decontamination``   benchmark passages that leaked into documents
 * ``repeated_text``     long byte strings that occur more than once
 * ``quality_rules``     length, symbol, stop-word and repetition rules
+* ``middle_filling``    texts with their middle moved to the end, for infilling
+* ``conversations``     cheapest repair of conversations with faulty turns
+* ``toxicity``          toxicity scores from few confirmed examples
 
 ``texts`` and ``keyfilter`` are shared helpers.
 """

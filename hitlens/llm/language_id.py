@@ -71,13 +71,15 @@ class LanguageModel:
     least: np.ndarray
 
     def __post_init__(self):
-        self.reach = reach(self.centroids)
+        self.reach = reach(self.centroids) if len(self.centroids) else self.centroids
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         return unit(np.log1p(counts) * self.weights)
 
     def nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's most similar centroid, the cosine (0 for texts without letters), and whether it is too far."""
+        if not len(self.languages):
+            return np.zeros(len(texts), np.int64), np.zeros(len(texts)), np.zeros(len(texts), bool)
         at, score, far = [np.empty(0, np.int64)], [np.empty(0)], [np.empty(0, bool)]
         for counts in trigram_counts(texts):
             nearest, cosine, close, size = closeness(self.vectors(counts), self.centroids, self.reach)
@@ -131,14 +133,13 @@ def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     """Learns from ``text`` and ``lang`` of labelled rows; null labels and null texts teach nothing.
 
     About ``rows`` different texts are used, equally many of each language where it has them.
-    They are drawn by a hash of the text, so equal inputs give equal models.
+    They are drawn by a hash of the text, so equal inputs give equal models.  Where no
+    labelled text has a letter, the model knows no language.
     """
     known = labelled.where("lang is not null and text is not null").select("lang", "text")
     sizes = checkpoint(known.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")))
     languages = sizes.count()
-    if not languages:
-        raise ValueError("there are no labelled texts to learn from")
-    share = F.lit(float(max(rows / languages, LEAST_ROWS))) / F.col("texts")
+    share = F.lit(float(max(rows / max(languages, 1), LEAST_ROWS))) / F.col("texts")
     drawn = known.join(broadcast_if_small(sizes), "lang").where(F.xxhash64("text") / F.lit(2.0**64) + 0.5 < share)
     sample = drawn.select("lang", "text").distinct()
 
@@ -189,13 +190,14 @@ def learn(texts: dict[tuple[str, bool], list[bytes]]) -> LanguageModel:
             centroids.append(found)
             languages += [lang] * len(found)
             least += [least_closeness(close, size)] * len(found)
-    return LanguageModel(weights, np.vstack(centroids), np.array(languages, object), np.array(least))
+    return LanguageModel(weights, np.vstack([np.empty((0, DIMENSIONS), np.float32), *centroids]), np.array(languages, object), np.array(least))
 
 
 def identify(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Adds ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected`` for every whole text.
 
-    A null text, or one without a letter, is ``und`` with score 0 and rejected.
+    A null text, or one without a letter, is ``und`` with score 0 and rejected.  To a model
+    that knows no language every text is ``und`` with score 0, but none with letters is rejected.
     Columns of these names are replaced; all rows stay.
     """
 
@@ -203,7 +205,7 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
     def predict(texts: pa.Array) -> pa.Array:
         at, score, far = model.nearest(texts)
         lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-        langs = np.where(lettered, model.languages[at], UNKNOWN)
+        langs = np.where(lettered, model.languages[at], UNKNOWN) if len(model.languages) else np.full(len(texts), UNKNOWN, object)
         return pa.StructArray.from_arrays(
             [pa.array(langs, pa.string()), pa.array(np.where(lettered, score, 0.0)), pa.array(~lettered | far)],
             ["lang", "score", "rejected"])

@@ -167,13 +167,21 @@ def learn_contexts(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
 
 def learned(found: DataFrame, contexts: DataFrame, key: str) -> DataFrame:
-    """The other words whose context foretells an identifier, for each ``key``: an array of (kind, start, end, value).
+    """The other words whose context foretells an identifier, for each ``key``: an array of (kind, start, end, value, confidence).
 
     Keys without such words are missing; rows with equal keys must have equal texts.
     """
-    known = broadcast_if_small(contexts.select("context", F.col("kind").alias("told")), BROADCAST_ROWS)
+    known = broadcast_if_small(contexts.select("context", F.col("kind").alias("told"), "confidence"), BROADCAST_ROWS)
     words = found.select(key, F.explode("others").alias("m")).join(known, F.col("m.context") == F.col("context"))
-    return words.groupBy(key).agg(F.collect_set(F.struct(F.col("told").alias("kind"), "m.start", "m.end", "m.value")).alias("learned"))
+    return words.groupBy(key).agg(F.collect_set(F.struct(F.col("told").alias("kind"), "m.start", "m.end", "m.value", "confidence")).alias("learned"))
+
+
+def kind_of_values(found: Column) -> Column:
+    """A map from the values of ``learned`` to their kinds; of several kinds, the one of highest confidence, then by name."""
+    ordered = F.sort_array(F.transform(found, lambda s: F.struct(s.value.alias("value"), (-s.confidence).alias("doubt"), s.kind.alias("kind"))))
+    values = F.transform(ordered, lambda s: s.value)
+    best = F.filter(ordered, lambda s, at: ~F.get(values, at - 1).eqNullSafe(s.value))
+    return F.map_from_entries(F.transform(best, lambda s: F.struct(s.value, s.kind)))
 
 
 def listed(found: Column) -> Column:
@@ -204,15 +212,15 @@ def redact(documents: DataFrame, text: str = "text") -> DataFrame:
     """
     content = F.col(text).cast("string")
     found = checkpoint(mentions(documents.where(content.isNotNull()).select(F.md5(content).alias("digest"), content.alias("text"))))
-    words = learned(found, learn_contexts(found), "digest").select(
-        F.col("digest").alias("_digest"), F.map_from_entries(F.array_distinct(F.transform("learned", lambda s: F.struct(s.value, s.kind)))).alias("_learned"))
-    out = documents.withColumn("_text", content).join(broadcast_if_small(words, BROADCAST_ROWS), F.md5(content) == F.col("_digest"), "left")
+    words = learned(found, learn_contexts(found), "digest").select("digest", kind_of_values(F.col("learned")).alias("_learned"))
+    packed = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), content.alias("_text"))  # so no column name can clash
+    out = packed.join(broadcast_if_small(words, BROADCAST_ROWS), F.md5("_text") == F.col("digest"), "left")
     told = lambda p: F.concat(F.lit("["), F.upper(F.element_at("_learned", p["match"])), F.lit("]"))
     out = replaced(out, "_text", lambda kind, match: F.lit(f"[{kind.name.upper()}]"))
     out = out.withColumn("_pieces", F.when(F.col("_learned").isNotNull(), F.split("_text", OTHER.pattern, -1)))
     out = out.withColumn("_text", F.when(F.col("_learned").isNull(), F.col("_text")).otherwise(
         masked(pieces(F.col("_pieces"), F.col("_text"), OTHER.pattern), told)))
-    return out.select(*(F.col("_text").alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns))
+    return out.select(*(F.col("_text").alias(c) if c == text else F.col(f"row.`{c}`") for c in documents.columns))
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:

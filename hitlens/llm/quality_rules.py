@@ -27,18 +27,22 @@ STOP_WORDS = (
 
 
 class Rule(NamedTuple):
-    """Texts whose measure is below ``least`` or above ``most`` fail; None leaves a side open."""
+    """Texts whose measure is below ``least`` or above ``most`` fail; None leaves a side open.
+
+    The rule doesn't judge texts of fewer than ``from_words`` words.
+    """
 
     name: str
     measure: str
     least: float | None = None
     most: float | None = None
+    from_words: int = 0
 
 
 RULES = (
     Rule("word_length", "word_length", 2, 20),
     Rule("symbols", "symbols_per_word", most=0.1),
-    Rule("stop_words", "stop_word_share", least=0.02),
+    Rule("stop_words", "stop_word_share", least=0.02, from_words=20),
     Rule("repeated_lines", "repeated_line_share", most=0.5),
 )
 
@@ -92,8 +96,7 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
     out = out.withColumns({
         "word_length": share("word_chars", "n_words"),
         "symbols_per_word": share("n_symbols", "n_words"),
-        # one more of each, so that a short text isn't judged by chance
-        "stop_word_share": (F.col("n_stop_words") + 1) / (F.col("n_words") + 1),
+        "stop_word_share": share("n_stop_words", "n_words"),
         "repeated_line_share": F.when(F.size("_lines") > 0, F.col("n_dup_lines") / F.size("_lines")).otherwise(F.lit(0.0)),
         "repeated_word_share": share("n_repeat_words", "n_words"),
     })
@@ -105,7 +108,8 @@ def failed(rules: tuple[Rule, ...]) -> Column:
     def broken(rule: Rule) -> Column:
         value = F.col(rule.measure)
         low = value < rule.least if rule.least is not None else F.lit(False)
-        return low | (value > rule.most if rule.most is not None else F.lit(False))
+        outside = low | (value > rule.most if rule.most is not None else F.lit(False))
+        return outside & (F.col("n_words") >= rule.from_words) if rule.from_words else outside
 
     return F.filter(F.array(*(F.when(broken(rule), F.lit(rule.name)) for rule in rules)), lambda name: name.isNotNull())
 

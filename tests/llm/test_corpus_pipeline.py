@@ -1,5 +1,8 @@
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -26,3 +29,15 @@ def test_one_of_similar_rows_stays_whatever_their_ids(spark, tmp_path):
     found = corpus_pipeline.keep_one_of_similar(spark, documents, str(tmp_path))
     expected = [(7, words("a")), (None, words("b")), (5, words("c")), (6, words("d")), (8, ""), (8, ""), (None, None)]
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr) and found.columns == documents.columns
+
+
+@pytest.mark.parametrize("kept", ["false", "true"])
+def test_empty_and_unlabelled_tables_with_clashing_columns(spark, sf_tiny, tmp_path, kept):
+    """Without labels no language is known, so all documents with letters stay."""
+    extra = ["digest", "_digest", "row", "file", "place", "key", "score", "rejected", "lang_pred", "_text", "_file", "token_ids", "decoded"]
+    documents = spark.read.parquet(os.path.join(sf_tiny, "documents.parquet")).limit(40).where(kept).withColumn("lang", F.lit(None).cast("string"))
+    documents.select("*", *(F.lit(7).alias(name) for name in extra)).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(os.path.join(sf_tiny, "benchmark.parquet")).write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path))
+    assert {"digest", "_digest", "row", "key", "score", "n_tokens", "intact"} <= set(found.columns)
+    assert found.where("digest <> 7 or score <> 7 or not intact").count() == 0 and found.isEmpty() == (kept == "false")

@@ -45,3 +45,10 @@ def test_every_label_is_learnt_and_copies_push_none_out(spark):
     rows = [(lang, " ".join(rng.choices(own, k=30))) for lang, own in words.items() for _ in range(3)]
     model = fit(spark.createDataFrame([rows[0]] * 3000 + rows, "lang string, text string").coalesce(1), rows=1000)
     assert set(model.languages) == set(words)
+
+
+@pytest.mark.parametrize("rows", [[], [(None, "a text")], [("en", "12 34"), ("en", None)]])
+def test_tables_that_teach_no_language(spark, rows):
+    model = fit(spark.createDataFrame(rows, "lang string, text string"))
+    found = identify(spark.createDataFrame([(1, "a text"), (2, "12"), (3, None)], "doc_id long, text string"), model).collect()
+    assert [tuple(r)[2:] for r in found] == [("und", 0.0, False), ("und", 0.0, True), ("und", 0.0, True)]

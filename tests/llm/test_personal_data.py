@@ -64,3 +64,13 @@ def test_contexts_find_identifiers_written_with_spaces(spark, tmp_path):
     clean = {r.doc_id: r.text for r in redact(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert [clean[i] for i in range(30, 34)] == ["Then call us on [PHONE] at once."] * 3 + ["Then call us on [PHONE] [EMAIL] at once."]
     assert clean[34] == "Then call us on [PHONE] 12 times." and clean[35] == texts[35]
+
+
+def test_a_value_after_contexts_of_two_kinds(spark):
+    # made up for the test: one unseen value follows both a phone context and an address context
+    texts = [f"Please call us on +1 (555) 010-0{i} before noon." for i in range(100, 110)] + [f"The server answers at 10.0.0.{i} again." for i in range(10)]
+    texts += ["Then call us on 0171/5550177 or whatever answers at 0171/5550177 now."]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 as _digest", "2 as digest", "3 as _text", "4 as `row`")
+    clean = redact(documents)
+    assert clean.columns == documents.columns
+    assert clean.where("doc_id = 20").first().text in [f"Then call us on {k} or whatever answers at {k} now." for k in ("[IP]", "[PHONE]")]
