@@ -10,20 +10,31 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.llm import byte_pairs, decontamination, jaccard_join, language_id, personal_data
 from hitlens.operators.sizing import broadcast_if_small
-from hitlens.session import fresh_dir
+from hitlens.session import checkpoint, fresh_dir
 
 BROADCAST_ROWS = 500_000  # keys of dropped documents
 
 
+def packed(documents: DataFrame, *more: Column) -> DataFrame:
+    """The text, with each document as one column ``row``, so that no column of the table can clash with an added one."""
+    return documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), F.col("text"), *more)
+
+
+def unpacked(rows: DataFrame) -> DataFrame:
+    return rows.select("row.*")
+
+
 def keep_known_languages(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Drops documents without letters and those unlike the texts of every labelled language."""
-    judged = language_id.identify(documents.select(*(F.col(f"`{c}`") for c in documents.columns)), language_id.fit(documents))
-    return judged.where(~F.col("rejected")).select(*documents.columns)
+    """Drops documents without letters and those unlike the texts of every labelled language.
+
+    Where nothing is labelled, all documents with letters stay.
+    """
+    return unpacked(language_id.identify(packed(documents), language_id.fit(documents)).where(~F.col("rejected")))
 
 
 def keep_one_of_similar(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
@@ -32,19 +43,18 @@ def keep_one_of_similar(spark: SparkSession, documents: DataFrame, root: str) ->
     Documents are told apart by their place in the Parquet files they are read from, as
     ids may repeat or be null.  Those without words stay.
     """
-    place = {"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
-    placed = documents.withColumns(place)
-    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_file", "_row")
+    placed = packed(documents, F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    key = F.struct(F.col("row.doc_id").isNull().alias("missing"), "row.doc_id", "file", "place")
     groups = jaccard_join.similar_documents(placed.select(key.alias("key"), "text"), "key")
-    dropped = groups.where("key <> component_id").select("key._file", "key._row")
-    return placed.join(broadcast_if_small(dropped, BROADCAST_ROWS), [*place], "left_anti").select(*documents.columns)
+    dropped = groups.where("key <> component_id").select("key.file", "key.place")
+    return unpacked(placed.join(broadcast_if_small(dropped, BROADCAST_ROWS), ["file", "place"], "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Drops documents that hold a passage of a benchmark item."""
-    keyed = documents.select(F.md5("text").alias("digest"), "text")
-    leaks = decontamination.find_leaks(keyed, spark.read.parquet(f"{root}/benchmark.parquet"), key="digest").select("digest").distinct()
-    return documents.join(broadcast_if_small(leaks, BROADCAST_ROWS), F.md5("text") == F.col("digest"), "left_anti")
+    """Drops documents that hold a passage of a benchmark item; documents of equal texts share their fate, and null texts stay."""
+    keyed = packed(documents, F.md5("text").alias("digest"))
+    leaks = checkpoint(decontamination.find_leaks(keyed, spark.read.parquet(f"{root}/benchmark.parquet"), key="digest").select("digest").distinct())
+    return unpacked(keyed.join(broadcast_if_small(leaks, BROADCAST_ROWS), "digest", "left_anti"))
 
 
 def mask_personal_data(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
@@ -53,10 +63,14 @@ def mask_personal_data(spark: SparkSession, documents: DataFrame, root: str) ->
 
 
 def encode_tokens(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Adds token ids and their count, and whether decoding them gives the text back."""
+    """Adds token ids and their count, and whether decoding them gives the text back; null texts have no tokens.
+
+    Columns named token_ids, n_tokens or intact are replaced.
+    """
     model = byte_pairs.BytePairModel(byte_pairs.default_tokenizer())
-    decoded = byte_pairs.decode(byte_pairs.encode(documents, model), model, "decoded")
-    return decoded.withColumn("intact", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
+    rows = byte_pairs.decode(byte_pairs.encode(packed(documents), model), model)
+    kept = [F.col(f"row.`{c}`") for c in documents.columns if c.lower() not in ("token_ids", "n_tokens", "intact")]
+    return rows.select(*kept, "token_ids", "n_tokens", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("intact"))
 
 
 STAGES = [
