@@ -37,8 +37,11 @@ COMMON_SAMPLE = 4000
 COMMON_TEXTS = 4
 COMMON_BITS = 22
 SIGNATURE_BITS = 27
-PARITIES = ("p0", "p1", "p2", "p3")
-BROADCAST_ROWS = 500_000  # of at most six numbers
+#: So many classes of hashes are told apart when sets are sketched; sets up to about twice as large are compared well.
+CLASSES = 1024
+SKETCH = "struct<" + ", ".join(f"p{k}: bigint" for k in range(CLASSES // 64)) + ">"
+BROADCAST_ROWS = 500_000  # of two numbers
+BROADCAST_SKETCHES = 100_000  # of about 150 bytes
 
 
 def similar(shared, first, second):
@@ -88,14 +91,14 @@ def set_ids(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def parities(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each set 256 bits in four numbers: whether its elements in each of 256 classes are odd in number.
+    """For each set a row of CLASSES bits, as numbers of 64: whether its elements in each class are odd in number.
 
     One element more or less changes one bit, so two sets differ in at least as many elements as bits.
     """
     rows = len(starts) - 1
-    classes = np.repeat(np.arange(rows), np.diff(starts)) * 256 + (hashes & U64(255)).astype(np.int64)
-    odd = np.bincount(classes, minlength=rows * 256).astype(np.uint8) & 1
-    return np.packbits(odd.reshape(rows, 256), axis=1).view(np.int64)
+    classes = np.repeat(np.arange(rows), np.diff(starts)) * CLASSES + (hashes & U64(CLASSES - 1)).astype(np.int64)
+    odd = np.bincount(classes, minlength=rows * CLASSES).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(rows, CLASSES), axis=1).view(np.int64)
 
 
 def signatures(hashes: np.ndarray, starts: np.ndarray, common: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
@@ -157,16 +160,16 @@ def new_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
 
 
 def may_link(a: str, b: str) -> Column:
-    """Whether the sizes and parities of two sets, in columns of these names, allow a similarity of 3/4."""
+    """Whether the sizes and sketches of two sets, in columns of these names, allow a similarity of 3/4."""
     size = lambda side: F.col(f"{side}.size")
-    changed = sum((F.bit_count(F.col(f"{a}.p{k}").bitwiseXOR(F.col(f"{b}.p{k}"))) for k in range(4)), F.lit(0))
+    changed = sum((F.bit_count(F.col(f"{a}.sketch.p{k}").bitwiseXOR(F.col(f"{b}.sketch.p{k}"))) for k in range(CLASSES // 64)), F.lit(0))
     return (4 * F.least(size(a), size(b)) >= 3 * F.greatest(size(a), size(b))) & (7 * changed <= size(a) + size(b))
 
 
 def connected_sets(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """(node, label) for every set, by its hash, that is similar to another one; linked sets share the label.
 
-    ``texts`` has the one column ``text``; ``sketches`` has the id, size and parities of every set.
+    ``texts`` has the one column ``text``; ``sketches`` has the id, size and sketch of every set.
     """
     with scratch_tables(texts.sparkSession, "similar") as store:
         return checkpoint(_connected_sets(texts, sketches, store))
@@ -195,7 +198,11 @@ def _connected_sets(texts: DataFrame, sketches: DataFrame, store: Callable[[Data
             yield pa.RecordBatch.from_arrays([_long(code[at]), _long(ids[row[at]])], ["signature", "id"])
 
     found = store(texts.mapInArrow(shared_signatures, "signature long, id long").distinct())
-    hubs = found.groupBy("signature").agg(F.min("id").alias("hub"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
+    # similar sets share many signatures; of those with the same members, told by count and two checksums, one is enough
+    same = ("hub", "sets", "total", "parity")
+    hubs = found.groupBy("signature").agg(
+        F.min("id").alias("hub"), F.count("*").alias("sets"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("total"), F.bit_xor("id").alias("parity"))
+    hubs = hubs.where("sets > 1").groupBy(*same).agg(F.min("signature").alias("signature")).select("signature", "hub")
     members = store(found.join(hubs, "signature"))
 
     def links_among(pairs: DataFrame) -> DataFrame:
@@ -213,7 +220,7 @@ def _connected_sets(texts: DataFrame, sketches: DataFrame, store: Callable[[Data
 
         return store(linked(pairs, texts.mapInArrow(wanted_sets, "id long, shingles array<long>").groupBy("id").agg(F.first("shingles").alias("shingles"))))
 
-    known = broadcast_if_small(sketches, BROADCAST_ROWS)
+    known = broadcast_if_small(sketches, BROADCAST_SKETCHES)
     x, y = (known.withColumnRenamed("id", f"{side}_id").alias(side) for side in ("x", "y"))
     pairs = members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     links = links_among(pairs.join(x, F.col("a") == F.col("x_id")).join(y, F.col("b") == F.col("y_id")).where(may_link("x", "y")).select("a", "b"))
@@ -251,13 +258,12 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
             first = 0
             for first, hashes, starts in shingle_sets(batch.column(1)):
                 ids = _long(set_ids(hashes, starts))
-                bits = parities(hashes, starts)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(ids)), pa.array(np.diff(starts)), ids, *(pa.array(bits[:, k]) for k in range(4))], ["key", "size", "set_id", *PARITIES])
+                sketch = pa.StructArray.from_arrays([pa.array(bits) for bits in parities(hashes, starts).T], [f"p{k}" for k in range(CLASSES // 64)])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(ids)), pa.array(np.diff(starts)), ids, sketch], ["key", "size", "set_id", "sketch"])
 
-    rows = checkpoint(texts.mapInArrow(described, f"key {texts.schema['key'].dataType.simpleString()}, size long, set_id long, p0 long, p1 long, p2 long, p3 long"))
-    classes = checkpoint(rows.where("size > 0").groupBy("set_id").agg(F.min("key").alias("least"), *(F.first(c).alias(c) for c in ("size", *PARITIES))))
-    groups = connected_sets(texts.select("text"), classes.select(F.col("set_id").alias("id"), "size", *PARITIES))
+    rows = checkpoint(texts.mapInArrow(described, f"key {texts.schema['key'].dataType.simpleString()}, size long, set_id long, sketch {SKETCH}"))
+    classes = checkpoint(rows.where("size > 0").groupBy("set_id").agg(F.min("key").alias("least"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
+    groups = connected_sets(texts.select("text"), classes.select(F.col("set_id").alias("id"), "size", "sketch"))
     classes = classes.join(groups, F.col("set_id") == F.col("node"), "left").select("set_id", "least", F.coalesce("label", "set_id").alias("label"))
     least = classes.groupBy("label").agg(F.min("least").alias("component_id"))
     named = checkpoint(classes.join(least, "label").select(F.col("set_id").alias("id"), "component_id"))

@@ -79,3 +79,12 @@ def test_components_of_a_chain_and_a_star(spark):
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)}
     assert connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
+def test_many_short_unlike_texts_with_one_passage(spark):
+    rng = random.Random(21)
+    passage = [f"p{i}" for i in range(40)]
+    texts = [" ".join([f"w{rng.randrange(10**6)}" for _ in range(rng.randint(10, 30))] + passage) for _ in range(400)]
+    texts += [texts[0] + " more", texts[7] + " and more"]
+    found = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == brute_force(texts)
