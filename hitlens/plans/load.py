@@ -24,12 +24,14 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlens.functions.urls import endpoint_base
+from hitlens.functions.urls import endpoint_base, query_params
 from hitlens.operators import hits as hit_ops
 from hitlens.operators import parsing, routing, store
+from hitlens.operators.numbering import NewIds
+from hitlens.operators.sizing import broadcast_if_small
 from hitlens.session import checkpoint
 from hitlens.sources.staging import glob_exists, read_staging_tree, routed_from_staged, write_staging
-from hitlens.sources.stores import EXPORT, RequestStore, new_load_id
+from hitlens.sources.stores import ANY_ORDER, CHANGEABLE, EXPORT, RequestStore, new_load_id
 
 UNREADABLE = "_unreadable"
 CANONICAL_COLUMNS = ["request_date", "request_timestamp", "resource", "endpoint", "country", "parameters"]
@@ -101,17 +103,17 @@ class LoadResult:
 
 
 def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quarantine_dir: str,
-                 revise: bool = False) -> LoadResult:
+                 any_order: bool = False) -> LoadResult:
     """Loads staged tree rows into the store as one committed load.
 
     ``staged`` has the tree columns (``file_path``, ``folder_date``,
     ``resource`` and the hit fields).  Files consumed by earlier committed
-    loads are skipped.  Re-running with the same ``load_id`` replaces that
-    load's own partitions, so a retried batch never adds rows twice.
+    loads are skipped, and a load that failed leaves nothing to see, so a
+    retried batch never adds rows twice.
 
-    With ``revise`` the order in which files arrive doesn't matter: a copy of a
+    With ``any_order`` the order in which files arrive doesn't matter: a copy of a
     request that de-duplication would prefer replaces the one that an earlier
-    load with ``revise`` added.  Other stored requests never change.
+    load with ``any_order`` added, under the same id.  Other stored requests never change.
     """
     fresh = staged.join(store_.loaded_files(), "file_path", "left_anti")
     checked = checkpoint(parsing.with_validation(routed_from_staged(fresh)))
@@ -121,8 +123,9 @@ def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quaranti
 
     parsed = parsing.parse_requests(checked.filter(F.col("status") == "ok"))
     survivors = checkpoint(parsing.dedup_requests(parsed))
-    current = store_.star(exclude_load=load_id)
+    current = store_.star()
     ids = store_.new_ids()
+    part = f"{load_id}-{new_load_id()[:8]}"
 
     added_resources = store.new_names(current.resources, survivors.select(F.col("resource").alias("name")),
                                       ids=ids)
@@ -135,35 +138,50 @@ def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quaranti
              .select(F.col("endpoint").alias("path"), "resource_id"))
     added_endpoints = store.new_endpoints(current.endpoints, pairs, ids=ids)
     endpoints = current.endpoints.select("id", "path", "resource_id").unionByName(added_endpoints)
-
-    keyed = store.resolve_keys(survivors, resources, endpoints, countries)
-    export = F.struct(*EXPORT.names) if revise else F.lit(None)
-    keyed = checkpoint(keyed.withColumn("export", export.cast(EXPORT)))
-    new = store.insert_new_requests(keyed, current.requests)
-    replaced = None
-    if revise:
-        earlier = checkpoint(store_.exported_earlier(keyed, store.REQUEST_KEY_IDS, load_id))
-        new = new.unionByName(earlier.drop("replaced_id"))
-        replaced = earlier.select(F.col("replaced_id").alias("id"), "request_date")
-    new = ids.number(new)
-    params = new.select(F.col("id").alias("request_id"), "request_date",
-                        F.explode("parameters").alias("param_name", "param_value"))
+    store_.write(part, {"resources": added_resources, "countries": added_countries, "endpoints": added_endpoints})
+
+    keyed = checkpoint(store.resolve_keys(survivors, resources, endpoints, countries))
+    if any_order:
+        added = _changed_dates(keyed, store_, ids)
+        requests = added.drop("changed")
+        added = added.filter("changed")
+    else:
+        added = requests = ids.number(store.insert_new_requests(keyed, current.requests))
+    params = requests.select(F.col("id").alias("request_id"), "request_date",
+                             F.explode("parameters").alias("param_name", "param_value"))
     params = ids.number(params)
 
-    store_.write_load(load_id, {
-        "resources": added_resources,
-        "countries": added_countries,
-        "endpoints": added_endpoints,
-        "requests": new,
-        "parameters": params,
-        "replaced": replaced,
-    })
+    if any_order:
+        # rows of this part are seen as soon as they are written, so their keys and ids are made known first
+        for visible in (part, ANY_ORDER):
+            store_.commit(load_id, visible, ids)
+    store_.write(ANY_ORDER if any_order else part, {"parameters": params, "requests": requests})
     (load_audit_by_file(checked).withColumn("load_id", F.lit(load_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_id").parquet(os.path.join(store_.root, "_audit")))
-    store_.commit(load_id, fresh.select("file_path"), ids)
-    added = new.select(*CANONICAL_COLUMNS)
-    return LoadResult(load_id=load_id, audit=audit, rejected=rejected, added=added)
+    store_.commit(load_id, part, ids, checked.select("file_path"))
+    return LoadResult(load_id=load_id, audit=audit, rejected=rejected, added=added.select(*CANONICAL_COLUMNS))
+
+
+def _changed_dates(keyed: DataFrame, store_: RequestStore, ids: NewIds) -> DataFrame:
+    """All changeable requests of the dates that the batch changes, after the change; ``changed`` marks the batch's own.
+
+    Of a stored and a new copy the earlier export stays.
+    """
+    batch = store.insert_new_requests(keyed, store_.table("requests", without_part=ANY_ORDER))
+    batch = batch.withColumns({"export": F.struct(*EXPORT.names).cast(EXPORT), "changed": F.lit(True), "id": F.lit(None).cast("long")})
+    stored = store_.changeable(batch.select("request_date").distinct()).withColumn("changed", F.lit(False))
+    columns = [*CHANGEABLE.names, "changed"]
+    both = stored.select(*columns).unionByName(batch.select(*columns))
+    rest = F.struct(*(c for c in columns if c not in (*store.REQUEST_KEY_IDS, "id")))
+    merged = checkpoint(both.groupBy(*store.REQUEST_KEY_IDS).agg(
+        F.max("id").alias("id"), F.min_by(rest, F.struct("export", "changed")).alias("_row")).select(*store.REQUEST_KEY_IDS, "id", "_row.*"))
+    dates = broadcast_if_small(merged.filter("changed").select("request_date").distinct())
+    merged = merged.join(dates, "request_date", "left_semi")
+    numbered = merged.filter("id is not null").unionByName(ids.number(merged.filter("id is null")))
+    names = keyed.select("resource_id", "resource", "endpoint_id", "endpoint").distinct()
+    return checkpoint(numbered.join(names, ["resource_id", "endpoint_id"], "left").withColumns(
+        {"country": F.col("export.country"), "parameters": query_params(F.col("export.url_path"))}))
 
 
 def report_unreadable(unreadable: DataFrame, quarantine_dir: str, load_id: str) -> None:

@@ -2,12 +2,16 @@
 
 The request store is a folder of Parquet tables (``resources``,
 ``countries``, ``endpoints``, ``requests``, ``parameters``), optionally on
-top of a read-only base store.  Every load writes its new rows under its own
-``load_id`` partition (requests and parameters also by ``request_date``) and
-then records the load, with the staged files it consumed, in ``_loads``.
-Readers only see committed loads, so a load that fails half-way is invisible
-and re-running it (same ``load_id``) overwrites its own partitions
-(dynamic partition overwrite) instead of adding rows twice.
+top of a read-only base store.  Every attempt at a load writes its new rows
+under its own ``part`` partition (requests and parameters also by
+``request_date``) and then records the load, with the staged files it
+consumed, in ``_loads``.  Readers only see recorded parts, so what a failed
+attempt left behind is never seen and a retry starts afresh.
+
+Loads whose hits come in any order share one part, ``ANY_ORDER``.  There a
+load rewrites the dates whose requests it changes (dynamic partition
+overwrite): parameters first, then requests, so a load that failed between
+the two finds its requests still to be changed when it is repeated.
 
 The wide table is Parquet partitioned by ``year`` and ``month``.
 """
@@ -19,7 +23,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from hitlens.operators.numbering import NewIds
 from hitlens.operators.sizing import broadcast_if_small
@@ -40,23 +44,24 @@ STORE_TABLES = {
     "requests": STAR_REQUESTS,
     "parameters": STAR_PARAMETERS,
 }
-DATE_PARTITIONED = {"requests", "parameters", "replaced"}
+DATE_PARTITIONED = {"requests", "parameters"}
 LOADS_SCHEMA = StructType([
     StructField("load_id", StringType()),
+    StructField("part", StringType()),
     StructField("file_path", StringType()),
     StructField("committed_at", TimestampType()),
     StructField("next_id", LongType()),
 ])
+ANY_ORDER = "any-order"
 
-
-#: What the copy of a request was chosen by, in that order; null where no later load may replace it.
+#: What the copy of a request was chosen by, in that order; kept where a later load may bring an earlier copy.
 EXPORT = StructType([
     StructField("fetched_at", TimestampType()),
     StructField("url_path", StringType()),
     StructField("country", StringType()),
     StructField("hit_id", StringType()),
 ])
-REPLACED = StructType([StructField("id", LongType()), StructField("request_date", DateType())])
+CHANGEABLE = StructType([*STAR_REQUESTS.fields, StructField("export", EXPORT)])
 
 
 def new_load_id() -> str:
@@ -64,7 +69,7 @@ def new_load_id() -> str:
 
 
 class RequestStore:
-    """An append-only request store at ``root``, optionally over a base ``Star``."""
+    """A request store at ``root``, optionally over a base ``Star``.  One load at a time may write."""
 
     def __init__(self, spark: SparkSession, root: str, base: Star | None = None):
         self.spark = spark
@@ -78,7 +83,7 @@ class RequestStore:
         return glob_exists(self.spark, os.path.join(self._path(name), "*"))
 
     def loads(self) -> DataFrame:
-        """Committed loads and the staged files each consumed."""
+        """Committed loads, their parts and the staged files each consumed."""
         if not self._exists("_loads"):
             return self.spark.createDataFrame([], LOADS_SCHEMA)
         return self.spark.read.schema(LOADS_SCHEMA).parquet(self._path("_loads"))
@@ -86,70 +91,48 @@ class RequestStore:
     def loaded_files(self) -> DataFrame:
         return self.loads().select("file_path").filter(F.col("file_path").isNotNull()).distinct()
 
-    def _committed(self, name: str, schema: StructType, exclude_load: str | None) -> DataFrame | None:
+    def own_table(self, name: str, schema: StructType | None = None) -> DataFrame | None:
+        """Rows of committed loads for one table (None when nothing was written), with their ``part``."""
         if not self._exists(name):
             return None
-        df = self.spark.read.schema(StructType([*schema.fields, StructField("load_id", StringType())])).parquet(self._path(name))
-        committed = F.broadcast(self.loads().select("load_id").distinct())
-        df = df.join(committed, "load_id", "left_semi")
-        if exclude_load is not None:
-            df = df.filter(F.col("load_id") != F.lit(exclude_load))
-        return df.drop("load_id")
-
-    def own_table(self, name: str, exclude_load: str | None = None) -> DataFrame | None:
-        """Rows of committed loads for one table (None when nothing was written), without replaced requests."""
-        df = self._committed(name, STORE_TABLES[name], exclude_load)
-        replaced = self._committed("replaced", REPLACED, exclude_load) if name in DATE_PARTITIONED else None
-        if df is None or replaced is None:
-            return df
-        id_column = "id" if name == "requests" else "request_id"
-        return df.join(replaced.withColumnRenamed("id", id_column), [id_column, "request_date"], "left_anti").select(*df.columns)
-
-    def exported_earlier(self, batch: DataFrame, key: list[str], exclude_load: str | None = None) -> DataFrame:
-        """Rows of ``batch`` that precede the stored copy of their request by ``export``, with that copy's id as ``replaced_id``."""
-        requests = self._committed("requests", StructType([*STAR_REQUESTS.fields, StructField("export", EXPORT)]), exclude_load)
-        if requests is None:
-            return batch.withColumn("replaced_id", F.lit(None).cast("long")).where("false")
-        replaced = self._committed("replaced", REPLACED, exclude_load)
-        if replaced is not None:
-            requests = requests.join(replaced, ["id", "request_date"], "left_anti")
-        dates = broadcast_if_small(batch.select("request_date").distinct())
-        stored = requests.join(dates, "request_date", "left_semi").select(*key, F.col("export").alias("_stored"), F.col("id").alias("replaced_id"))
-        return batch.join(stored, key).where(F.col("export") < F.col("_stored")).drop("_stored")
-
-    def table(self, name: str, exclude_load: str | None = None) -> DataFrame:
-        parts = []
-        if self.base is not None:
-            parts.append(getattr(self.base, name))
-        own = self.own_table(name, exclude_load)
-        if own is not None:
-            parts.append(own)
-        if not parts:
-            return self.spark.createDataFrame([], STORE_TABLES[name])
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def star(self, exclude_load: str | None = None) -> Star:
-        """The store's current tables (base plus committed loads)."""
-        return Star(**{n: self.table(n, exclude_load) for n in STORE_TABLES})
-
-    def write_load(self, load_id: str, rows: dict[str, DataFrame]) -> None:
-        """Writes one load's new rows, replacing only that load's partitions."""
-        for name in (*STORE_TABLES, "replaced"):
-            df = rows.get(name)
-            if df is None:
-                continue
-            cols = [f.name for f in STORE_TABLES.get(name, REPLACED).fields] + (["export"] if name == "requests" else [])
-            out = df.select(*cols).withColumn("load_id", F.lit(load_id))
-            parts = ["load_id", "request_date"] if name in DATE_PARTITIONED else ["load_id"]
-            (out.hint("rebalance", *parts)
+        schema = StructType([*(schema or STORE_TABLES[name]).fields, StructField("part", StringType())])
+        committed = F.broadcast(self.loads().select("part").distinct())
+        return self.spark.read.schema(schema).parquet(self._path(name)).join(committed, "part", "left_semi")
+
+    def table(self, name: str, without_part: str | None = None) -> DataFrame:
+        """One table of the base and the committed loads."""
+        schema = STORE_TABLES[name]
+        found = self.spark.createDataFrame([], schema) if self.base is None else getattr(self.base, name)
+        own = self.own_table(name)
+        if own is None:
+            return found
+        if without_part is not None:
+            own = own.where(F.col("part") != without_part)
+        own = own.select(*schema.names)
+        return own if self.base is None else found.unionByName(own)
+
+    def star(self) -> Star:
+        """The store's current tables."""
+        return Star(**{n: self.table(n) for n in STORE_TABLES})
+
+    def changeable(self, dates: DataFrame) -> DataFrame:
+        """Requests of these dates that loads in any order may still change, with the ``export`` they come from."""
+        own = self.own_table("requests", CHANGEABLE)
+        if own is None:
+            return self.spark.createDataFrame([], CHANGEABLE)
+        return own.where(F.col("part") == ANY_ORDER).select(*CHANGEABLE.names).join(broadcast_if_small(dates), "request_date", "left_semi")
+
+    def write(self, part: str, rows: dict[str, DataFrame]) -> None:
+        """Writes rows under a part, in the given order of tables; of dated tables, the part's rows of the same dates are replaced."""
+        for name, df in rows.items():
+            schema = CHANGEABLE if name == "requests" and "export" in df.columns else STORE_TABLES[name]
+            parts = ["part", "request_date"] if name in DATE_PARTITIONED else ["part"]
+            (df.select(*schema.names).withColumn("part", F.lit(part)).hint("rebalance", *parts)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*parts).parquet(self._path(name)))
 
     def new_ids(self) -> NewIds:
-        """Ids for the next load's rows, above all that the store and its base hold (one writer at a time).
+        """Ids for the next load's rows, above all that the store and its base hold.
 
         The base's ids are read once, at the first load; then the log knows how far they go.
         """
@@ -159,16 +142,13 @@ class RequestStore:
         tables = [] if self.base is None else [df.select("id") for df in self.base.tables().values()]
         return NewIds(max((NewIds.above(df).first for df in tables), default=1))
 
-    def commit(self, load_id: str, files: DataFrame | None = None, ids: NewIds | None = None) -> None:
-        """Records the load, the staged files it consumed and how far its ids go as committed."""
+    def commit(self, load_id: str, part: str, ids: NewIds, files: DataFrame | None = None) -> None:
+        """Makes a part visible and records how far its ids go and, with ``files``, which staged files are done."""
         if files is None:
-            marks = self.spark.createDataFrame([(load_id, None)], "load_id string, file_path string")
-        else:
-            marks = files.select(F.lit(load_id).alias("load_id"), "file_path").distinct()
-        marks = (marks.withColumn("committed_at", F.current_timestamp())
-                 .withColumn("next_id", F.lit(ids and ids.next).cast("long")))
-        (marks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_id").parquet(self._path("_loads")))
+            files = self.spark.createDataFrame([(None,)], "file_path string")
+        marks = files.select("file_path").distinct().select(
+            F.lit(load_id).alias("load_id"), F.lit(part).alias("part"), "file_path", F.current_timestamp().alias("committed_at"), F.lit(ids.next).cast("long").alias("next_id"))
+        marks.coalesce(1).write.mode("append").parquet(self._path("_loads"))
 
 
 def write_requests(requests: DataFrame, path: str) -> DataFrame:

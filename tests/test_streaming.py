@@ -111,3 +111,38 @@ def test_the_earlier_export_stays_in_any_order_of_files(spark, tmp_path, order):
     (row,) = load.canonical_requests(target).collect()
     assert (row.country, row.parameters) == ("Early", {"q": "x", "n": "1"})
     assert target.star().parameters.count() == 2
+
+
+def test_a_retry_with_fewer_dates_leaves_nothing_of_the_failed_load(spark, tmp_path):
+    inbox, quarantine = str(tmp_path / "inbox"), str(tmp_path / "quarantine")
+    day = os.path.join(inbox, "2025", "03", "01", "APP")
+    write(os.path.join(day, "a.json"), [hit(1)])
+    write(os.path.join(day, "b.json"), [hit(2, day="2025-01-15")])
+    target = RequestStore(spark, str(tmp_path / "store"), base=empty_base(spark))
+    os.makedirs(target.root)
+    with open(os.path.join(target.root, "_audit"), "w") as f:  # the load fails after its requests are written
+        f.write("not a folder")
+    with pytest.raises(Exception):
+        load.load_staged_requests(spark, inbox, target, quarantine, "again")
+    assert target.table("requests").isEmpty()
+    os.remove(os.path.join(target.root, "_audit"))
+    os.remove(os.path.join(day, "b.json"))
+    load.load_staged_requests(spark, inbox, target, quarantine, "again")
+    assert len(canonical(target)) == 1 and target.star().parameters.count() == 2
+
+
+def test_a_streamed_batch_that_failed_halfway_is_completed(spark, tmp_path):
+    inbox, quarantine, progress = (str(tmp_path / name) for name in ("inbox", "quarantine", "progress"))
+    target = RequestStore(spark, str(tmp_path / "store"), base=empty_base(spark))
+    os.makedirs(target.root)
+    blocked = os.path.join(target.root, "requests")
+    with open(blocked, "w") as f:  # parameters are written before requests
+        f.write("not a folder")
+    write(os.path.join(inbox, "2025", "03", "01", "APP", "a.json"), [hit(i) for i in range(4)])
+    with pytest.raises(StreamingQueryException):
+        ingest_stream(spark, inbox, target, progress, quarantine).awaitTermination()
+    os.remove(blocked)
+    ingest_stream(spark, inbox, target, progress, quarantine).awaitTermination()
+    star = target.star()
+    assert star.requests.count() == 4 and star.endpoints.count() == 1
+    assert star.parameters.count() == 8 == star.parameters.join(star.requests.select(star.requests.id.alias("request_id")), "request_id").count()
