@@ -608,15 +608,23 @@ def write_wide(spark: SparkSession, root: str) -> DataFrame:
 SYNC_AS_OF = AS_OF + " 00:00:00"
 
 
+def _wide_table(spark: SparkSession, root: str, path: str) -> WideTable:
+    """A wide table at ``path`` that starts with the given rows."""
+    ensure_utc(spark)
+    table = WideTable(spark, path)
+    table.overwrite(read_table(spark, root, "wide_requests"))
+    return table
+
+
 def sync_recent_to_wide(spark: SparkSession, root: str) -> DataFrame:
     """The scheduled sync: the store's last 30 days merged into the wide table."""
-    table = WideTable(spark, fresh_dir(spark, "wide-recent"), base=read_table(spark, root, "wide_requests"))
+    table = _wide_table(spark, root, fresh_dir(spark, "wide-recent"))
     return sync.sync_store_to_wide(_star(spark, root), table, SYNC_AS_OF, 30).merged
 
 
 def sync_all_to_wide(spark: SparkSession, root: str) -> DataFrame:
     """Backfill: the whole store merged into the wide table."""
-    table = WideTable(spark, fresh_dir(spark, "wide-all"), base=read_table(spark, root, "wide_requests"))
+    table = _wide_table(spark, root, fresh_dir(spark, "wide-all"))
     return sync.sync_store_to_wide(_star(spark, root), table, SYNC_AS_OF, None).merged
 
 
@@ -627,7 +635,7 @@ def sync_files_to_wide(spark: SparkSession, root: str) -> DataFrame:
     day = "2025-06-30"
     load.export_routed_hits(web, ftp, rules, os.path.join(work, "staging"), AS_OF, 1,
                             work_dir=os.path.join(work, "staging-write"))
-    table = WideTable(spark, os.path.join(work, "wide"), base=read_table(spark, root, "wide_requests"))
+    table = _wide_table(spark, root, os.path.join(work, "wide"))
     return sync.sync_files_to_wide(spark, os.path.join(work, "staging"), table, day, SYNC_AS_OF).merged
 
 

@@ -3,8 +3,8 @@
 Three feeds: the store's recent requests, the whole store (backfill) and one
 day of staged files (which keep the query string in ``endpoint``).  Each
 merges ``synced_at``-stamped rows per event fingerprint into the current
-``WideTable``, the latest row winning.  Only months the merge changes are read
-in full and rewritten.  No row cap and no paging: one job per sync.
+``WideTable``, the latest row winning.  Only months that get new rows are read
+and rewritten.  No row cap and no paging: one job per sync.
 """
 
 from __future__ import annotations
@@ -39,11 +39,9 @@ class SyncResult:
 
 
 def _merge(table: WideTable, rows: DataFrame, rejected: int = 0) -> SyncResult:
-    copied = rows.count()
-    if copied:
-        table.merge(rows)
-    current = table.read()
-    return SyncResult(wide.dedup_wide_latest(current).select(*MERGED_COLUMNS), copied, current.count(), rejected)
+    table.merge(rows)
+    current = table.read()  # months that no sync has touched may still hold copies
+    return SyncResult(wide.dedup_wide_latest(current).select(*MERGED_COLUMNS), rows.count(), current.count(), rejected)
 
 
 def sync_store_to_wide(star: Star, table: WideTable, synced_at, days: int | None = None) -> SyncResult:

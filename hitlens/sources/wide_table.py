@@ -1,84 +1,54 @@
-"""The current wide table: months that syncs rewrote, on top of the rows from before.
+"""The current wide table: a Parquet folder partitioned by the month of the request's instant.
 
-Every sync writes the months it changes to a new folder and then lists them in
-``_months``.  Readers take each month's folder listed last, so the other months keep
-their files, the next sync finds the table as the last one left it, and a sync that
-fails half-way changes nothing.  Replaced folders are kept; nothing reads them any more.
+Copies of one event share the instant, so they always meet in one partition.  A sync reads
+only the months that get new rows, merges them and overwrites these partitions; the merged
+rows are checkpointed first, so the write can be repeated.  Readers take the folder as it is.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from hitlens.operators import wide
 from hitlens.schemas import WIDE_REQUESTS
 from hitlens.session import checkpoint
 from hitlens.sources.staging import glob_exists
-from hitlens.sources.stores import write_wide
 
-MONTHS = "month int, number int, folder string"
+PARTITION = "instant_month"
 
 
-def month_of(date: str = "request_date") -> Column:
-    """``year * 100 + month``; 0 without a date."""
-    return F.coalesce(F.year(date) * 100 + F.month(date), F.lit(0))
+def with_month(rows: DataFrame) -> DataFrame:
+    """The wide columns and ``instant_month``: year * 100 + month, or 0 without an instant."""
+    month = F.year("request_timestamp") * 100 + F.month("request_timestamp")
+    return rows.select(*wide.WIDE_COLUMNS, F.coalesce(month, F.lit(0)).cast("int").alias(PARTITION))
 
 
 class WideTable:
-    """The wide table at ``root``, on top of the rows of ``base``.  One sync at a time may write."""
+    """The wide table at ``path``.  One sync at a time may write."""
 
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.root = root
-        self.base = base
-
-    def _months(self) -> dict[int, tuple[int, str | None]]:
-        """Each rewritten month's last sync number and folder (None: no row is left); one entry for each calendar month."""
-        log = os.path.join(self.root, "_months")
-        if not glob_exists(self.spark, os.path.join(log, "*.parquet")):
-            return {}
-        last = self.spark.read.schema(MONTHS).parquet(log).groupBy("month").agg(F.max(F.struct("number", "folder")).alias("last"))
-        return {r.month: (r.last.number, r.last.folder) for r in last.collect()}
-
-    def read(self, months: set[int] | None = None) -> DataFrame:
-        """The rows of the given months, or of all; two syncs' copies of one event are merged, those in ``base`` may not be."""
-        current = self._months()
-        folders = [folder for month, (_, folder) in sorted(current.items()) if folder and (months is None or month in months)]
-        rows = self.spark.read.schema(WIDE_REQUESTS).parquet(*folders) if folders else self.spark.createDataFrame([], WIDE_REQUESTS)
-        if self.base is None or (months is not None and months <= current.keys()):
-            return rows
-        kept = self.base.select(*wide.WIDE_COLUMNS).where(~month_of().isin(list(current)))
-        return rows.unionByName(kept if months is None else kept.where(month_of().isin(list(months))))
-
-    def merge(self, new_rows: DataFrame) -> set[int]:
-        """Merges new rows into the table; returns the months it rewrote, as ``year * 100 + month``.
-
-        Rows of one event share the instant.  So only months that get a new row, or hold a
-        row of the same instant as a new one, are read in full and written.
-        """
+        self.path = path
+
+    def read(self, months: list[int] | None = None) -> DataFrame:
+        """The rows of the given months of the instant (year * 100 + month), or of all; only their files are read."""
+        schema = StructType([*WIDE_REQUESTS.fields, StructField(PARTITION, IntegerType())])
+        if not glob_exists(self.spark, f"{self.path}/{PARTITION}=*"):
+            return self.spark.createDataFrame([], WIDE_REQUESTS)
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        return (rows if months is None else rows.where(F.col(PARTITION).isin(months))).select(*wide.WIDE_COLUMNS)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replaces the months that occur in ``rows``; sorted files let resource and endpoint filters skip row groups."""
+        (with_month(rows).hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, "resource", "endpoint")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(self.path))
+
+    def merge(self, new_rows: DataFrame) -> list[int]:
+        """Merges new rows into the table, the latest copy of an event winning; returns the months it rewrote."""
         new_rows = checkpoint(new_rows.select(*wide.WIDE_COLUMNS))
-        ends = new_rows.agg(*(F.unix_micros(end("request_timestamp")) for end in (F.min, F.max))).first()
-        if new_rows.isEmpty():
-            return set()
-        dated = self.read().select("request_timestamp", "request_date")
-        if ends[0] is not None:
-            dated = dated.where(F.col("request_timestamp").between(*(F.timestamp_micros(F.lit(end)) for end in ends)))
-        shared = dated.join(new_rows.select("request_timestamp").distinct(), "request_timestamp", "left_semi")
-        months = {r.month for r in new_rows.select(month_of().alias("month")).union(shared.select(month_of())).distinct().collect()}
-        merged = wide.dedup_wide_latest(self.read(months).unionByName(new_rows))
-        self._publish(merged, months)
+        months = [r[PARTITION] for r in with_month(new_rows).select(PARTITION).distinct().sort(PARTITION).collect()]  # calendar months
+        if months:
+            self.overwrite(checkpoint(wide.dedup_wide_latest(self.read(months).unionByName(new_rows))))
         return months
-
-    def _publish(self, merged: DataFrame, months: set[int]) -> None:
-        number = 1 + max((number for number, _ in self._months().values()), default=0)
-        path = os.path.join(self.root, f"sync-{number}-{uuid.uuid4().hex[:8]}")
-        dated = merged.withColumns({"year": F.floor(month_of() / 100).cast("int"), "month": month_of() % 100})
-        written = write_wide(dated.select(*wide.WIDE_COLUMNS, "year", "month"), path)
-        filled = {r.year * 100 + r.month for r in written.select("year", "month").distinct().collect()}
-        folder = lambda month: os.path.join(path, f"year={month // 100}", f"month={month % 100}") if month in filled else None
-        listed = self.spark.createDataFrame([(month, number, folder(month)) for month in sorted(months)], MONTHS)
-        listed.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_months"))

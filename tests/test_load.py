@@ -84,7 +84,9 @@ def test_sync_all_and_compaction(spark, sf_tiny):
     star = read_star(spark, sf_tiny)
     existing = read_table(spark, sf_tiny, "wide_requests")
     out = fresh_dir(spark, "test-wide")
-    result = sync.sync_store_to_wide(star, WideTable(spark, out, existing), "2025-07-01 00:00:00")
+    table = WideTable(spark, out)
+    table.overwrite(existing)
+    result = sync.sync_store_to_wide(star, table, "2025-07-01 00:00:00")
     merged = result.merged
     assert result.copied == star.requests.count()
     fingerprints = merged.select(wide.fingerprint_columns()).distinct().count()
@@ -103,40 +105,39 @@ def test_route_counts_add_up(spark, sf_tiny):
     assert total == routed.count() == per_resource
 
 
-def test_sync_rewrites_the_month_of_a_replaced_row(spark, tmp_path):
+def test_a_row_dated_in_another_month_is_replaced(spark, tmp_path):
     import datetime as dt
 
     from hitlens import schemas
 
     t = dt.datetime(2025, 3, 31, 23, 0, 0)
+    row = lambda date, country, synced: (date, t, "APP", "/a", country, "{}", synced)
+    table = WideTable(spark, str(tmp_path / "wide"))
     # made-up wide rows: the old copy is dated in March, the new one in April
-    existing = spark.createDataFrame(
-        [(dt.date(2025, 3, 31), t, "APP", "/a", "X", "{}", dt.datetime(2025, 4, 1))], schemas.WIDE_REQUESTS)
-    new = spark.createDataFrame(
-        [(dt.date(2025, 4, 1), t, "APP", "/a", "Y", "{}", dt.datetime(2025, 5, 1))], schemas.WIDE_REQUESTS)
-    out = str(tmp_path / "wide")
-    table = WideTable(spark, out, existing)
-    assert table.merge(new) == {202503, 202504}
-    assert [(r.request_date, r.country) for r in WideTable(spark, out, existing).read().collect()] == [(dt.date(2025, 4, 1), "Y")]
+    table.overwrite(spark.createDataFrame([row(dt.date(2025, 3, 31), "X", dt.datetime(2025, 4, 1))], schemas.WIDE_REQUESTS))
+    new = spark.createDataFrame([row(dt.date(2025, 4, 1), "Y", dt.datetime(2025, 5, 1))], schemas.WIDE_REQUESTS)
+    assert table.merge(new) == [202503]
+    assert [(r.request_date, r.country) for r in table.read().collect()] == [(dt.date(2025, 4, 1), "Y")]
 
 
 def test_syncs_follow_each_other_and_leave_other_months(spark, sf_tiny, tmp_path):
     existing = read_table(spark, sf_tiny, "wide_requests")
-    star, out = read_star(spark, sf_tiny), str(tmp_path / "wide")
+    star, table = read_star(spark, sf_tiny), WideTable(spark, str(tmp_path / "wide"))
+    table.overwrite(existing)
+    before = set(table.read().inputFiles())
     for day in ("2025-06-30 00:00:00", "2025-07-01 00:00:00"):
-        result = sync.sync_store_to_wide(star, WideTable(spark, out, existing), day, 3)
+        result = sync.sync_store_to_wide(star, table, day, 3)
         assert result.copied > 0
-    files = {os.path.dirname(f) for f in WideTable(spark, out).read().inputFiles()}
-    assert len(files) == 1 and files.pop().endswith("year=2025/month=6")
+    assert {f.split("instant_month=")[1][:6] for f in before ^ set(table.read().inputFiles())} == {"202506"}
 
     # the same rows merged in one go
     copies = [wide.store_to_wide(store.denormalize_star(star, filters.filter_since(star.requests, day, 3)), day)
               for day in ("2025-06-30 00:00:00", "2025-07-01 00:00:00")]
     once = wide.dedup_wide_latest(existing.unionByName(copies[0]).unionByName(copies[1])).select(*sync.MERGED_COLUMNS)
     assert result.merged.exceptAll(once).isEmpty() and once.exceptAll(result.merged).isEmpty()
-    before = WideTable(spark, out, existing).read().count()
-    assert sync.sync_store_to_wide(star, WideTable(spark, out, existing), "2030-01-01 00:00:00", 1).copied == 0
-    assert WideTable(spark, out, existing).read().count() == before
+    count = table.read().count()
+    assert sync.sync_store_to_wide(star, table, "2030-01-01 00:00:00", 1).copied == 0
+    assert table.read().count() == count
 
 
 def test_one_day_of_files_joins_the_wide_table(spark, sf_tiny):
