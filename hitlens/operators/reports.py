@@ -137,6 +137,24 @@ def earliest_since(requests: DataFrame, cutoff, n: int = 500_000) -> DataFrame:
                       "id", "request_timestamp")
 
 
+def missing_days(requests: DataFrame, resources: DataFrame) -> DataFrame:
+    """Runs of days without requests of a resource, between the first and last request date of all.
+
+    A resource without any request misses the whole span; an empty store gives no rows.
+    Only the distinct (resource, date) pairs are sorted.
+    """
+    span = requests.agg(F.min("request_date").alias("first"), F.max("request_date").alias("last")).where("first is not null")
+    edges = resources.select(F.col("name").alias("resource")).distinct().join(F.broadcast(span)).select(
+        "resource", F.explode(F.array(F.date_sub("first", 1), F.date_add("last", 1))).alias("day"))
+    present = (requests.select("resource_id", F.col("request_date").alias("day")).distinct()
+               .join(_names(resources, "resource_id", "resource"), "resource_id").select("resource", "day").distinct())
+    following = F.lead("day").over(Window.partitionBy("resource").orderBy("day"))
+    return (edges.unionByName(present).withColumn("next", following)
+            .select("resource", F.date_add("day", 1).alias("first_day"), F.date_sub("next", 1).alias("last_day"),
+                    (F.datediff("next", "day") - 1).cast("long").alias("days"))
+            .where("days > 0"))
+
+
 def list_resources(resources: DataFrame) -> DataFrame:
     """Resource names in binary ascending order."""
     return resources.select("name").distinct().orderBy("name")

@@ -51,6 +51,16 @@ def rules_table(rules: DataFrame) -> DataFrame:
     )
 
 
+def flatten_config(config: DataFrame) -> DataFrame:
+    """The flat rules of a nested routing configuration, one row per endpoint pattern.
+
+    ``config`` has ``resources``: an array of (name, destination-host, endpoints),
+    endpoints being an array of patterns.  Resources without patterns give no rule.
+    """
+    resources = config.select(F.inline("resources"))
+    return resources.select(F.col("name").alias("resource_name"), F.col("`destination-host`").alias("destination_host"), F.explode("endpoints").alias("pattern"))
+
+
 def _web_rows(web: DataFrame) -> DataFrame:
     cols = set(web.columns)
     country = F.col("country_name") if "country_name" in cols else F.col("geo.country_name")
@@ -105,23 +115,54 @@ def _ftp_by_rule(ftp_rows: DataFrame, rules: DataFrame, limit: int) -> DataFrame
 def _ftp_shuffled_match(hits: DataFrame, phrases: DataFrame) -> DataFrame:
     """FTP phrase matching without a broadcast, for rule sets past the bound.
 
-    Each file phrase is cut into its word suffixes; a rule matches when one
-    suffix starts with the rule phrase.  Suffixes and rules are equi-joined on
-    their first ``k`` characters (``k`` = the shortest rule phrase), so the
-    join shuffles on that key.  Returns one row per (input row ``_row``,
-    rule); several matching suffixes of one hit count once.
+    Each file phrase is cut into its word suffixes, and each suffix to every
+    length that a rule phrase has.  A rule matches when one of these texts
+    equals its phrase, so the join is on whole phrases and only true matches
+    share a key.  Returns one row per (input row ``_row``, rule); several
+    matching places in one hit count once.
     """
-    k = phrases.agg(F.min(F.length("_phrase"))).first()[0]
-    words = F.filter(F.split(F.substring(F.col("_file_phrase"), 2, 1 << 30), " "), lambda w: w != "")
-    suffixes = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1))),
-        lambda i: F.concat(F.lit(" "), F.array_join(F.slice(words, i, F.size(words)), " ")))
+    lengths = [r.length for r in phrases.select(F.length("_phrase").alias("length")).distinct().sort("length").collect()]  # at most a path's length
+    at_word = F.filter(F.sequence(F.lit(1), F.length("_file_phrase")), lambda i: F.substring(F.col("_file_phrase"), i, F.lit(1)) == " ")
+    cuts = F.flatten(F.transform(at_word, lambda i: F.transform(
+        F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: F.substring(F.col("_file_phrase"), i, n))))
     exploded = (hits.withColumn("_row", F.monotonically_increasing_id())
-                .withColumn("_suffix", F.explode(suffixes))
-                .withColumn("_key", F.substring("_suffix", 1, k)))
-    rules = phrases.withColumn("_key", F.substring("_phrase", 1, k))
-    joined = exploded.join(rules, "_key").filter(F.col("_suffix").startswith(F.col("_phrase")))
-    return joined.dropDuplicates(["_row", "resource", "pattern"]).drop("_suffix", "_key")
+                .withColumn("_phrase", F.explode(F.array_distinct(cuts))))
+    return exploded.join(phrases, "_phrase")
+
+
+def unrouted_hits(web: DataFrame, ftp: DataFrame, rules: DataFrame, limit: int = MAX_BROADCAST_RULES) -> DataFrame:
+    """The web and FTP hits that no rule matches, with the columns of routed hits but the resource."""
+    w = _web_rows(web)
+    web_rules = rules_table(rules).filter(F.col("kind") != "ftp").groupBy(F.lower("host").alias("_rule_host")).agg(
+        F.collect_list(F.struct("kind", "prefix")).alias("_rules"))
+    web_rules, _ = _maybe_broadcast(web_rules, limit)
+    match = F.exists(web_rules["_rules"], lambda r: (r["kind"] == "host") | w["url_path"].startswith(r["prefix"]))
+    web_left = w.join(web_rules, (F.lower(w["host"]) == web_rules["_rule_host"]) & match, "left_anti")
+
+    phrases = (rules_table(rules).filter(F.col("kind") == "ftp")
+               .select(phrase_text(F.col("prefix")).alias("_phrase")).filter(F.col("_phrase") != " ").distinct())
+    f = _ftp_rows(ftp).withColumn("_file_phrase", phrase_text(F.col("file_name")))
+    if fits(phrases, limit):
+        ftp_left = f.join(F.broadcast(phrases), F.col("_file_phrase").contains(F.col("_phrase")), "left_anti")
+    else:
+        matched = _ftp_shuffled_match(f.select("_file_phrase").distinct(), phrases).select("_file_phrase").distinct()
+        ftp_left = f.join(matched, "_file_phrase", "left_anti")
+    return web_left.unionByName(ftp_left.drop("_file_phrase"))
+
+
+def unrouted_traffic(web: DataFrame, ftp: DataFrame, rules: DataFrame, limit: int = MAX_BROADCAST_RULES) -> DataFrame:
+    """Distinct hits that no rule matches, per source, host and path section.
+
+    Hosts are in lower case and null for FTP, where rules ignore them.  A
+    section is the path up to its second slash (FTP: its fourth), case kept,
+    or the whole path; web paths end at their query.  Nulls form groups too.
+    """
+    left = unrouted_hits(web, ftp, rules, limit)
+    is_web = F.col("source") == "web"
+    path = F.when(is_web, F.substring_index("url_path", "?", 1)).otherwise(F.col("file_name"))
+    section = lambda slashes: F.coalesce(F.nullif(F.regexp_extract(path, "^(?:[^/]*/){%d}" % slashes, 0), F.lit("")), path)
+    return (left.groupBy("source", F.when(is_web, F.lower("host")).alias("host"), F.when(is_web, section(2)).otherwise(section(4)).alias("section"))
+            .agg(F.count_distinct("hit_id").alias("hits")))
 
 
 def route_host(web: DataFrame, rules: DataFrame, limit: int = MAX_BROADCAST_RULES) -> DataFrame:

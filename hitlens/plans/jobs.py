@@ -156,6 +156,11 @@ def latest_hits(spark: SparkSession, root: str) -> DataFrame:
     return hits.latest_hits(hits.filter_lookback_days(web, AS_OF, FULL_SPAN_DAYS), 5000)
 
 
+def unrouted_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Hits that no rule matches, per host and path section: applications not yet tracked, and rules that miss."""
+    return routing.unrouted_traffic(*_hits(spark, root))
+
+
 def stage_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Routed hits per resource and export delay in days."""
     return hits.export_delay(_routed(spark, root))
@@ -490,6 +495,12 @@ def earliest_since(spark: SparkSession, root: str) -> DataFrame:
     return reports.earliest_since(_star(spark, root).requests, "2025-01-01 00:00:00", 500_000)
 
 
+def missing_days(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of days on which a resource has no stored requests: exports and loads to run again."""
+    s = _star(spark, root)
+    return reports.missing_days(s.requests, s.resources)
+
+
 def list_resources(spark: SparkSession, root: str) -> DataFrame:
     """Resource names in order, as the search form offers them."""
     return reports.list_resources(_star(spark, root).resources)
