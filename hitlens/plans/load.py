@@ -30,7 +30,7 @@ from hitlens.operators import parsing, routing, store
 from hitlens.operators.numbering import NewIds
 from hitlens.operators.sizing import broadcast_if_small
 from hitlens.session import checkpoint
-from hitlens.sources.staging import glob_exists, read_staging_tree, routed_from_staged, write_staging
+from hitlens.sources.staging import glob_exists, read_staging_tree, routed_from_staged, set_aside, with_tree_columns, write_staging
 from hitlens.sources.stores import ANY_ORDER, CHANGEABLE, EXPORT, RequestStore, new_load_id
 
 UNREADABLE = "_unreadable"
@@ -100,6 +100,7 @@ class LoadResult:
     audit: DataFrame
     rejected: DataFrame
     added: DataFrame
+    added_by_folder: DataFrame
 
 
 def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quarantine_dir: str,
@@ -160,7 +161,10 @@ def merge_staged(staged: DataFrame, store_: RequestStore, load_id: str, quaranti
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_id").parquet(os.path.join(store_.root, "_audit")))
     store_.commit(load_id, part, ids, checked.select("file_path"))
-    return LoadResult(load_id=load_id, audit=audit, rejected=rejected, added=added.select(*CANONICAL_COLUMNS))
+    hit = ["hit_id", "resource", "fetched_at"]
+    origin = checked.groupBy(*hit).agg(F.min("folder_date").alias("folder_date"))
+    by_folder = added.select(*hit).join(origin, hit).groupBy("folder_date", "resource").agg(F.count(F.lit(1)).alias("new_requests"))
+    return LoadResult(load_id=load_id, audit=audit, rejected=rejected, added=added.select(*CANONICAL_COLUMNS), added_by_folder=by_folder)
 
 
 def _changed_dates(keyed: DataFrame, store_: RequestStore, ids: NewIds) -> DataFrame:
@@ -181,7 +185,7 @@ def _changed_dates(keyed: DataFrame, store_: RequestStore, ids: NewIds) -> DataF
     numbered = merged.filter("id is not null").unionByName(ids.number(merged.filter("id is null")))
     names = keyed.select("resource_id", "resource", "endpoint_id", "endpoint").distinct()
     return checkpoint(numbered.join(names, ["resource_id", "endpoint_id"], "left").withColumns(
-        {"country": F.col("export.country"), "parameters": query_params(F.col("export.url_path"))}))
+        {c: F.col(f"export.{c}") for c in ("country", "hit_id", "fetched_at")} | {"parameters": query_params(F.col("export.url_path"))}))
 
 
 def report_unreadable(unreadable: DataFrame, quarantine_dir: str, load_id: str) -> None:
@@ -214,6 +218,32 @@ def load_staged_requests(spark: SparkSession, staging_root: str, store_: Request
     return merge_staged(staged, store_, load_id, quarantine_dir)
 
 
+def load_and_set_aside(spark: SparkSession, staging_root: str, processed_root: str, store_: RequestStore, quarantine_dir: str) -> DataFrame:
+    """Loads the staging area, then moves the loaded files to the processed area.
+
+    Files move after their requests are committed.  What a run that stopped in
+    between left behind is known as loaded, so the next run only moves it.  Files
+    that can't be read are listed in the quarantine folder and stay; they
+    load once they are repaired.
+
+    Returns one row per folder that held files at the start: folder_date, resource,
+    ``outcome`` (``failed`` if a file couldn't be read, else ``processed``), the
+    ``hits`` loaded and the ``new_requests`` they added.
+    """
+    set_aside(spark, staging_root, processed_root, store_.loaded_files())
+    load_id = new_load_id()
+    result = load_staged_requests(spark, staging_root, store_, quarantine_dir, load_id)
+    unreadable = with_tree_columns(spark.read.schema("file_path string, reason string, load_id string")
+                                   .parquet(os.path.join(quarantine_dir, UNREADABLE)).filter(F.col("load_id") == load_id))
+    folder = ["folder_date", "resource"]
+    failed = unreadable.groupBy(*folder).agg(F.lit("failed").alias("outcome"))
+    report = checkpoint(
+        result.audit.select(*folder, F.col("accepted").alias("hits")).join(failed, folder, "full").join(result.added_by_folder, folder, "left")
+        .select(*folder, F.coalesce("outcome", F.lit("processed")).alias("outcome"), *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("hits", "new_requests"))))
+    set_aside(spark, staging_root, processed_root, store_.loaded_files())
+    return report
+
+
 def canonical_requests(store_: RequestStore) -> DataFrame:
     """The whole store as one row per request: names, country and parameter map."""
     return store.denormalize_star(store_.star()).select(*CANONICAL_COLUMNS)

@@ -117,15 +117,47 @@ def _move_tree(spark: SparkSession, work_dir: str, root: str) -> list[str]:
                 for r in _children(fs, d):
                     parts = [unquote(p.getName().split("=", 1)[1]) for p in (y, m, d, r)]
                     target = Path(os.path.join(root, *parts))
-                    fs.mkdirs(target)
-                    for f in _children(fs, r):
-                        if f.getName().endswith(".json"):
-                            fs.rename(f, Path(target, f.getName()))
+                    _move_folder(fs, r, target, [f.getName() for f in _children(fs, r) if f.getName().endswith(".json")])
                     moved.append(target.toString())
     fs.delete(src_root, True)
     return moved
 
 
+def _move_folder(fs, folder, target, names: list[str], whole: bool = True) -> None:
+    """Moves files of a folder to another one: by a single rename if that is new and the ``whole`` folder moves."""
+    if whole and not fs.exists(target):
+        fs.mkdirs(target.getParent())
+        moves = [(folder, target)]
+    else:
+        fs.mkdirs(target)
+        moves = [(folder.suffix(f"/{name}"), target.suffix(f"/{name}")) for name in names]
+    for source, goal in moves:
+        if not fs.rename(source, goal):
+            raise OSError(f"could not move {source.toString()} to {goal.toString()}")
+
+
+def set_aside(spark: SparkSession, root: str, processed: str, loaded: DataFrame) -> int:
+    """Moves the tree's files whose ``file_path`` is in ``loaded`` to ``processed``, keeping their relative paths.
+
+    Folders whose files are all loaded move as one.  Returns the number of
+    files moved.  It can be repeated at any time: files that an interrupted run left behind move then.
+    """
+    pattern = os.path.join(root, TREE_GLOB)
+    if not glob_exists(spark, pattern):
+        return 0
+    files = spark.read.format("binaryFile").load(pattern).select("path", "_metadata.file_path")
+    done = files.join(loaded.select("file_path", F.lit(True).alias("done")).distinct(), "file_path", "left")
+    folders = done.groupBy(F.regexp_replace("path", "/[^/]+$", "").alias("folder")).agg(
+        F.count_if(F.col("done").isNull()).alias("left"), F.sort_array(F.collect_list(F.when(F.col("done"), F.substring_index("path", "/", -1)))).alias("names"))
+    count = 0
+    for r in folders.filter(F.size("names") > 0).toLocalIterator():
+        fs, folder, jvm = _fs(spark, r.folder)
+        target = jvm.org.apache.hadoop.fs.Path(os.path.join(processed, *r.folder.split("/")[-4:]))
+        _move_folder(fs, folder, target, r.names, whole=not r.left)
+        count += len(r.names)
+    return count
+
+
 # ------------------------------------------------------------------ reading
 
 
