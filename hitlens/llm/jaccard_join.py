@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitlens.llm import keyfilter
@@ -197,13 +197,13 @@ def _connected_sets(texts: DataFrame, sketches: DataFrame, store: Callable[[Data
             at = keyfilter.maybe_present(shared, code)
             yield pa.RecordBatch.from_arrays([_long(code[at]), _long(ids[row[at]])], ["signature", "id"])
 
-    found = store(texts.mapInArrow(shared_signatures, "signature long, id long").distinct())
-    # similar sets share many signatures; of those with the same members, told by count and two checksums, one is enough
-    same = ("hub", "sets", "total", "parity")
-    hubs = found.groupBy("signature").agg(
-        F.min("id").alias("hub"), F.count("*").alias("sets"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("total"), F.bit_xor("id").alias("parity"))
-    hubs = hubs.where("sets > 1").groupBy(*same).agg(F.min("signature").alias("signature")).select("signature", "hub")
-    members = store(found.join(hubs, "signature"))
+    # one shuffle by signature serves to drop repeats and to describe each signature's members
+    found = texts.mapInArrow(shared_signatures, "signature long, id long").repartition("signature").distinct()
+    own = Window.partitionBy("signature")
+    found = store(found.select("signature", "id", F.min("id").over(own).alias("hub"), F.count("*").over(own).alias("sets"), F.bit_xor("id").over(own).alias("parity")).where("sets > 1"))
+    # similar sets share many signatures; of those with the same members, told by the least, the count and a checksum, one is enough
+    kept = found.groupBy("hub", "sets", "parity").agg(F.min("signature").alias("signature")).select("signature")
+    members = store(found.select("signature", "id", "hub").join(kept, "signature"))
 
     def links_among(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are similar; only the sets in them leave the scan of the texts."""
