@@ -3,7 +3,8 @@
 Every node hands its larger neighbours to its smallest one, then every node hands its
 smaller neighbours to the smallest of them.  Both steps keep the components and turn
 them into stars in about as many rounds as the logarithm of their size.  Nodes with
-very many links are aggregated before the shuffle, and nothing is held in one task.
+very many links are aggregated before the shuffle that finds their smallest neighbour; the
+join that follows streams a node's links through one task unless adaptive execution splits it.
 """
 
 from __future__ import annotations
