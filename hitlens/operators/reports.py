@@ -14,6 +14,7 @@ from hitlens.functions.paths import ontology_id
 from hitlens.functions.timestamps import days_before
 from hitlens.operators.sizing import broadcast_if_small
 from hitlens.operators.topk import top_k_per_group
+from hitlens.session import checkpoint
 from hitlens.sources.tables import Star
 
 
@@ -128,13 +129,23 @@ def table_extent(requests: DataFrame) -> DataFrame:
 def earliest_since(requests: DataFrame, cutoff, n: int = 500_000) -> DataFrame:
     """The ``n`` oldest requests after ``cutoff``, by instant then id, ranked 1..n.
 
-    A top-k: ``orderBy().limit()`` keeps ``n`` rows per task before the merge.
+    Counts per minute tell where each minute's ranks begin and which minutes are
+    needed at all.  Only those are read again, and each is sorted on its own, so no
+    task holds all ``n`` rows.
     """
-    top = (requests.filter(F.col("request_timestamp") > F.to_timestamp(F.lit(str(cutoff))))
-           .orderBy("request_timestamp", "id").limit(int(n))
-           .select("id", "request_timestamp"))
-    return top.select(F.row_number().over(Window.orderBy("request_timestamp", "id")).cast("long").alias("rank"),
-                      "id", "request_timestamp")
+    minute = F.date_trunc("minute", "request_timestamp")
+    later = requests.filter(F.col("request_timestamp") > F.to_timestamp(F.lit(str(cutoff)))).select("id", "request_timestamp")
+    counts = later.groupBy(minute.alias("minute")).agg(F.count(F.lit(1)).alias("rows")).withColumn("day", F.to_date("minute"))
+    before = lambda window: F.coalesce(F.sum("rows").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    days = (counts.groupBy("day").agg(F.sum("rows").alias("rows"))
+            .select("day", before(Window.orderBy("day")).alias("earlier_days")).filter(F.col("earlier_days") < int(n)))
+    starts = checkpoint(counts.join(days, "day").select("minute", (F.col("earlier_days") + before(Window.partitionBy("day").orderBy("minute"))).alias("start"))
+                        .filter(F.col("start") < int(n)))
+    end = starts.agg((F.max("minute") + F.expr("interval 1 minute")).alias("end")).first()["end"]
+    needed = later.filter(F.col("request_timestamp") < F.lit(end)).withColumn("minute", minute)
+    rank = F.col("start") + F.row_number().over(Window.partitionBy("minute").orderBy("request_timestamp", "id"))
+    return (needed.join(starts, "minute").select(rank.cast("long").alias("rank"), "id", "request_timestamp")
+            .filter(F.col("rank") <= int(n)).orderBy("rank"))
 
 
 def missing_days(requests: DataFrame, resources: DataFrame) -> DataFrame:

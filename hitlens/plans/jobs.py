@@ -20,7 +20,7 @@ from hitlens.functions.paths import ontology_id
 from hitlens.functions.timestamps import date_parts, days_before, parse_timestamp, to_millis
 from hitlens.functions.urls import endpoint_base, query_params
 from hitlens.operators import filters, hits, parsing, reports, routing, search, store, wide
-from hitlens.plans import load, sync
+from hitlens.plans import compaction, load, summaries, sync
 from hitlens.session import checkpoint, ensure_utc, fresh_dir, shared_root
 from hitlens.sources import stores
 from hitlens.sources.staging import read_staging_tree, routed_from_staged
@@ -526,6 +526,12 @@ def resource_summary_approx(spark: SparkSession, root: str) -> DataFrame:
     return reports.resource_summary(_wide_recent(spark, root, 7), AS_OF, 7, approx=True)
 
 
+def summary_history(spark: SparkSession, root: str) -> DataFrame:
+    """The 7-day summary per resource for every past day, from a table of daily summaries."""
+    daily = summaries.write_daily_summaries(_wide_merged(spark, root), fresh_dir(spark, "daily-summaries"))
+    return summaries.summary_history(daily, 7)
+
+
 def rank_resources(spark: SparkSession, root: str) -> DataFrame:
     """Resources ranked by wide-table requests over the last 7 days."""
     return reports.rank_resources(_wide_recent(spark, root, 7), AS_OF, 7)
@@ -592,13 +598,24 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
         "folder_date", "resource", "files", "total", "accepted", "endpoints", "countries")
 
 
-def load_staged_requests(spark: SparkSession, root: str) -> DataFrame:
+def _loaded_store(spark: SparkSession, root: str, work: str) -> RequestStore:
     """Stages the logged year and loads it into a store on top of the given tables."""
-    work = fresh_dir(spark, "load")
     _export_full_span(spark, root, work)
     target = RequestStore(spark, os.path.join(work, "store"), base=_star(spark, root))
     load.load_staged_requests(spark, os.path.join(work, "staging"), target, os.path.join(work, "quarantine"))
-    return load.canonical_requests(target)
+    return target
+
+
+def load_staged_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The request store after loading the logged year on top of the given tables."""
+    return load.canonical_requests(_loaded_store(spark, root, fresh_dir(spark, "load")))
+
+
+def compact_request_store(spark: SparkSession, root: str) -> DataFrame:
+    """The loaded request store, rewritten into one partition per year and read back."""
+    work = fresh_dir(spark, "compact-store")
+    compacted = compaction.compact_store(_loaded_store(spark, root, work), os.path.join(work, "compacted"))
+    return load.canonical_requests(compacted).withColumn("year", F.year("request_date"))
 
 
 def write_requests(spark: SparkSession, root: str) -> DataFrame:
