@@ -1,31 +1,57 @@
+import math
 import random
 
 from hitlens.llm.decontamination import find_leaks, leaked_benchmark_items
 
 
-def test_exact_changed_and_partial_passages_are_found(spark):
+def leaks_by_trying_every_place(documents, items):
+    """The longest stretch of each item in each document: agreeing words count 1, others -2."""
+    found = {}
+    for doc, text in documents:
+        words = (text or "").lower().split()
+        for item, passage in items:
+            passage = (passage or "").lower().split()
+            best = (0, 0, 0)
+            for shift in range(-len(passage), len(words)):
+                score = least = top = 0
+                start = origin = max(shift, 0)
+                stretch = (start, start)
+                for at in range(origin, min(len(words), shift + len(passage))):
+                    score += 1 if words[at] == passage[at - shift] else -2
+                    if score - least > top:
+                        top, stretch = score - least, (start, at + 1)
+                    if score < least:
+                        least, start = score, at + 1
+                agree = sum(words[at] == passage[at - shift] for at in range(*stretch))
+                best = max(best, (agree, -stretch[0], stretch[1]))
+            if best[0] and best[0] >= min(10, math.ceil(0.9 * len(passage))):
+                found[doc, item] = (-best[1], best[2], best[0])
+    return found
+
+
+def test_same_leaks_as_trying_every_place(spark):
+    """Made up for the test: leaked passages have a word changed every four to six words, so no seven neighbouring words are intact."""
     rng = random.Random(17)
     word = lambda: f"w{rng.randrange(3000)}"
-    items = [(i, " ".join(word() for _ in range(rng.choice([8, 20, 45, 150])))) for i in range(30)] + [(30, "too short"), (31, None)]
-    documents, expected = [(1000, None), (1001, ""), (1002, items[0][1][:12])], {}
-    for doc in range(120):
-        words = [word() for _ in range(rng.choice([0, 5, 300]))]
-        if doc % 2:
-            item, text = rng.choice(items[:30])
-            passage = text.upper().split()
-            for at in range(4, len(passage), 9):  # made up for the test: one word in nine changed
-                passage[at] = "changed" if doc % 4 == 1 and len(passage) >= 20 else passage[at]
+    items = [(i, " ".join(word() for _ in range(length))) for i, length in enumerate([1, 2, 4, 6, 6, 7, 8, 9, 10, 12, 20, 20, 35, 45, 90])]
+    items += [(20, "la " * 12), (21, "one two three " * 8), (22, None), (23, " "), (24, "w1 w1"), (25, items[12][1])]
+    documents = [(1000, None), (1001, ""), (1002, items[9][1][:12]), (1003, "LA " * 300), (1004, "x " + "one two three " * 90), (1005, "w1 w1 " * 50)]
+    for doc in range(60):
+        words = [word() for _ in range(rng.choice([0, 5, 150]))]
+        for item in rng.sample(range(15), rng.choice([0, 2, 3])):
+            passage = items[item][1].upper().split()
+            at = rng.randint(3, 5)
+            while doc % 2 and len(passage) >= 20 and at < len(passage):
+                passage[at] = "changed"
+                at += rng.randint(4, 6)
             place = rng.randint(0, len(words))
             words[place:place] = passage
-            expected[doc] = (item, place, place + len(passage))
         documents.append((doc, " ".join(words)))
-    found = find_leaks(spark.createDataFrame(documents, "doc_id long, text string").selectExpr("*", "1 as words").repartition(3),
-                       spark.createDataFrame(items, "item_id long, text string"))
-    rows = found.collect()
-    assert {r.doc_id: r.item_id for r in rows} == {doc: item for doc, (item, _, _) in expected.items()} and len(rows) == len(expected)
-    for r in rows:
-        _, start, end = expected[r.doc_id]
-        assert start <= r.start and r.end <= end and r.words >= min(8, 0.6 * min(end - start, 64))
+    found = find_leaks(spark.createDataFrame(documents, "doc_id long, text string").selectExpr("*", "1 as words", "2 as key", "3 as item").repartition(3),
+                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    expected = leaks_by_trying_every_place(documents, items)
+    assert {(r.doc_id, r.item_id): (r.start, r.end, r.words) for r in found} == expected and len(found) == len(expected)
+    assert sum(words < end - start for start, end, words in expected.values()) > 8
 
 
 def test_odd_tables(spark, sf_tiny):
