@@ -18,6 +18,7 @@ from hitlens.operators.sizing import broadcast_if_small
 from hitlens.session import checkpoint, fresh_dir
 
 BROADCAST_ROWS = 500_000  # keys of dropped documents
+LEAKED_WORDS = 5  # shorter benchmark items, such as a name, stand in clean documents too
 
 
 def packed(documents: DataFrame, *more: Column) -> DataFrame:
@@ -51,9 +52,13 @@ def keep_one_of_similar(spark: SparkSession, documents: DataFrame, root: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Drops documents that hold a passage of a benchmark item; documents of equal texts share their fate, and null texts stay."""
+    """Drops documents that hold a passage of a benchmark item, of five words or more.
+
+    Documents of equal texts share their fate, and null texts stay.
+    """
     keyed = packed(documents, F.md5("text").alias("digest"))
-    leaks = checkpoint(decontamination.find_leaks(keyed, spark.read.parquet(f"{root}/benchmark.parquet"), key="digest").select("digest").distinct())
+    found = decontamination.find_leaks(keyed, spark.read.parquet(f"{root}/benchmark.parquet"), key="digest")
+    leaks = checkpoint(found.where(F.col("words") >= LEAKED_WORDS).select("digest").distinct())
     return unpacked(keyed.join(broadcast_if_small(leaks, BROADCAST_ROWS), "digest", "left_anti"))
 
 
