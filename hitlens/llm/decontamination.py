@@ -71,6 +71,12 @@ def item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), _longs(items), _longs([item_seeds(item) for item in items])], ["item", "words", "seeds"])
 
 
+def maybe_known(known: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """Where both halves of a seed hash may be in the filter."""
+    at = np.flatnonzero(keyfilter.maybe_present(known, code))
+    return at[keyfilter.maybe_present(known, code[at] >> U64(32))]
+
+
 def hit_regions(known: np.ndarray, reach: int, short: list[int]):
     """A task over (key, text): the stretches of words that may hold an item, with their seeds.
 
@@ -79,7 +85,7 @@ def hit_regions(known: np.ndarray, reach: int, short: list[int]):
     """
 
     def known_seeds(words: np.ndarray, begin: np.ndarray, masks: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        found = [(place[at], code[at]) for place, code in seeds(words, begin, masks) for at in [keyfilter.maybe_present(known, code)]]
+        found = [(place[at], code[at]) for place, code in seeds(words, begin, masks) for at in [maybe_known(known, code)]]
         place, code = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(place, kind="stable")
         return np.searchsorted(begin, place[order], "right") - 1, place[order], code[order]
@@ -158,7 +164,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     sent = F.broadcast if (total.bytes or 0) <= BROADCAST_BYTES else lambda rows: rows
     told = items.select("entry", F.explode("seeds").alias("seed"))
     least, most = FILTER_BITS
-    known = keyfilter.build(told, "seed", min(most, max(least, (1024 * (total.seeds or 0)).bit_length())))
+    halves = told.select(F.explode(F.array("seed", F.shiftrightunsigned("seed", 32))).alias("half"))
+    known = keyfilter.build(halves, "half", min(most, max(least, (1024 * (total.seeds or 0)).bit_length())))
     regions = checkpoint(documents.select(F.col(f"`{key}`").alias("key"), F.col(text).cast("string").alias("text")).mapInArrow(
         hit_regions(known, total.longest or 0, total.short), f"key {documents.schema[key].dataType.simpleString()}, at long, words array<long>, seeds array<long>"
     ).withColumn("region", F.monotonically_increasing_id()))
