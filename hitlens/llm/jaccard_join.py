@@ -10,6 +10,8 @@ candidates, which are compared exactly.
 
 Candidates are compared with one hub of their signature first, and directly only
 where that leaves them in different groups, so large groups cost few comparisons.
+Direct comparisons go by hub, not by signature: two sets with a long passage in common
+share hundreds of signatures, and would be paired once for each.
 The order puts parts with many elements first, as unlike documents hardly share these,
 and parts made of common shingles last, so that widespread passages pair few of them.
 """
@@ -36,7 +38,9 @@ LEAST_PARTS = 64
 COMMON_SAMPLE = 4000
 COMMON_TEXTS = 4
 COMMON_BITS = 22
-SIGNATURE_BITS = 27
+SIGNATURE_BITS = range(27, 30)  # of the filter of shared signatures, by the number of sets
+BITS_PER_SET = 512
+COUNTED_BITS = 40  # of a signature; chance repeats among these only let more signatures through the filter
 #: So many classes of hashes are told apart when sets are sketched; sets up to about twice as large are compared well.
 CLASSES = 1024
 SKETCH = "struct<" + ", ".join(f"p{k}: bigint" for k in range(CLASSES // 64)) + ">"
@@ -176,7 +180,8 @@ def connected_sets(texts: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def _connected_sets(texts: DataFrame, sketches: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    share = min(1.0, COMMON_SAMPLE / max(sketches.count(), 1))
+    sets = max(sketches.count(), 1)
+    share = min(1.0, COMMON_SAMPLE / sets)
 
     def shingles(batches):
         for hashes, _, _ in new_sets(batches):
@@ -187,9 +192,10 @@ def _connected_sets(texts: DataFrame, sketches: DataFrame, store: Callable[[Data
 
     def only_signatures(batches):
         for hashes, starts, _ in new_sets(batches):
-            yield pa.RecordBatch.from_arrays([_long(signatures(hashes, starts, common)[1])], ["signature"])
+            yield pa.RecordBatch.from_arrays([_long(signatures(hashes, starts, common)[1] & U64((1 << COUNTED_BITS) - 1))], ["signature"])
 
-    shared = keyfilter.build(texts.mapInArrow(only_signatures, "signature long").groupBy("signature").count().where("count > 1"), "signature", SIGNATURE_BITS)
+    bits = min(max((sets * BITS_PER_SET).bit_length() - 1, SIGNATURE_BITS[0]), SIGNATURE_BITS[-1])
+    shared = keyfilter.build(texts.mapInArrow(only_signatures, "signature long").groupBy("signature").count().where("count > 1"), "signature", bits)
 
     def shared_signatures(batches):
         for hashes, starts, ids in new_sets(batches):
@@ -197,13 +203,10 @@ def _connected_sets(texts: DataFrame, sketches: DataFrame, store: Callable[[Data
             at = keyfilter.maybe_present(shared, code)
             yield pa.RecordBatch.from_arrays([_long(code[at]), _long(ids[row[at]])], ["signature", "id"])
 
-    # one shuffle by signature serves to drop repeats and to describe each signature's members
+    # sets that share a signature share its hub too, and similar ones share many signatures but few hubs
     found = texts.mapInArrow(shared_signatures, "signature long, id long").repartition("signature").distinct()
-    own = Window.partitionBy("signature")
-    found = store(found.select("signature", "id", F.min("id").over(own).alias("hub"), F.count("*").over(own).alias("sets"), F.bit_xor("id").over(own).alias("parity")).where("sets > 1"))
-    # similar sets share many signatures; of those with the same members, told by the least, the count and a checksum, one is enough
-    kept = found.groupBy("hub", "sets", "parity").agg(F.min("signature").alias("signature")).select("signature")
-    members = store(found.select("signature", "id", "hub").join(kept, "signature"))
+    hub = F.min("id").over(Window.partitionBy("signature"))
+    members = store(found.select("id", hub.alias("hub")).where("id <> hub").distinct())
 
     def links_among(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are similar; only the sets in them leave the scan of the texts."""
@@ -220,18 +223,19 @@ def _connected_sets(texts: DataFrame, sketches: DataFrame, store: Callable[[Data
 
         return store(linked(pairs, texts.mapInArrow(wanted_sets, "id long, shingles array<long>").groupBy("id").agg(F.first("shingles").alias("shingles"))))
 
-    known = broadcast_if_small(sketches, BROADCAST_SKETCHES)
+    # most sets share no signature, so their sketches stay where they are
+    candidates = broadcast_if_small(members.select(F.explode(F.array("id", "hub")).alias("id")).distinct(), BROADCAST_ROWS)
+    known = broadcast_if_small(store(sketches.join(candidates, "id", "left_semi")), BROADCAST_SKETCHES)
     x, y = (known.withColumnRenamed("id", f"{side}_id").alias(side) for side in ("x", "y"))
-    pairs = members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    pairs = members.select(F.col("hub").alias("a"), F.col("id").alias("b"))
     links = links_among(pairs.join(x, F.col("a") == F.col("x_id")).join(y, F.col("b") == F.col("y_id")).where(may_link("x", "y")).select("a", "b"))
     groups = store(connected_components(links))
 
-    # what a shared signature leaves in different groups is compared directly
-    labelled = members.join(groups, F.col("id") == F.col("node"), "left").select("signature", "id", "hub", F.coalesce("label", "id").alias("label"))
-    rest = labelled.where("id <> hub")
-    split = rest.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("signature")
-    left = store(rest.join(split, "signature").join(known, "id"))
-    pairs = left.alias("x").join(left.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.label") < F.col("y.label")) & may_link("x", "y"))
+    # what a shared hub leaves in different groups is compared directly
+    rest = members.join(groups, F.col("id") == F.col("node"), "left").select("id", "hub", F.coalesce("label", "id").alias("label"))
+    split = rest.groupBy("hub").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("hub")
+    left = store(rest.join(split, "hub").join(known, "id"))
+    pairs = left.alias("x").join(left.alias("y"), (F.col("x.hub") == F.col("y.hub")) & (F.col("x.label") < F.col("y.label")) & may_link("x", "y"))
     more = links_among(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
     return groups if more.isEmpty() else connected_components(links.union(more))
 

@@ -1,10 +1,13 @@
 import random
 import re
+from contextlib import contextmanager
 
 import numpy as np
 
+from hitlens.llm import jaccard_join
 from hitlens.llm.components import connected_components
 from hitlens.llm.jaccard_join import document_groups, signatures, similar, similar_documents
+from hitlens.session import scratch_tables
 
 
 def brute_force(texts):
@@ -88,3 +91,23 @@ def test_many_short_unlike_texts_with_one_passage(spark):
     texts += [texts[0] + " more", texts[7] + " and more"]
     found = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == brute_force(texts)
+
+
+def test_a_long_common_passage_names_each_candidate_once_per_hub(spark, monkeypatch):
+    rng = random.Random(5)
+    passage = [f"p{i}" for i in range(300)]
+    texts = [" ".join([f"w{rng.randrange(10**6)}" for _ in range(150)] + passage) for _ in range(60)]
+    stored = []
+
+    @contextmanager
+    def counted(session, label):
+        with scratch_tables(session, label) as store:
+            def counting(df):
+                stored.append((table := store(df)).count())
+                return table
+            yield counting
+
+    monkeypatch.setattr(jaccard_join, "scratch_tables", counted)
+    found = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == brute_force(texts)
+    assert max(stored) <= 60 * 60 // 2
