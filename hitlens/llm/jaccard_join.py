@@ -41,9 +41,10 @@ COMMON_BITS = 22
 SIGNATURE_BITS = range(27, 30)  # of the filter of shared signatures, by the number of sets
 BITS_PER_SET = 512
 COUNTED_BITS = 40  # of a signature; chance repeats among these only let more signatures through the filter
-#: So many classes of hashes are told apart when sets are sketched; sets up to about twice as large are compared well.
+#: So many classes of hashes are told apart when sets are sketched.  Sets of this size and more
+#: have a finer sketch too, which grows with them: with few classes, all large sets look alike.
 CLASSES = 1024
-SKETCH = "struct<" + ", ".join(f"p{k}: bigint" for k in range(CLASSES // 64)) + ">"
+SKETCH = "struct<" + ", ".join(f"p{k}: bigint" for k in range(CLASSES // 64)) + ", fine: array<bigint>>"
 BROADCAST_ROWS = 500_000  # of two numbers
 BROADCAST_SKETCHES = 100_000  # of about 150 bytes
 
@@ -94,15 +95,21 @@ def set_ids(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(sums(mix(hashes), starts))
 
 
-def parities(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each set a row of CLASSES bits, as numbers of 64: whether its elements in each class are odd in number.
+def parities(hashes: np.ndarray, starts: np.ndarray, count: int = CLASSES) -> np.ndarray:
+    """For each set a row of ``count`` bits, as numbers of 64: whether its elements in each class are odd in number.
 
     One element more or less changes one bit, so two sets differ in at least as many elements as bits.
     """
     rows = len(starts) - 1
-    classes = np.repeat(np.arange(rows), np.diff(starts)) * CLASSES + (hashes & U64(CLASSES - 1)).astype(np.int64)
-    odd = np.bincount(classes, minlength=rows * CLASSES).astype(np.uint8) & 1
-    return np.packbits(odd.reshape(rows, CLASSES), axis=1).view(np.int64)
+    classes = np.repeat(np.arange(rows), np.diff(starts)) * count + (hashes & U64(count - 1)).astype(np.int64)
+    odd = np.bincount(classes, minlength=rows * count).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(rows, count), axis=1).view(np.int64)
+
+
+def fine_parities(hashes: np.ndarray, starts: np.ndarray) -> list[np.ndarray | None]:
+    """Parities of two to four classes an element, in a power of two; None for sets of less than CLASSES elements."""
+    return [parities(hashes[a:b], np.array([0, b - a]), 2 << int(b - a).bit_length())[0] if b - a >= CLASSES else None
+            for a, b in zip(starts[:-1], starts[1:])]
 
 
 def signatures(hashes: np.ndarray, starts: np.ndarray, common: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
@@ -167,7 +174,17 @@ def may_link(a: str, b: str) -> Column:
     """Whether the sizes and sketches of two sets, in columns of these names, allow a similarity of 3/4."""
     size = lambda side: F.col(f"{side}.size")
     changed = sum((F.bit_count(F.col(f"{a}.sketch.p{k}").bitwiseXOR(F.col(f"{b}.sketch.p{k}"))) for k in range(CLASSES // 64)), F.lit(0))
-    return (4 * F.least(size(a), size(b)) >= 3 * F.greatest(size(a), size(b))) & (7 * changed <= size(a) + size(b))
+    near = (4 * F.least(size(a), size(b)) >= 3 * F.greatest(size(a), size(b))) & (7 * changed <= size(a) + size(b))
+    return near & (7 * F.coalesce(_finely_changed(F.col(f"{a}.sketch.fine"), F.col(f"{b}.sketch.fine")), F.lit(0)) <= size(a) + size(b))
+
+
+def _finely_changed(a: Column, b: Column) -> Column:
+    """How many bits of two fine sketches differ, with the classes of the smaller one; null if a set has none."""
+    def halved(bits, other):
+        half = F.shiftright(F.size(bits), 1)
+        return F.when(F.size(bits) > F.size(other), F.zip_with(F.slice(bits, F.lit(1), half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))).otherwise(bits)
+
+    return F.aggregate(F.zip_with(halved(a, b), halved(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
 
 
 def connected_sets(texts: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -262,7 +279,9 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
             first = 0
             for first, hashes, starts in shingle_sets(batch.column(1)):
                 ids = _long(set_ids(hashes, starts))
-                sketch = pa.StructArray.from_arrays([pa.array(bits) for bits in parities(hashes, starts).T], [f"p{k}" for k in range(CLASSES // 64)])
+                sketch = pa.StructArray.from_arrays(
+                    [*(pa.array(bits) for bits in parities(hashes, starts).T), pa.array(fine_parities(hashes, starts), pa.list_(pa.int64()))],
+                    [*(f"p{k}" for k in range(CLASSES // 64)), "fine"])
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(ids)), pa.array(np.diff(starts)), ids, sketch], ["key", "size", "set_id", "sketch"])
 
     rows = checkpoint(texts.mapInArrow(described, f"key {texts.schema['key'].dataType.simpleString()}, size long, set_id long, sketch {SKETCH}"))

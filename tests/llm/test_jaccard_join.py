@@ -111,3 +111,17 @@ def test_a_long_common_passage_names_each_candidate_once_per_hub(spark, monkeypa
     found = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == brute_force(texts)
     assert max(stored) <= 60 * 60 // 2
+
+
+def test_sketches_tell_large_unlike_sets_apart(spark):
+    rng = np.random.default_rng(4)
+    one, other = (np.unique(rng.integers(0, 2**63, size, dtype=np.uint64)) for size in (2040, 2060))
+    grown = np.union1d(one, other[:30])  # has a sketch of twice as many classes
+    rows = []
+    for name, hashes in [("one", one), ("other", other), ("grown", grown)]:
+        starts = np.array([0, len(hashes)])
+        coarse = jaccard_join.parities(hashes, starts)[0].tolist()
+        rows.append((name, len(hashes), (*coarse, jaccard_join.fine_parities(hashes, starts)[0].tolist())))
+    sets = spark.createDataFrame(rows, f"name string, size long, sketch {jaccard_join.SKETCH}")
+    pairs = sets.alias("x").join(sets.alias("y"), jaccard_join.may_link("x", "y")).where("x.name < y.name").select("x.name", "y.name")
+    assert [tuple(r) for r in pairs.collect()] == [("grown", "one")]
