@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hitlens.operators import filters, parsing, routing, store, wide
 from hitlens.operators.numbering import NewIds
 from hitlens.plans import jobs, load, sync
-from hitlens.session import fresh_dir
+from hitlens.session import checkpoint, fresh_dir
 from hitlens.sources.staging import read_staging_tree
 from hitlens.sources.stores import RequestStore
 from hitlens.sources.tables import read_star, read_table
@@ -154,3 +154,20 @@ def test_new_ids_follow_the_highest_in_use(spark):
     assert sorted(r.id for r in rows.collect()) == list(range(2**62 + 1, 2**62 + 1001))
     assert ids.next == 2**62 + 1001 and NewIds.above(used.where("false")).first == 1
     assert ids.number(rows.where("false")).isEmpty() and ids.next == 2**62 + 1001
+
+
+def test_load_looks_known_files_up_and_moves_no_decoded_parameters(spark, loaded, sf_tiny, tmp_path, monkeypatch):
+    saved = []
+
+    def noted(df):
+        saved.append((df.columns, df._jdf.queryExecution().executedPlan().toString()))
+        return checkpoint(df)
+
+    monkeypatch.setattr(load, "checkpoint", noted)
+    staged, _ = read_staging_tree(spark, os.path.join(loaded[0], "staging"))
+    again = load.merge_staged(staged, RequestStore(spark, str(tmp_path / "store"), base=read_star(spark, sf_tiny)), "again", str(tmp_path / "quarantine"))
+    assert len(saved) == 3
+    for columns, plan in saved:
+        assert "parameters" not in columns
+        assert "SortMergeJoin [file_path" not in plan  # known files are looked up where the hits are
+    assert keyset(again.added) == keyset(loaded[3].added)
