@@ -46,7 +46,7 @@ COUNTED_BITS = 40  # of a signature; chance repeats among these only let more si
 CLASSES = 1024
 SKETCH = "struct<" + ", ".join(f"p{k}: bigint" for k in range(CLASSES // 64)) + ", fine: array<bigint>>"
 BROADCAST_ROWS = 500_000  # of two numbers
-BROADCAST_SKETCHES = 100_000  # of about 150 bytes
+BROADCAST_SKETCH_BYTES = 8_000_000  # a sketch has 128 bytes and more, up to a byte for every two elements of a large set
 
 
 def similar(shared, first, second):
@@ -187,6 +187,12 @@ def _finely_changed(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(halved(a, b), halved(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
 
 
+def broadcast_if_light(sketches: DataFrame) -> DataFrame:
+    """``broadcast(sketches)`` when all together they take few bytes, else ``sketches`` unchanged."""
+    numbers = sketches.agg(F.sum(CLASSES // 64 + F.greatest(F.size("sketch.fine"), F.lit(0)))).first()[0] or 0
+    return F.broadcast(sketches) if 8 * numbers <= BROADCAST_SKETCH_BYTES else sketches
+
+
 def connected_sets(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """(node, label) for every set, by its hash, that is similar to another one; linked sets share the label.
 
@@ -242,7 +248,7 @@ def _connected_sets(texts: DataFrame, sketches: DataFrame, store: Callable[[Data
 
     # most sets share no signature, so their sketches stay where they are
     candidates = broadcast_if_small(members.select(F.explode(F.array("id", "hub")).alias("id")).distinct(), BROADCAST_ROWS)
-    known = broadcast_if_small(store(sketches.join(candidates, "id", "left_semi")), BROADCAST_SKETCHES)
+    known = broadcast_if_light(store(sketches.join(candidates, "id", "left_semi")))
     x, y = (known.withColumnRenamed("id", f"{side}_id").alias(side) for side in ("x", "y"))
     pairs = members.select(F.col("hub").alias("a"), F.col("id").alias("b"))
     links = links_among(pairs.join(x, F.col("a") == F.col("x_id")).join(y, F.col("b") == F.col("y_id")).where(may_link("x", "y")).select("a", "b"))

@@ -125,3 +125,13 @@ def test_sketches_tell_large_unlike_sets_apart(spark):
     sets = spark.createDataFrame(rows, f"name string, size long, sketch {jaccard_join.SKETCH}")
     pairs = sets.alias("x").join(sets.alias("y"), jaccard_join.may_link("x", "y")).where("x.name < y.name").select("x.name", "y.name")
     assert [tuple(r) for r in pairs.collect()] == [("grown", "one")]
+
+
+def test_few_large_sketches_are_not_broadcast(spark):
+    least = ", ".join(f"'p{k}', 0L" for k in range(jaccard_join.CLASSES // 64))
+    for rows, numbers, small in ((200, 0, True), (3, 600_000, False)):
+        fine = f"array_repeat(0L, {numbers})" if numbers else "cast(null as array<bigint>)"
+        sketches = spark.range(rows).selectExpr("id", "id as size", f"named_struct({least}, 'fine', {fine}) as sketch")
+        plan = jaccard_join.broadcast_if_light(sketches)._jdf.queryExecution().logical().toString()
+        assert ("broadcast" in plan.lower()) == small
+    assert "broadcast" in jaccard_join.broadcast_if_light(sketches.limit(0))._jdf.queryExecution().logical().toString().lower()
