@@ -365,3 +365,15 @@ def test_hot_key_dedup_is_exact_and_combined_before_the_shuffle(spark):
     assert got == {k: v[1] for k, v in want.items()}
     plan = parsing.dedup_requests(parsed)._jdf.queryExecution().executedPlan().toString()
     assert "partial_min_by" in plan
+
+
+def test_dedup_requests_needs_no_hit_ids(spark):
+    # made-up hits
+    parsed = spark.sql("""
+        select date'2025-03-01' as request_date, timestamp'2025-03-01 10:00:00' as request_timestamp, endpoint, 'APP' as resource,
+               url_path, country, hit_id, timestamp'2025-03-02 01:00:00' as fetched_at
+        from values ('/a', '/a?x=2', 'France', 'h1'), ('/a', '/a?x=1', 'Spain', 'h3'), ('/a', '/a?x=1', null, 'h2'), ('/b', '/b', null, 'h4')
+             as t(endpoint, url_path, country, hit_id)""")
+    rows = parsing.dedup_requests(parsed).drop("hit_id").orderBy("endpoint").collect()
+    assert [(r.url_path, r.country, r.parameters) for r in rows] == [("/a?x=1", None, {"x": "1"}), ("/b", None, {})]
+    assert parsing.dedup_requests(parsed.drop("hit_id")).orderBy("endpoint").collect() == rows
