@@ -3,7 +3,8 @@
 import json
 import os
 
-from hitlens.sources.staging import TREE_GLOB, read_staged, read_staging_day, read_staging_tree
+from hitlens.sources import staging
+from hitlens.sources.staging import TREE_GLOB, read_staged, read_staging_day, read_staging_tree, write_staging
 
 
 def hit(i, geo="France"):
@@ -57,3 +58,17 @@ def test_every_file_shape(spark, tmp_path):
     assert [(r.folder_date.isoformat(), r.resource) for r in rows] == [("2025-03-01", "APP")]
     missing, _ = read_staging_day(spark, root, "2025-03-02")
     assert missing.count() == 0 and "folder_date" in missing.columns
+
+
+def test_full_partitions_are_written_where_they_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(staging, "MAX_HITS_PER_FILE", 10)
+    # made-up hits: 15 of each of two resources in each of two partitions
+    routed = spark.range(0, 60, 1, 2).selectExpr(
+        "cast(id as string) as hit_id", "'web' as source", "'2025-03-01T10:00:00Z' as ts_text", "'/p' as url_path", "'France' as country_name",
+        "'main.example' as host", "cast(null as string) as file_name", "timestamp'2025-03-02 01:00:00' as fetched_at", "if(id % 2 = 0, 'A', 'B') as resource")
+    write_staging(routed, str(tmp_path / "staging"), "2025-03-01", str(tmp_path / "write"))
+    files = {}
+    for r in read_staging_tree(spark, str(tmp_path / "staging"))[0].collect():
+        files.setdefault(r.file_path, []).append((int(r.hit_id), r.resource))
+    assert sorted(hit for hits in files.values() for hit in hits) == [(i, "AB"[i % 2]) for i in range(60)]
+    assert all(len(hits) <= 10 and len({i // 30 for i, _ in hits}) == 1 for hits in files.values())
