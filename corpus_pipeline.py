@@ -73,7 +73,7 @@ def encode_tokens(spark: SparkSession, documents: DataFrame, root: str) -> DataF
     Columns named token_ids, n_tokens or intact are replaced.
     """
     model = byte_pairs.BytePairModel(byte_pairs.default_tokenizer())
-    rows = byte_pairs.decode(byte_pairs.encode(packed(documents), model), model)
+    rows = byte_pairs.encode_and_decode(packed(documents), model)
     kept = [F.col(f"row.`{c}`") for c in documents.columns if c.lower() not in ("token_ids", "n_tokens", "intact")]
     return rows.select(*kept, "token_ids", "n_tokens", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("intact"))
 

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -135,6 +135,23 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def _encoded(batches: Iterator[pa.Array], model: BytePairModel) -> Iterator[pa.Array]:
+    encode_texts = model.encoder()
+    for batch in batches:
+        out: list[bytes] = []
+        for start in range(0, len(batch), 256):
+            out += encode_texts([t or "" for t in batch.slice(start, 256).to_pylist()])
+        yield pa.array(out, pa.binary())
+
+
+def _decoded(batch: pa.Array, model: BytePairModel) -> pa.Array:
+    return pa.array([model.decode(ids.as_py() or b"") for ids in batch], pa.string())
+
+
+def _count(ids: str) -> Column:
+    return F.expr(f"cast(octet_length({ids}) div 4 as bigint)")
+
+
 def encode(documents: DataFrame, model: BytePairModel, text: str = "text") -> DataFrame:
     """Adds ``n_tokens`` and ``token_ids`` (little-endian 32-bit integers) of every whole text.
 
@@ -144,15 +161,9 @@ def encode(documents: DataFrame, model: BytePairModel, text: str = "text") -> Da
 
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_texts = model.encoder()
-        for batch in batches:
-            out: list[bytes] = []
-            for start in range(0, len(batch), 256):
-                out += encode_texts([t or "" for t in batch.slice(start, 256).to_pylist()])
-            yield pa.array(out, pa.binary())
+        yield from _encoded(batches, model)
 
-    return documents.withColumn("token_ids", ids(F.col(text).cast("string"))).withColumn(
-        "n_tokens", F.expr("cast(octet_length(token_ids) div 4 as bigint)"))
+    return documents.withColumn("token_ids", ids(F.col(text).cast("string"))).withColumn("n_tokens", _count("token_ids"))
 
 
 def decode(encoded: DataFrame, model: BytePairModel, into: str = "decoded") -> DataFrame:
@@ -161,11 +172,26 @@ def decode(encoded: DataFrame, model: BytePairModel, into: str = "decoded") -> D
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([model.decode(ids.as_py() or b"") for ids in batch], pa.string())
+            yield _decoded(batch, model)
 
     return encoded.withColumn(into, texts("token_ids"))
 
 
+def encode_and_decode(documents: DataFrame, model: BytePairModel, text: str = "text", into: str = "decoded") -> DataFrame:
+    """What ``decode`` gives for the result of ``encode``, in one pass.
+
+    Each task then needs one Python process instead of two, which would both keep their memory for later tasks.
+    """
+
+    @F.arrow_udf("struct<ids: binary, text: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encoded(batches, model):
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, model)], ["ids", "text"])
+
+    return documents.withColumn(into, both(F.col(text).cast("string"))).withColumns(
+        {"token_ids": F.col(f"{into}.ids"), "n_tokens": _count(f"{into}.ids"), into: F.col(f"{into}.text")})
+
+
 def token_digests(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Encodes and decodes every document; returns the token count and digests of ids and decoded text."""
     model = BytePairModel(tokenizer or default_tokenizer())

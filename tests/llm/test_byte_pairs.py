@@ -3,8 +3,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from hitlens.llm import byte_pairs
 
 
@@ -42,6 +44,16 @@ def test_odd_rows_and_clashing_columns(spark, model):
     assert byte_pairs.encode(documents.limit(0), model).collect() == []
 
 
+def test_one_pass_equals_two_and_needs_one_process(spark, model):
+    rows = [(n, text) for n, text in enumerate(texts())] + [(None, None), (3, "the cat"), (3, "the cat")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("token_ids", F.lit(7))
+    once = byte_pairs.encode_and_decode(documents, model)
+    order = lambda df: sorted(map(tuple, df.select("doc_id", "text", "token_ids", "n_tokens", "decoded").collect()), key=repr)
+    assert order(once) == order(byte_pairs.decode(byte_pairs.encode(documents, model), model))
+    prepared = corpus_pipeline.encode_tokens(spark, documents, "")
+    assert prepared._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_digests_of_a_table(spark, model, peer, tmp_path):
     spark.createDataFrame([(1, "A cat sat."), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     found = {r.doc_id: r for r in byte_pairs.token_digests(spark, str(tmp_path)).collect()}
