@@ -90,6 +90,14 @@ TS_CASES = [
 ]
 
 
+def test_unusual_instants_are_parsed_without_a_format_pattern(spark):
+    texts = {"2025-01-01 00:00:00.5-00:00": "2025-01-01 00:00:00.5", "0001-01-01T00:00:00Z": "0001-01-01 00:00:00", "2025-01-01T00:00:00+18:00": "2024-12-31 06:00:00",
+             "2025-01-01T00:00:00+18:01": None, "2025-01-01T00:00:00+14:60": None, "2025-02-29T00:00:00Z": None, "2025-01-01T24:00:00Z": None, "2025-01-01T00:00:00": None}
+    parsed = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_timestamp("t").cast("string").alias("p"))
+    assert {r.t: r.p for r in parsed.collect()} == texts
+    assert "gettimestamp" not in parsed._jdf.queryExecution().optimizedPlan().toString().lower()  # a pattern takes several times as long
+
+
 def test_parse_timestamp(spark):
     df = spark.createDataFrame([(t,) for t, _ in TS_CASES], "t string")
     got = [r.p for r in df.select(parse_timestamp("t").alias("p")).collect()]
